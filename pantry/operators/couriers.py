@@ -250,3 +250,23 @@ SELECT avg(y) - regr_slope(y, x) * avg(x) AS intercept, regr_slope(y, x) AS slop
   regr_r2(y, x) AS r2
 FROM (SELECT distance_km AS x, CAST(duration_mins AS DOUBLE) AS y FROM runs
       WHERE cancellation IS NULL AND distance_km > 0 AND duration_mins > 0)"""
+
+COURIER_SCORECARD_SQL = f"""{_WITH},
+kept AS (SELECT order_id, runner_id, rating FROM (
+  SELECT g.order_id, r.runner_id, g.rating,
+    row_number() OVER (PARTITION BY g.order_id ORDER BY g.rated_at DESC, g.rating DESC) AS k
+  FROM ratings g JOIN runs r ON g.order_id = r.order_id AND r.cancellation IS NULL
+  WHERE g.rating BETWEEN 1 AND 5) WHERE k = 1),
+counts AS (SELECT runner_id, count(*) AS n_orders, count(*) - count(cancellation) AS n_delivered,
+  count(cancellation) AS n_cancelled,
+  {round_ratio_sql('sum(CASE WHEN cancellation IS NULL THEN ' + _E4 + ' END) * 60',
+                   'sum(CASE WHEN cancellation IS NULL THEN duration_mins END) * 10000')} AS avg_kmh
+  FROM runs GROUP BY runner_id),
+wait AS ({AVG_PICKUP_EXACT_SQL.split(_WITH, 1)[1]}),
+rating AS (SELECT runner_id, avg(rating) AS avg_rating FROM kept GROUP BY runner_id),
+ids AS (SELECT runner_id FROM runners UNION SELECT runner_id FROM runs)
+SELECT ids.runner_id, u.registration_date, coalesce(c.n_orders, 0) AS n_orders,
+  coalesce(c.n_delivered, 0) AS n_delivered, coalesce(c.n_cancelled, 0) AS n_cancelled,
+  c.avg_kmh, w.avg_pickup_mins, g.avg_rating
+FROM ids LEFT JOIN runners u ON ids.runner_id = u.runner_id LEFT JOIN counts c ON ids.runner_id = c.runner_id
+LEFT JOIN wait w ON ids.runner_id = w.runner_id LEFT JOIN rating g ON ids.runner_id = g.runner_id"""

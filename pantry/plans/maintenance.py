@@ -17,7 +17,8 @@ from pantry.operators import catalog
 from pantry.operators.cleaning import clean_deliveries
 from pantry.plans.common import bridge, feed, lines, publish, runs, table_path
 from pantry.sources.feeds import FEED_SCHEMAS, feed_path
-from pantry.sources.store import read_table, replace_table, table_exists, upsert_table
+from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL
+from pantry.sources.store import read_table, replace_table, upsert_table
 
 # Widening a file may carry under a declared type.
 _WIDENS = {(T.IntegerType(), T.LongType()), (T.ShortType(), T.LongType()), (T.ShortType(), T.IntegerType()),
@@ -90,22 +91,43 @@ def append_cleaned_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, target)
 
 
-def _current(spark: SparkSession, root: str, name: str, fallback: DataFrame) -> DataFrame:
-    path = table_path(spark, root, name)
-    return read_table(spark, path) if table_exists(spark, path) else fallback
-
-
 def retype_column(spark: SparkSession, root: str, length: int = 255) -> DataFrame:
-    """Declare pizza_names.pizza_name as varchar(length); fails, keeping the old table, if too long."""
-    names = _current(spark, root, "pizza_names", feed(spark, root, "pizza_names"))
-    return publish(catalog.retype_varchar(names, "pizza_name", length), spark, root, "pizza_names")
+    """Store pizza_names with pizza_name declared varchar(length).
+
+    Fails, leaving the stored table as it was, if a name is longer.
+    """
+    names = feed(spark, root, "pizza_names")
+    return publish(catalog.retype_varchar(names, "pizza_name", length), spark, root, "pizza_names_typed")
 
 
 def add_product(spark: SparkSession, root: str, pizza_name: str = "Supreme") -> DataFrame:
-    """Add a pizza with every topping to the names and bridge tables; returns the new bridge."""
-    names = _current(spark, root, "pizza_names", feed(spark, root, "pizza_names"))
-    recipes = _current(spark, root, "recipes_bridge", bridge(spark, root))
-    new_names, new_bridge = catalog.add_product(names, recipes, feed(spark, root, "pizza_toppings"),
-                                                pizza_name)
-    publish(new_names, spark, root, "pizza_names")
-    return publish(new_bridge, spark, root, "recipes_bridge")
+    """Store the catalogue with a pizza carrying every topping; returns the extended bridge.
+
+    The product is added to the names and bridge derived from the feeds, so a
+    rerun writes the same two tables again instead of adding a second copy.
+    """
+    new_names, new_bridge = catalog.add_product(feed(spark, root, "pizza_names"), bridge(spark, root),
+                                                feed(spark, root, "pizza_toppings"), pizza_name)
+    publish(new_names, spark, root, "catalogue", "pizza_names")
+    return publish(new_bridge, spark, root, "catalogue", "recipes_bridge")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements stating the same results, used by the tests as an oracle.
+
+LOAD_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in FEED_SCHEMAS)
+
+REFRESH_CLEANED_LAYER_SQL = f"""
+SELECT 'deliveries_cleaned' AS table_name, count(*) AS n_rows FROM ({DELIVERIES_SQL})
+UNION ALL SELECT 'order_lines_cleaned', count(*) FROM customer_orders
+UNION ALL SELECT 'recipes_cleaned', count(*) FROM ({NORMALIZE_RECIPES_SQL})"""
+
+RETYPE_COLUMN_SQL = "SELECT pizza_id, pizza_name FROM pizza_names"
+
+ADD_PRODUCT_SQL = f"""
+WITH b AS ({NORMALIZE_RECIPES_SQL}),
+pid AS (SELECT coalesce((SELECT min(pizza_id) FROM pizza_names WHERE pizza_name = 'Supreme'),
+  greatest((SELECT max(pizza_id) FROM pizza_names), (SELECT max(pizza_id) FROM b)) + 1) AS id)
+SELECT pizza_id, topping_id FROM b WHERE pizza_id <> (SELECT id FROM pid)
+UNION ALL SELECT (SELECT id FROM pid), topping_id FROM pizza_toppings"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pantry.operators.cleaning import clean_delivery_rows
+from pantry.operators.cleaning import DELIVERIES_SQL, clean_delivery_rows
 from pantry.operators.loyalty import _points
 from pantry.sources.feeds import FEED_SCHEMAS
 from pantry.sources.store import upsert_table
@@ -114,3 +114,15 @@ def order_volume(per_order_window: DataFrame) -> DataFrame:
     """Pizzas and distinct orders per hour window from the stream's sink table."""
     return per_order_window.groupBy("window_start").agg(
         F.sum("n_items").cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_orders"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements stating the final tables, used by the tests as an oracle.
+
+STREAM_COURIER_OUTCOMES_SQL = f"""
+SELECT runner_id, count(*) AS n_orders, count(cancellation) AS n_cancelled FROM ({DELIVERIES_SQL})
+GROUP BY runner_id"""
+
+STREAM_ORDER_VOLUME_SQL = """
+SELECT date_trunc('hour', order_time) AS window_start, count(*) AS n_items, count(DISTINCT order_id) AS n_orders
+FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1"""
