@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SNAP = re.compile(r"^snap-(\d{9})(?:-b(\d+))?-[0-9a-f]+$")
 
@@ -85,6 +87,8 @@ def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
 def upsert_table(batch: DataFrame, path: str, keys: list[str], batch_id: int | None = None) -> str | None:
     """Merge `batch` into the table at `path` by `keys`: batch rows replace rows with equal keys.
 
+    NULL keys are equal to each other, so a NULL key is one row like any other.
+
     The batch must hold at most one row per key. Returns the new snapshot, or
     None when `batch_id` was already committed.
     """
@@ -93,7 +97,10 @@ def upsert_table(batch: DataFrame, path: str, keys: list[str], batch_id: int | N
         return None
     if table_exists(spark, path):
         current = read_table(spark, path)
-        kept = current.join(batch.select(*keys).distinct(), on=keys, how="left_anti")
+        batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
+        same_key = reduce(lambda a, b: a & b,
+                          [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+        kept = current.join(batch_keys, same_key, "left_anti")
         merged = kept.unionByName(batch.select(*current.columns))
     else:
         merged = batch
