@@ -129,15 +129,16 @@ def success_rate(runs: DataFrame) -> DataFrame:
 def courier_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame,
                       kept_ratings: DataFrame) -> DataFrame:
     """One row per courier known to runners or deliveries, with counts, speed, wait and rating."""
+    done = F.col("cancellation").isNull()
     counts = runs.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.count_if(F.col("cancellation").isNull()).alias("n_delivered"),
-        F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled"))
-    speed = speed_by_courier(runs).select("runner_id", "avg_kmh")
+        F.count_if(done).alias("n_delivered"),
+        F.count_if(~done).alias("n_cancelled"),
+        _speed(F.sum(F.when(done, km_units())), F.sum(F.when(done, F.col("duration_mins")))).alias("avg_kmh"))
     wait = avg_pickup_exact(lines, runs)
     rating = kept_ratings.groupBy("runner_id").agg(F.avg("rating").alias("avg_rating"))
     reg = runners.select("runner_id", "registration_date")
-    out = (reg.join(counts, "runner_id", "full").join(speed, "runner_id", "left")
+    out = (reg.join(counts, "runner_id", "full")
            .join(wait, "runner_id", "left").join(rating, "runner_id", "left"))
     return out.select(
         "runner_id", "registration_date",

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pantry.functions import id_list
 from pantry.operators.cleaning import LINES_SQL, DELIVERIES_SQL, delivered, explode_modifiers, id_tokens_sql
 from pantry.operators.orders import delivered_lines
+from pantry.session import ensure_checkpoint_dir
 
 LINE_ORDER = ["order_time", "order_id", "pizza_id", "customer_id", "exclusions", "extras"]
+LISTS = ["exclusions", "extras"]
 COMBO = ["pizza_id", "exclusions", "extras"]
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -33,9 +35,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     turned into running offsets, and offset + position is the row number. No
     step moves all rows into one partition.
     """
-    spark = lines.sparkSession
-    from pantry.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(lines.sparkSession)
     ordered = lines.orderBy(*[F.asc_nulls_first(c) for c in LINE_ORDER])
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
@@ -50,6 +50,29 @@ def number_lines(lines: DataFrame) -> DataFrame:
                            "pizza_id", "exclusions", "extras", "order_time")
 
 
+# Derived tables up to this many rows are broadcast to the joins with order lines.
+BROADCAST_ROWS = 200_000
+
+
+def _frozen(small: DataFrame) -> DataFrame:
+    """Materialise a small derived table (one row per distinct list or combination) once.
+
+    Later branches then read the checkpoint instead of scanning and shuffling
+    the order lines again for each use.
+    """
+    ensure_checkpoint_dir(small.sparkSession)
+    return small.checkpoint(eager=True)
+
+
+def _bounded(frozen: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The frozen table marked for broadcast when its row count is within `max_rows`.
+
+    Beyond the bound the join stays a shuffle join, which AQE splits when a
+    key such as the all-NULL list pair is hot.
+    """
+    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+
+
 def recipe_ingredients(bridge: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """One (pizza_name, topping_name) row per bridge row with a known pizza and topping."""
     return (bridge.join(names.select("pizza_id", "pizza_name"), "pizza_id")
@@ -102,12 +125,31 @@ def name_lists(texts: DataFrame, column: str, toppings: DataFrame) -> DataFrame:
         F.expr("listagg(topping_name, ', ') WITHIN GROUP (ORDER BY _pos)").alias("_names"))
 
 
-def _line_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Numbered lines of known pizzas with their exclusion and extra name lists (NULL if none known)."""
-    exc = name_lists(numbered, "exclusions", toppings).withColumnRenamed("_names", "exclusion_name")
-    ext = name_lists(numbered, "extras", toppings).withColumnRenamed("_names", "extra_name")
-    return (numbered.join(names.select("pizza_id", "pizza_name"), "pizza_id")
-            .join(exc, "exclusions", "left").join(ext, "extras", "left"))
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` treating NULLs as equal; keeps the left side's key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for c in keys:
+        part = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
+
+
+def list_names(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per distinct (exclusions, extras) pair: exclusion_name and extra_name (NULL when no known id)."""
+    pairs = _frozen(numbered.select(*LISTS).distinct())
+    exc = name_lists(pairs, "exclusions", toppings).withColumnRenamed("_names", "exclusion_name")
+    ext = name_lists(pairs, "extras", toppings).withColumnRenamed("_names", "extra_name")
+    return _bounded(_frozen(pairs.join(exc, "exclusions", "left").join(ext, "extras", "left")))
+
+
+def _line_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame, how: str = "inner") -> DataFrame:
+    """Numbered lines with pizza_name and their exclusion and extra name lists.
+
+    With how='inner' only lines of known pizzas remain; with 'left' unknown ones keep a NULL name.
+    """
+    named = numbered.join(names.select("pizza_id", "pizza_name"), "pizza_id", how)
+    return _join_null_safe(named, list_names(numbered, toppings), LISTS, "left")
 
 
 def exclusion_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -151,10 +193,7 @@ def distinct_order_labels(numbered: DataFrame, names: DataFrame, toppings: DataF
 
 def order_labels(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Exactly one label per line: 'name[ - Exclude x][ - Extra y]'; NULL for unknown pizzas."""
-    exc = name_lists(numbered, "exclusions", toppings).withColumnRenamed("_names", "exclusion_name")
-    ext = name_lists(numbered, "extras", toppings).withColumnRenamed("_names", "extra_name")
-    j = (numbered.join(names.select("pizza_id", "pizza_name"), "pizza_id", "left")
-         .join(exc, "exclusions", "left").join(ext, "extras", "left"))
+    j = _line_names(numbered, names, toppings, how="left")
     label = F.when(F.col("pizza_name").isNotNull(), F.concat(
         F.col("pizza_name"),
         F.coalesce(F.concat(F.lit(" - Exclude "), F.col("exclusion_name")), F.lit("")),
@@ -163,13 +202,8 @@ def order_labels(numbered: DataFrame, names: DataFrame, toppings: DataFrame) ->
 
 
 def _join_on_combo(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on (pizza_id, exclusions, extras) treating NULL lists as equal; keeps left's keys."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in COMBO else F.col(c) for c in right.columns])
-    cond = None
-    for c in COMBO:
-        part = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in COMBO])
+    """Join on (pizza_id, exclusions, extras) treating NULL lists as equal."""
+    return _join_null_safe(left, right, COMBO, how)
 
 
 def ingredient_multisets(combos: DataFrame, bridge: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -194,14 +228,14 @@ def line_ingredients(numbered: DataFrame, bridge: DataFrame, names: DataFrame,
                      toppings: DataFrame) -> DataFrame:
     """Each line's ingredients as 'name: a, 2xb, ...', sorted by lower-case name then name."""
     known = numbered.join(names.select("pizza_id", "pizza_name"), "pizza_id")
-    combos = known.select(*COMBO).distinct()
+    combos = _frozen(known.select(*COMBO).distinct())
     multi = ingredient_multisets(combos, bridge, toppings)
     entry = F.when(F.col("quantity") > 1, F.concat(F.col("quantity").cast("string"), F.lit("x"),
                                                     F.col("topping_name"))).otherwise(F.col("topping_name"))
     lists = multi.groupBy(*COMBO).agg(F.array_join(F.transform(F.array_sort(F.collect_list(
         F.struct(F.lower("topping_name").alias("k1"), F.col("topping_name").alias("k2"),
                  entry.alias("e")))), lambda s: s["e"]), ", ").alias("_list"))
-    out = _join_on_combo(known, lists, "left")
+    out = _join_on_combo(known, _bounded(_frozen(lists)), "left")
     text = F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce(F.col("_list"), F.lit("")))
     return out.select("row_id", "order_id", text.alias("ingredients"))
 
@@ -218,7 +252,7 @@ def ingredient_usage(lines: DataFrame, runs: DataFrame, bridge: DataFrame, names
                      toppings: DataFrame) -> DataFrame:
     """Total quantity of each topping over delivered pizzas of known types, most used first."""
     d = delivered_lines(lines, runs).join(names.select("pizza_id"), "pizza_id", "left_semi")
-    counted = d.groupBy(*COMBO).agg(F.count(F.lit(1)).alias("_lines"))
+    counted = _frozen(d.groupBy(*COMBO).agg(F.count(F.lit(1)).alias("_lines")))
     usage = _usage(counted, bridge, toppings)
     return (usage.where(F.col("quantity") > 0).select("topping_id", "topping_name", "quantity")
             .orderBy(F.desc("quantity")))
@@ -232,7 +266,7 @@ def topping_demand_by_week(lines: DataFrame, runs: DataFrame, bridge: DataFrame,
     d = (delivered_lines(lines, runs).where(F.col("order_time").isNotNull())
          .join(names.select("pizza_id"), "pizza_id", "left_semi")
          .withColumn("week_start", monday))
-    counted = d.groupBy("week_start", *COMBO).agg(F.count(F.lit(1)).alias("_lines"))
+    counted = _frozen(d.groupBy("week_start", *COMBO).agg(F.count(F.lit(1)).alias("_lines")))
     usage = _usage(counted, bridge, toppings, "week_start")
     return usage.where(F.col("quantity") > 0).select("week_start", "topping_id", "topping_name", "quantity")
 

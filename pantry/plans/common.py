@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,17 @@ def publish(df: DataFrame, spark: SparkSession, root: str, *name: str) -> DataFr
     return read_table(spark, path)
 
 
+def stage(df: DataFrame, spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write an intermediate used several times by one job as Parquet, and read it back.
+
+    Later uses then scan a columnar table (with pruning) instead of recomputing
+    it; the copy lives in the shared workspace, so it survives lost executors.
+    """
+    path = table_path(spark, root, "stage", name, uuid.uuid4().hex[:12])
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_feed(spark, root, name)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators import cleaning, couriers, ingredients, orders, pricing, ratings
-from pantry.plans.common import bridge, feed, lines, publish, runs
+from pantry.plans.common import bridge, feed, lines, publish, runs, stage
 
 
 def _names(spark, root):
@@ -157,14 +157,11 @@ def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
     return couriers.delivery_duration_model(runs(spark, root))
 
 
-def _kept_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.record_delivery_ratings(feed(spark, root, "ratings"), runs(spark, root))
-
-
 def courier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Writes and returns one scorecard row per courier."""
-    card = couriers.courier_scorecard(feed(spark, root, "runners"), runs(spark, root),
-                                      lines(spark, root), _kept_ratings(spark, root))
+    deliveries = stage(runs(spark, root), spark, root, "deliveries")
+    kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
+    card = couriers.courier_scorecard(feed(spark, root, "runners"), deliveries, lines(spark, root), kept)
     return publish(card, spark, root, "courier_scorecard")
 
 
@@ -177,7 +174,9 @@ def record_delivery_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Writes and returns one report row per successful delivery."""
-    report = ratings.delivery_report(lines(spark, root), runs(spark, root), _kept_ratings(spark, root))
+    deliveries = stage(runs(spark, root), spark, root, "deliveries")
+    kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
+    report = ratings.delivery_report(lines(spark, root), deliveries, kept)
     return publish(report, spark, root, "delivery_report")
 
 
