@@ -21,6 +21,11 @@ DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance_km", "dura
                     "cancellation"]
 
 
+def normalize_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
+    """df with NULL in place of the missing spellings ('', 'null' in any case, trailing spaces) of `columns`."""
+    return df.withColumns({c: blank_missing(c) for c in columns})
+
+
 def clean_delivery_rows(runner_orders: DataFrame) -> DataFrame:
     """Type each runner_orders row; repeated rows stay (see ``clean_deliveries``).
 

@@ -2,6 +2,10 @@
 
 from pantry.sources.feeds import FEED_SCHEMAS, Feeds, read_feed
 from pantry.sources.store import read_table, replace_table, table_exists, upsert_table
+from pantry.sources.tables import (
+    append_rows, load_typed, materialize, refresh_table, release, retype_column, scan_table, update_columns,
+)
 
 __all__ = ["FEED_SCHEMAS", "Feeds", "read_feed", "read_table", "replace_table",
-           "table_exists", "upsert_table"]
+           "table_exists", "upsert_table", "append_rows", "load_typed", "materialize", "refresh_table",
+           "release", "retype_column", "scan_table", "update_columns"]
