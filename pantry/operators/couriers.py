@@ -146,6 +146,14 @@ def courier_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame,
         "avg_kmh", "avg_pickup_mins", "avg_rating")
 
 
+def courier_utilisation(runs: DataFrame) -> DataFrame:
+    """Delivered orders per courier, pickup day and pickup hour, for staffing plans."""
+    d = delivered(runs).where(F.col("pickup_time").isNotNull())
+    return d.groupBy("runner_id", F.to_date("pickup_time").alias("pickup_day"),
+                     F.hour("pickup_time").cast("int").alias("pickup_hour")
+                     ).agg(F.count(F.lit(1)).alias("n_delivered"))
+
+
 def approx_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile duration per courier from a quantile sketch.
 
@@ -271,3 +279,7 @@ SELECT ids.runner_id, u.registration_date, coalesce(c.n_orders, 0) AS n_orders,
   c.avg_kmh, w.avg_pickup_mins, g.avg_rating
 FROM ids LEFT JOIN runners u ON ids.runner_id = u.runner_id LEFT JOIN counts c ON ids.runner_id = c.runner_id
 LEFT JOIN wait w ON ids.runner_id = w.runner_id LEFT JOIN rating g ON ids.runner_id = g.runner_id"""
+
+COURIER_UTILISATION_SQL = f"""{_WITH}
+SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_day, CAST(hour(pickup_time) AS INTEGER) AS pickup_hour,
+  count(*) AS n_delivered FROM runs WHERE cancellation IS NULL AND pickup_time IS NOT NULL GROUP BY 1, 2, 3"""

@@ -229,6 +229,22 @@ def menu_performance(purchases: DataFrame, menu: DataFrame) -> DataFrame:
                     "first_sold", "last_sold")
 
 
+def visit_rhythm(purchases: DataFrame) -> DataFrame:
+    """Per customer: visit days, active months, first and last visit and the mean gap in days.
+
+    The mean gap between consecutive distinct visit days equals the span
+    divided by the number of gaps, so no ordering of visits is needed.
+    """
+    days = purchases.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    per = days.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.countDistinct(F.trunc("order_date", "month")).alias("n_months"),
+        F.min("order_date").alias("first_visit"), F.max("order_date").alias("last_visit"))
+    gap = F.datediff("last_visit", "first_visit") / F.when(F.col("n_days") > 1, F.col("n_days") - 1)
+    return per.select("customer_id", "n_days", "n_months", "first_visit", "last_visit",
+                      gap.cast("double").alias("avg_gap_days"))
+
+
 def approx_daily_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per day (relative std. error `rsd`)."""
     return (purchases.where(F.col("order_date").isNotNull()).groupBy("order_date")
@@ -341,3 +357,9 @@ SELECT m.product_id, m.product_name, m.price, count(p.product_id) AS n_sold,
   min(p.order_date) AS first_sold, max(p.order_date) AS last_sold
 FROM menu m LEFT JOIN purchases p ON p.product_id = m.product_id
 GROUP BY m.product_id, m.product_name, m.price"""
+
+VISIT_RHYTHM_SQL = """
+SELECT customer_id, count(DISTINCT order_date) AS n_days, count(DISTINCT date_trunc('month', order_date)) AS n_months,
+  min(order_date) AS first_visit, max(order_date) AS last_visit,
+  CAST(datediff('day', min(order_date), max(order_date)) AS DOUBLE) / nullif(count(DISTINCT order_date) - 1, 0) AS avg_gap_days
+FROM purchases WHERE order_date IS NOT NULL GROUP BY customer_id"""

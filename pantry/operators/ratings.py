@@ -45,6 +45,12 @@ def record_delivery_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
     return validate_ratings(ratings, runs)[0]
 
 
+def rating_trends(kept_ratings: DataFrame) -> DataFrame:
+    """Kept ratings per courier and calendar month of rating: count and mean."""
+    return kept_ratings.groupBy("runner_id", F.trunc(F.to_date("rated_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+
+
 def delivery_report(lines: DataFrame, runs: DataFrame, kept_ratings: DataFrame) -> DataFrame:
     """One row per delivered order with lines: customer, courier, rating, times, wait,
     duration, speed and pizza count."""
@@ -80,3 +86,7 @@ FROM (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order
       FROM lines GROUP BY order_id) o
 JOIN runs r ON o.order_id = r.order_id AND r.cancellation IS NULL
 LEFT JOIN kept k ON o.order_id = k.order_id"""
+
+RATING_TRENDS_SQL = f"""
+SELECT runner_id, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_ratings,
+  avg(rating) AS avg_rating FROM ({KEPT_RATINGS_SQL}) GROUP BY 1, 2"""

@@ -153,6 +153,15 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return couriers.approx_duration_quantiles(runs(spark, root))
 
 
+def courier_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.courier_utilisation(runs(spark, root))
+
+
+def rating_trends(spark: SparkSession, root: str) -> DataFrame:
+    kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), runs(spark, root))
+    return ratings.rating_trends(kept)
+
+
 def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
     return couriers.delivery_duration_model(runs(spark, root))
 

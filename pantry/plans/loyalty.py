@@ -99,3 +99,8 @@ def menu_performance(spark: SparkSession, root: str) -> DataFrame:
 def approx_daily_customers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per day."""
     return op.approx_daily_customers(feed(spark, root, "purchases"))
+
+
+def visit_rhythm(spark: SparkSession, root: str) -> DataFrame:
+    """Visit days, active months, first/last visit and mean gap between visits per customer."""
+    return op.visit_rhythm(feed(spark, root, "purchases"))

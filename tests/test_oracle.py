@@ -22,6 +22,9 @@ CASES = [
     (lj.member_ranking, loyalty.MEMBER_RANKING_SQL),
     (lj.customer_loyalty_profile, loyalty.CUSTOMER_LOYALTY_PROFILE_SQL),
     (lj.menu_performance, loyalty.MENU_PERFORMANCE_SQL),
+    (lj.visit_rhythm, loyalty.VISIT_RHYTHM_SQL),
+    (delivery.courier_utilisation, couriers.COURIER_UTILISATION_SQL),
+    (delivery.rating_trends, ratings.RATING_TRENDS_SQL),
     (delivery.clean_deliveries, cleaning.CLEAN_DELIVERIES_SQL),
     (delivery.clean_order_lines, cleaning.CLEAN_ORDER_LINES_SQL),
     (delivery.normalize_recipes, cleaning.NORMALIZE_RECIPES_SQL),
