@@ -36,7 +36,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     step moves all rows into one partition.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    ordered = lines.orderBy(*[F.asc_nulls_first(c) for c in LINE_ORDER])
+    # Fully identical lines are interchangeable; their position in the input is a
+    # last sort key so that many copies of one line still spread over partitions.
+    keyed = lines.withColumn("_src", F.monotonically_increasing_id())
+    ordered = keyed.orderBy(*[F.asc_nulls_first(c) for c in LINE_ORDER], "_src").drop("_src")
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
