@@ -73,22 +73,17 @@ def normalize_recipes(pizza_recipes: DataFrame) -> DataFrame:
     return pizza_recipes.select("pizza_id", F.explode(id_list("toppings")).alias("topping_id"))
 
 
-def extract_numbers(runner_orders: DataFrame) -> DataFrame:
-    """First run of [0-9.-] of the raw distance and duration text, per raw row."""
-    return runner_orders.select(
-        "order_id",
-        first_number_run("distance").alias("distance_num"),
-        first_number_run("duration").alias("duration_num"),
-    )
+def extract_numbers(rows: DataFrame, columns=("distance", "duration"), key: str = "order_id") -> DataFrame:
+    """First run of [0-9.-] of each text column, per row, as `<column>_num`.
+
+    '' when the text has none; NULL stays NULL; sentinels get no special treatment.
+    """
+    return rows.select(key, *[first_number_run(c).alias(f"{c}_num") for c in columns])
 
 
-def keep_digits(runner_orders: DataFrame) -> DataFrame:
-    """Raw distance and duration text with every non-ASCII-digit character removed."""
-    return runner_orders.select(
-        "order_id",
-        keep_ascii_digits("distance").alias("distance_digits"),
-        keep_ascii_digits("duration").alias("duration_digits"),
-    )
+def keep_digits(rows: DataFrame, columns=("distance", "duration"), key: str = "order_id") -> DataFrame:
+    """Each text column with every non-ASCII-digit character removed, as `<column>_digits`."""
+    return rows.select(key, *[keep_ascii_digits(c).alias(f"{c}_digits") for c in columns])
 
 
 def explode_modifiers(lines: DataFrame, column: str = "extras") -> DataFrame:

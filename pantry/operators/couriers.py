@@ -45,25 +45,32 @@ def anchored_weekly_signups(runners: DataFrame, anchor: str | dt.date = "2021-01
             .agg(F.count(F.lit(1)).alias("n_runners")))
 
 
-def _timed_orders(lines: DataFrame, runs: DataFrame) -> DataFrame:
+def _weight(per_order: bool):
+    """Weight of one order in an average: its pizza count, or 1 when each order counts once."""
+    return F.lit(1).cast("long") if per_order else F.count(F.lit(1))
+
+
+def _timed_orders(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
     """Pizzas per (order, order_time) joined to the delivery's courier and pickup time."""
-    per_order = (lines.where(F.col("order_time").isNotNull())
-                 .groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("_n")))
+    per_order_rows = (lines.where(F.col("order_time").isNotNull())
+                      .groupBy("order_id", "order_time").agg(_weight(per_order).alias("_n")))
     picked = runs.where(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
-    return per_order.join(picked, "order_id")
+    return per_order_rows.join(picked, "order_id")
 
 
-def avg_pickup_exact(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean minutes from order to pickup per courier, from exact seconds, weighted by pizza."""
-    t = _timed_orders(lines, runs)
+def avg_pickup_exact(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
+    """Mean minutes from order to pickup per courier, from exact seconds, weighted by pizza
+    (or with each order once when `per_order`)."""
+    t = _timed_orders(lines, runs, per_order)
     secs = seconds_between(F.col("order_time"), F.col("pickup_time"))
     return t.groupBy("runner_id").agg(
         round_ratio(F.sum(secs * F.col("_n")), F.sum("_n") * 60).alias("avg_pickup_mins"))
 
 
-def avg_pickup_minutes(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean minute boundaries crossed from order to pickup per courier, weighted by pizza."""
-    t = _timed_orders(lines, runs)
+def avg_pickup_minutes(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
+    """Mean minute boundaries crossed from order to pickup per courier, weighted by pizza
+    (or with each order once when `per_order`)."""
+    t = _timed_orders(lines, runs, per_order)
     mins = minute_boundaries(F.col("order_time"), F.col("pickup_time"))
     return t.groupBy("runner_id").agg(
         round_ratio(F.sum(mins * F.col("_n")), F.sum("_n")).alias("avg_pickup_mins"))
@@ -80,10 +87,11 @@ def prep_time_by_order_size(lines: DataFrame, runs: DataFrame) -> DataFrame:
                           (F.col("avg_order_mins") / F.col("n_items")).alias("avg_item_mins"))
 
 
-def avg_distance_by_customer(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean delivery distance per customer, weighted by pizza, cancelled orders included."""
-    per_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    j = per_order.join(runs.select("order_id", "distance_km"), "order_id")
+def avg_distance_by_customer(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
+    """Mean delivery distance per customer, weighted by pizza (or each order once when
+    `per_order`), cancelled orders included."""
+    per_order_rows = lines.groupBy("order_id", "customer_id").agg(_weight(per_order).alias("_n"))
+    j = per_order_rows.join(runs.select("order_id", "distance_km"), "order_id")
     known = F.col("distance_km").isNotNull()
     return j.groupBy("customer_id").agg(round_ratio(
         F.sum(F.when(known, km_units() * F.col("_n"))),

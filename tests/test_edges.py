@@ -162,3 +162,20 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "PushedFilters: [IsNotNull(product_id)]" in plan
     menu_scan = [line for line in plan.splitlines() if "menu.parquet" in line or "ReadSchema: struct<product_id" in line]
     assert menu_scan
+
+
+def test_per_order_weighting(spark):
+    from tests.seed import Seed
+    s = Seed(spark)
+    lines = cleaning.clean_order_lines(s.customer_orders)
+    runs = cleaning.clean_deliveries(s.runner_orders)
+    by_order = {r.customer_id: r.avg_km for r in couriers.avg_distance_by_customer(lines, runs, per_order=True).collect()}
+    # customer 102: orders of 13.4 km (2 pizzas) and 23.4 km (1 pizza) average 18.4 per order
+    assert by_order[102] == 18.4
+    assert couriers.avg_pickup_exact(lines, runs, per_order=True).where("runner_id = 3").first().avg_pickup_mins == 10.47
+
+
+def test_extract_numbers_on_any_columns(spark):
+    df = spark.createDataFrame([(1, "12 x 3", "ab")], "order_id bigint, a string, b string")
+    assert tuple(cleaning.extract_numbers(df, ["a", "b"]).first()) == (1, "12", "")
+    assert tuple(cleaning.keep_digits(df, ["a"]).first()) == (1, "123")
