@@ -1,4 +1,4 @@
-"""The small restaurant and delivery tables of the course questions, as DataFrames."""
+"""Small example restaurant and delivery tables, as DataFrames."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Every operator on the small course tables against its stated or hand-derived answer."""
+"""Every operator on the small example tables against its known answer."""
 
 import datetime as dt
 from collections import Counter
