@@ -159,34 +159,37 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 LEDGER_ORDER = ["customer_id", "order_date", "product_name"]
 
 
+def _member_time_days(s: DataFrame, members: DataFrame) -> DataFrame:
+    """(customer_id, order_date, ranking) for every purchase day on or after the member's join date.
+
+    The flag and the rank depend only on the customer and the day, so they are
+    computed on distinct days (a set bounded by the calendar per customer) and
+    joined back to the sales on both columns; a customer with a huge share of
+    sales is then spread over its days instead of landing in one task.
+    """
+    days = s.select("customer_id", "order_date").distinct()
+    member_days = (days.join(member_dates(members), "customer_id")
+                   .where(F.col("join_date") <= F.col("order_date")))
+    rank = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date"))
+    return member_days.select("customer_id", "order_date", rank.cast("int").alias("ranking"))
+
+
 def _ledger_rows(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     s = sales(purchases, menu)
-    m = member_dates(members, require_date=False)
-    j = s.join(m, "customer_id", "left")
-    member = F.when(F.col("join_date") <= F.col("order_date"), F.lit("Y")).otherwise(F.lit("N"))
-    return j.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+    j = s.join(_member_time_days(s, members), ["customer_id", "order_date"], "left")
+    member = F.when(F.col("ranking").isNotNull(), F.lit("Y")).otherwise(F.lit("N"))
+    return j.select("customer_id", "order_date", "product_name", "price", member.alias("member"), "ranking")
 
 
 def member_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale with item, price and 'Y' when the buyer had joined by that day."""
-    return _ledger_rows(purchases, menu, members).orderBy(*[F.asc_nulls_first(c) for c in LEDGER_ORDER])
+    return (_ledger_rows(purchases, menu, members).drop("ranking")
+            .orderBy(*[F.asc_nulls_first(c) for c in LEDGER_ORDER]))
 
 
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """The member ledger plus a dense rank of each member-time day per customer.
-
-    Ranks are computed on distinct (customer, day) pairs, a set bounded by the
-    calendar per customer, and joined back; the sales themselves are never
-    gathered into one window partition.
-    """
-    ledger = _ledger_rows(purchases, menu, members)
-    days = ledger.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
-    ranks = days.withColumn("ranking", F.dense_rank().over(
-        Window.partitionBy("customer_id").orderBy("order_date")).cast("int"))
-    out = ledger.join(ranks, ["customer_id", "order_date"], "left")
-    return (out.select("customer_id", "order_date", "product_name", "price", "member",
-                       F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking"))
-            .orderBy(*[F.asc_nulls_first(c) for c in LEDGER_ORDER]))
+    """The member ledger plus a dense rank of each member-time day per customer (NULL on 'N' rows)."""
+    return _ledger_rows(purchases, menu, members).orderBy(*[F.asc_nulls_first(c) for c in LEDGER_ORDER])
 
 
 def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame,
