@@ -152,7 +152,9 @@ BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Arr
                                  delivery.courier_scorecard, delivery.daily_order_summary])
 def test_plans_stay_in_the_jvm_without_cartesian_products(spark, job):
     df = job(spark, os.path.join(data_dir(), "sf0.001"))
+    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "AdaptiveSparkPlan" not in plan or "isFinalPlan=true" in plan
     assert not [b for b in BANNED if b in plan]
 
 
@@ -179,3 +181,32 @@ def test_extract_numbers_on_any_columns(spark):
     df = spark.createDataFrame([(1, "12 x 3", "ab")], "order_id bigint, a string, b string")
     assert tuple(cleaning.extract_numbers(df, ["a", "b"]).first()) == (1, "12", "")
     assert tuple(cleaning.keep_digits(df, ["a"]).first()) == (1, "123")
+
+
+def test_hot_customer_is_spread_over_days_in_the_ledger(spark):
+    import re
+    # made-up purchases where one customer holds two thirds of all rows
+    n = 30000
+    purchases = spark.range(n).select(
+        F.when(F.col("id") % 3 != 0, F.lit("HOT")).otherwise(F.concat(F.lit("C"), (F.col("id") % 100).cast("string")))
+        .alias("customer_id"),
+        F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 300).cast("int")).alias("order_date"),
+        (F.col("id") % 5 + 1).alias("product_id"))
+    menu = spark.createDataFrame([(i, f"item{i}", i) for i in range(1, 6)],
+                                 "product_id bigint, product_name string, price int")
+    members = spark.createDataFrame([("HOT", dt.date(2021, 2, 1)), ("C1", dt.date(2021, 3, 1))],
+                                    "customer_id string, join_date date")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = loyalty.member_ledger(purchases, menu, members)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert len(rows) == n
+    assert sum(r.member == "Y" for r in rows if r.customer_id == "HOT") == \
+        sum(1 for i in range(n) if i % 3 != 0 and i % 300 >= 31)
+    outer = [line for line in plan.splitlines() if "LeftOuter" in line and "SortMergeJoin" in line]
+    assert outer and all(re.search(r"\[customer_id#\d+, order_date#\d+\]", line) for line in outer)
