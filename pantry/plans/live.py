@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.plans.common import feed, table_path
-from pantry.sources.store import read_table
+from pantry.sources.changelog import read_merged
 from pantry.streaming import live
 
 
@@ -20,23 +20,23 @@ def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 def stream_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
     target, ck = _paths(spark, root, "deliveries_cleaned")
     live.stream_clean_deliveries(spark, root, target, ck, file_pattern="runner_orders.parquet").awaitTermination()
-    return read_table(spark, target)
+    return read_merged(spark, target, live.DELIVERY_KEY)
 
 
 def stream_courier_outcomes(spark: SparkSession, root: str) -> DataFrame:
     target, ck = _paths(spark, root, "courier_outcomes")
     live.stream_courier_outcomes(spark, root, target, ck, file_pattern="runner_orders.parquet").awaitTermination()
-    return read_table(spark, target)
+    return read_merged(spark, target, live.COURIER_KEY)
 
 
 def stream_member_points(spark: SparkSession, root: str) -> DataFrame:
     target, ck = _paths(spark, root, "member_points")
     live.stream_member_points(spark, root, feed(spark, root, "menu"), target, ck,
                               file_pattern="purchases.parquet").awaitTermination()
-    return read_table(spark, target)
+    return read_merged(spark, target, live.CUSTOMER_KEY)
 
 
 def stream_order_volume(spark: SparkSession, root: str) -> DataFrame:
     target, ck = _paths(spark, root, "order_volume")
     live.stream_order_volume(spark, root, target, ck, file_pattern="customer_orders.parquet").awaitTermination()
-    return live.order_volume(read_table(spark, target))
+    return live.order_volume(read_merged(spark, target, live.ORDER_VOLUME_KEYS))

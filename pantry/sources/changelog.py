@@ -1,0 +1,90 @@
+"""Keyed tables kept as a change log, for stream sinks.
+
+Each micro-batch writes its rows as one new folder ``delta-<batch>-<token>``,
+committed by Spark's ``_SUCCESS`` marker, so a micro-batch costs what its own
+rows cost, however large the table has grown. Readers merge on read: for each
+key the row of the highest batch wins. Every so often the log is compacted
+into ``base-<batch>-<token>``, a folder holding the merged table up to that
+batch; later readers start from the newest committed base and the deltas after
+it. A batch whose delta (or a base covering it) is already committed is
+skipped, which makes a replayed micro-batch harmless. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pantry.sources.store import _fs
+
+_ENTRY = re.compile(r"^(delta|base)-(\d{12})-[0-9a-f]+$")
+
+
+def _entries(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
+    """(kind, batch, name) of every committed delta or base folder."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(hpath):
+        m = _ENTRY.match(status.getPath().getName())
+        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((m.group(1), int(m.group(2)), status.getPath().getName()))
+    return sorted(found, key=lambda e: (e[1], e[0]))
+
+
+def _live(entries: list[tuple[str, int, str]]) -> tuple[tuple[str, int, str] | None, list[tuple[str, int, str]]]:
+    bases = [e for e in entries if e[0] == "base"]
+    base = bases[-1] if bases else None
+    after = base[1] if base else -1
+    return base, [e for e in entries if e[0] == "delta" and e[1] > after]
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> str | None:
+    """Commit the rows of one micro-batch; None when that batch is already in the log."""
+    spark = rows.sparkSession
+    entries = _entries(spark, path)
+    if any(e[1] >= batch_id and e[0] == "base" for e in entries) or \
+            any(e[1] == batch_id and e[0] == "delta" for e in entries):
+        return None
+    folder = f"{path.rstrip('/')}/delta-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def pending_deltas(spark: SparkSession, path: str) -> int:
+    """Committed deltas newer than the newest base."""
+    return len(_live(_entries(spark, path))[1])
+
+
+def read_merged(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The table as of the last committed batch: per key, the row of the highest batch."""
+    base, deltas = _live(_entries(spark, path))
+    parts = ([(base[1], base[2])] if base else []) + [(d[1], d[2]) for d in deltas]
+    if not parts:
+        raise FileNotFoundError(f"no committed batch under {path}")
+    frames = [spark.read.parquet(f"{path.rstrip('/')}/{name}").withColumn("_batch", F.lit(batch))
+              for batch, name in parts]
+    log = frames[0]
+    for frame in frames[1:]:
+        log = log.unionByName(frame)
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    if len(parts) == 1:
+        return log.select(*keys, *values)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys: list[str]) -> str | None:
+    """Write the merged table as a base covering every committed batch; None if nothing is pending."""
+    base, deltas = _live(_entries(spark, path))
+    if not deltas:
+        return None
+    merged = read_merged(spark, path, keys)
+    folder = f"{path.rstrip('/')}/base-{deltas[-1][1]:012d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(folder)
+    return folder

@@ -1,11 +1,12 @@
 """Live versions of the cleaning and counting jobs.
 
 Every stream reads its feed folder with the declared schema, so new files are
-picked up as they land, and writes through ``foreachBatch`` into a snapshot
-table (``pantry.sources.store``) with a keyed upsert tagged by the micro-batch
-id. A restarted query replays at most the last uncommitted micro-batch from
-its checkpoint; the sink skips a batch id it already committed, so nothing is
-lost or counted twice. Aggregating streams keep their running state in
+picked up as they land, and writes through ``foreachBatch`` into a keyed change
+log (``pantry.sources.changelog``): one committed folder per micro-batch,
+merged on read with the latest batch winning per key, and compacted every
+``COMPACT_EVERY`` batches. A restarted query replays at most the last
+uncommitted micro-batch from its checkpoint; the sink skips a batch id it
+already committed, so nothing is lost or counted twice. Aggregating streams keep their running state in
 Spark's state store (RocksDB when the session is built by
 ``pantry.session.build_session``).
 """
@@ -19,9 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pantry.operators.cleaning import DELIVERIES_SQL, clean_delivery_rows
 from pantry.operators.loyalty import _points
 from pantry.sources.feeds import FEED_SCHEMAS
-from pantry.sources.store import upsert_table
+from pantry.sources.changelog import append_batch, compact, pending_deltas
 
 DELIVERY_KEY = ["order_id"]
+COURIER_KEY = ["runner_id"]
+CUSTOMER_KEY = ["customer_id"]
+ORDER_VOLUME_KEYS = ["window_start", "order_id"]
 
 
 def _source(spark: SparkSession, feed: str, folder: str, max_files_per_trigger: int | None,
@@ -35,11 +39,17 @@ def _source(spark: SparkSession, feed: str, folder: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
+# Micro-batches between compactions of a sink's change log.
+COMPACT_EVERY = 16
+
+
 def _start(df: DataFrame, target: str, keys: list[str], checkpoint: str, mode: str,
            available_now: bool, dedupe_keys: bool = False) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(keys) if dedupe_keys else batch
-        upsert_table(rows, target, keys, batch_id=batch_id)
+        append_batch(rows, target, batch_id)
+        if pending_deltas(batch.sparkSession, target) >= COMPACT_EVERY:
+            compact(batch.sparkSession, target, keys)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -67,7 +77,7 @@ def stream_courier_outcomes(spark: SparkSession, source: str, target: str, check
     counts = (rows.dropDuplicates(["order_id"]).groupBy("runner_id")
               .agg(F.count(F.lit(1)).alias("n_orders"),
                    F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled")))
-    return _start(counts, target, ["runner_id"], checkpoint, "update", available_now)
+    return _start(counts, target, COURIER_KEY, checkpoint, "update", available_now)
 
 
 def stream_member_points(spark: SparkSession, source: str, menu: DataFrame, target: str,
@@ -84,7 +94,7 @@ def stream_member_points(spark: SparkSession, source: str, menu: DataFrame, targ
     s = purchases.join(menu.select("product_id", "product_name", "price"), "product_id")
     pts = _points(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
     points = s.groupBy("customer_id").agg(F.sum(pts).alias("points"))
-    return _start(points, target, ["customer_id"], checkpoint, "update", available_now)
+    return _start(points, target, CUSTOMER_KEY, checkpoint, "update", available_now)
 
 
 def stream_order_volume(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -107,7 +117,7 @@ def stream_order_volume(spark: SparkSession, source: str, target: str, checkpoin
                  .agg(F.count(F.lit(1)).alias("n_items"))
                  .select(F.timestamp_add("SECOND", F.unix_seconds(F.col("window.start")), epoch)
                          .alias("window_start"), "order_id", "n_items"))
-    return _start(per_order, target, ["window_start", "order_id"], checkpoint, "update", available_now)
+    return _start(per_order, target, ORDER_VOLUME_KEYS, checkpoint, "update", available_now)
 
 
 def order_volume(per_order_window: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pantry.operators import cleaning, loyalty
 from pantry.plans.maintenance import merge_delivery_batches
 from pantry.sources.feeds import read_feed
+from pantry.sources.changelog import append_batch, compact, read_merged
 from pantry.sources.store import read_table, replace_table, table_exists, upsert_table
 from pantry.streaming import live
 from tests.conftest import data_dir
@@ -77,7 +78,7 @@ def test_clean_deliveries_stream_resumes_without_loss_or_duplicates(spark, tmp_d
     for i in range(2, 4):
         _land(staged, landing, i)
     live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
-    got = read_table(spark, target)
+    got = read_merged(spark, target, live.DELIVERY_KEY)
     assert got.count() == got.select("order_id").distinct().count()
     assert bag(got) == bag(cleaning.clean_deliveries(raw))
 
@@ -93,7 +94,7 @@ def test_courier_outcomes_stream_ignores_resent_rows(spark, tmp_dir):
     runs = cleaning.clean_deliveries(raw)
     expected = runs.groupBy("runner_id").agg(F.count(F.lit(1)).alias("n_orders"),
                                              F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled"))
-    assert bag(read_table(spark, target)) == bag(expected)
+    assert bag(read_merged(spark, target, live.COURIER_KEY)) == bag(expected)
 
 
 def test_member_points_stream_counts_late_rows(spark, tmp_dir):
@@ -109,7 +110,7 @@ def test_member_points_stream_counts_late_rows(spark, tmp_dir):
     for i in range(2):
         _land(staged, landing, i)
         live.stream_member_points(spark, landing, menu, target, ck).awaitTermination()
-    assert bag(read_table(spark, target)) == bag(loyalty.loyalty_points(purchases, menu))
+    assert bag(read_merged(spark, target, live.CUSTOMER_KEY)) == bag(loyalty.loyalty_points(purchases, menu))
 
 
 def test_order_volume_stream_counts_lines_up_to_72_hours_late(spark, tmp_dir):
@@ -126,5 +127,23 @@ def test_order_volume_stream_counts_lines_up_to_72_hours_late(spark, tmp_dir):
     live.stream_order_volume(spark, os.path.join(landing, "*"), target, ck).awaitTermination()
     second.coalesce(1).write.parquet(os.path.join(landing, "b"))
     live.stream_order_volume(spark, os.path.join(landing, "*"), target, ck).awaitTermination()
-    got = {r.window_start: (r.n_items, r.n_orders) for r in live.order_volume(read_table(spark, target)).collect()}
+    merged = read_merged(spark, target, live.ORDER_VOLUME_KEYS)
+    got = {r.window_start: (r.n_items, r.n_orders) for r in live.order_volume(merged).collect()}
     assert got == {dt.datetime(2021, 3, 1, 10): (3, 2), dt.datetime(2021, 3, 4, 10): (1, 1)}
+
+
+def test_change_log_merges_latest_per_key_and_skips_replays(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "log")
+    b0 = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k bigint, v string")
+    b1 = spark.createDataFrame([(2, "B"), (None, "N")], "k bigint, v string")
+    assert append_batch(b0, path, 0) and append_batch(b1, path, 1)
+    assert append_batch(b1.withColumn("v", F.lit("again")), path, 1) is None
+    # a delta folder left without a commit marker is ignored
+    os.makedirs(os.path.join(path, "delta-000000000009-deadbeef"))
+    expected = Counter([(1, "a"), (2, "B"), (None, "N")])
+    assert bag(read_merged(spark, path, ["k"])) == expected
+    assert compact(spark, path, ["k"]) is not None
+    assert append_batch(b0, path, 1) is None
+    b2 = spark.createDataFrame([(3, "c")], "k bigint, v string")
+    append_batch(b2, path, 2)
+    assert bag(read_merged(spark, path, ["k"])) == expected + Counter([(3, "c")])
