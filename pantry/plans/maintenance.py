@@ -18,7 +18,8 @@ from pantry.operators.cleaning import clean_deliveries
 from pantry.plans.common import bridge, feed, lines, publish, runs, table_path
 from pantry.sources.feeds import FEED_SCHEMAS, feed_path
 from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL
-from pantry.sources.store import read_table, replace_table, upsert_table
+from pantry.sources.changelog import append_batch, next_batch_id, read_merged
+from pantry.sources.store import read_table, replace_table
 
 # Widening a file may carry under a declared type.
 _WIDENS = {(T.IntegerType(), T.LongType()), (T.ShortType(), T.LongType()), (T.ShortType(), T.IntegerType()),
@@ -75,20 +76,23 @@ def refresh_cleaned_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_delivery_batches(batches: list[DataFrame], target: str) -> None:
-    """Clean each raw runner_orders batch and upsert it into `target` by order_id.
+    """Clean each raw runner_orders batch and merge it into `target` by order_id.
 
-    Columns are matched by name. Replaying a batch, or applying batches in
-    another order, leaves the same table because rows of one order are copies.
+    Each batch is committed to the target's change log as the next batch, so a
+    merge costs the batch's rows; readers (``read_merged``) see, per order_id,
+    the row of the latest batch. Columns are matched by name. Replaying a
+    batch, or applying batches in another order, leaves the same table because
+    rows of one order are copies.
     """
     for batch in batches:
-        upsert_table(clean_deliveries(batch), target, ["order_id"])
+        append_batch(clean_deliveries(batch), target, next_batch_id(batch.sparkSession, target))
 
 
 def append_cleaned_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Merge the runner_orders feed into the merged deliveries table; returns the table."""
     target = table_path(spark, root, "deliveries_merged")
     merge_delivery_batches([feed(spark, root, "runner_orders")], target)
-    return read_table(spark, target)
+    return read_merged(spark, target, ["order_id"])
 
 
 def retype_column(spark: SparkSession, root: str, length: int = 255) -> DataFrame:

@@ -56,6 +56,12 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> str | None:
     return folder
 
 
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """One past the highest committed batch (0 for a new log)."""
+    entries = _entries(spark, path)
+    return (max(e[1] for e in entries) + 1) if entries else 0
+
+
 def pending_deltas(spark: SparkSession, path: str) -> int:
     """Committed deltas newer than the newest base."""
     return len(_live(_entries(spark, path))[1])

@@ -47,8 +47,8 @@ def test_batches_merge_in_any_order_and_on_replay(spark, tmp_dir):
     merge_delivery_batches(parts + [parts[1]], t1)
     merge_delivery_batches([parts[2], parts[0], parts[2], parts[1]], t2)
     expected = bag(cleaning.clean_deliveries(raw))
-    assert bag(read_table(spark, t1)) == expected
-    assert bag(read_table(spark, t2)) == expected
+    assert bag(read_merged(spark, t1, ["order_id"])) == expected
+    assert bag(read_merged(spark, t2, ["order_id"])) == expected
 
 
 def _write_parts(spark, df, folder, n):
