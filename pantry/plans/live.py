@@ -18,18 +18,21 @@ def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
 
 def stream_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stream runner_orders into the cleaned deliveries log, one row per order_id; returns it."""
     target, ck = _paths(spark, root, "deliveries_cleaned")
     live.stream_clean_deliveries(spark, root, target, ck, file_pattern="runner_orders.parquet").awaitTermination()
     return read_merged(spark, target, live.DELIVERY_KEY)
 
 
 def stream_courier_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream runner_orders into dispatched and cancelled orders per courier; returns them."""
     target, ck = _paths(spark, root, "courier_outcomes")
     live.stream_courier_outcomes(spark, root, target, ck, file_pattern="runner_orders.parquet").awaitTermination()
     return read_merged(spark, target, live.COURIER_KEY)
 
 
 def stream_member_points(spark: SparkSession, root: str) -> DataFrame:
+    """Stream purchases into loyalty points per customer, late rows included; returns them."""
     target, ck = _paths(spark, root, "member_points")
     live.stream_member_points(spark, root, feed(spark, root, "menu"), target, ck,
                               file_pattern="purchases.parquet").awaitTermination()
@@ -37,6 +40,7 @@ def stream_member_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Stream order lines into pizzas and distinct orders per hour of order time; returns them."""
     target, ck = _paths(spark, root, "order_volume")
     live.stream_order_volume(spark, root, target, ck, file_pattern="customer_orders.parquet").awaitTermination()
     return live.order_volume(read_merged(spark, target, live.ORDER_VOLUME_KEYS))
