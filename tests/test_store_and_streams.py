@@ -147,3 +147,19 @@ def test_change_log_merges_latest_per_key_and_skips_replays(spark, tmp_dir):
     b2 = spark.createDataFrame([(3, "c")], "k bigint, v string")
     append_batch(b2, path, 2)
     assert bag(read_merged(spark, path, ["k"])) == expected + Counter([(3, "c")])
+
+
+def test_stream_sink_compacts_and_still_resumes(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(live, "COMPACT_EVERY", 3)
+    raw = read_feed(spark, os.path.join(data_dir(), "sf0.001"), "runner_orders")
+    staged, landing = os.path.join(tmp_dir, "staged"), os.path.join(tmp_dir, "landing")
+    _write_parts(spark, raw.unionByName(raw.limit(40)), staged, 8)
+    target, ck = os.path.join(tmp_dir, "target"), os.path.join(tmp_dir, "ck")
+    for i in range(5):
+        _land(staged, landing, i)
+    live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
+    assert any(name.startswith("base-") for name in os.listdir(target))
+    for i in range(5, 8):
+        _land(staged, landing, i)
+    live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
+    assert bag(read_merged(spark, target, live.DELIVERY_KEY)) == bag(cleaning.clean_deliveries(raw))
