@@ -199,17 +199,19 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
     favourite item and first purchase day."""
     s = sales(purchases, menu)
     pts = _points(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
-    base = s.groupBy("customer_id").agg(
-        F.sum("price").cast(MONEY).alias("amount_spent"),
-        F.sum(pts).alias("points"),
-        F.min("order_date").alias("first_date"))
-    fav = (item_counts(purchases, menu).groupBy(F.col("customer_id").alias("_fid"))
-           .agg(F.min(F.struct(-F.col("times_purchased"), F.col("item"))).alias("_fav"))
-           .select("_fid", F.col("_fav.item").alias("favourite_item")))
+    # One pass over the sales: per customer and item, then per customer.
+    per_item = s.groupBy("customer_id", "product_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_spend"), F.sum(pts).alias("_points"),
+        F.min("order_date").alias("_first"))
+    base = per_item.groupBy("customer_id").agg(
+        F.sum("_spend").cast(MONEY).alias("amount_spent"),
+        F.sum("_points").alias("points"),
+        F.min("_first").alias("first_date"),
+        F.min(F.struct(-F.col("_n"), F.col("product_name"))).alias("_fav"))
+    base = base.withColumn("favourite_item", F.col("_fav.product_name")).drop("_fav")
     days = visit_days(purchases).withColumnRenamed("customer_id", "_did")
     mem = member_dates(members, require_date=False).withColumn("is_member", F.lit(True))
     out = base.join(days, F.col("customer_id").eqNullSafe(F.col("_did")), "left")
-    out = out.join(fav, F.col("customer_id").eqNullSafe(F.col("_fid")), "left")
     out = out.join(mem, "customer_id", "left")
     return out.select(
         "customer_id", "amount_spent", F.coalesce("n_days", F.lit(0)).alias("n_days"), "points",
