@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators.cleaning import clean_deliveries, clean_order_lines, normalize_recipes
 from pantry.session import workspace
 from pantry.sources.feeds import read_feed
-from pantry.sources.store import read_table, replace_table
+from pantry.sources.store import _fs, read_table, replace_table
 
 
 def source_key(root: str) -> str:
@@ -29,15 +30,22 @@ def publish(df: DataFrame, spark: SparkSession, root: str, *name: str) -> DataFr
     return read_table(spark, path)
 
 
-def stage(df: DataFrame, spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Write an intermediate used several times by one job as Parquet, and read it back.
+@contextmanager
+def staged(df: DataFrame, spark: SparkSession, root: str, name: str):
+    """Write an intermediate used several times by one job as Parquet and yield it read back.
 
     Later uses then scan a columnar table (with pruning) instead of recomputing
     it; the copy lives in the shared workspace, so it survives lost executors.
+    The folder is made fresh for this run and removed when the block ends, so
+    everything that reads it must have run by then (for example by publishing).
     """
     path = table_path(spark, root, "stage", name, uuid.uuid4().hex[:12])
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, hpath = _fs(spark, path)
+        fs.delete(hpath, True)
 
 
 def feed(spark: SparkSession, root: str, name: str) -> DataFrame:

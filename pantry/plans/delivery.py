@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators import cleaning, couriers, ingredients, orders, pricing, ratings
-from pantry.plans.common import bridge, feed, lines, publish, runs, stage
+from pantry.plans.common import bridge, feed, lines, publish, runs, staged
 
 
 def _names(spark, root):
@@ -195,10 +195,10 @@ def delivery_duration_model(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Writes and returns one scorecard row per courier."""
-    deliveries = stage(runs(spark, root), spark, root, "deliveries")
-    kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
-    card = couriers.courier_scorecard(feed(spark, root, "runners"), deliveries, lines(spark, root), kept)
-    return publish(card, spark, root, "courier_scorecard")
+    with staged(runs(spark, root), spark, root, "deliveries") as deliveries:
+        kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
+        card = couriers.courier_scorecard(feed(spark, root, "runners"), deliveries, lines(spark, root), kept)
+        return publish(card, spark, root, "courier_scorecard")
 
 
 def record_delivery_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -210,10 +210,10 @@ def record_delivery_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Writes and returns one report row per successful delivery."""
-    deliveries = stage(runs(spark, root), spark, root, "deliveries")
-    kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
-    report = ratings.delivery_report(lines(spark, root), deliveries, kept)
-    return publish(report, spark, root, "delivery_report")
+    with staged(runs(spark, root), spark, root, "deliveries") as deliveries:
+        kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
+        report = ratings.delivery_report(lines(spark, root), deliveries, kept)
+        return publish(report, spark, root, "delivery_report")
 
 
 # Ingredients and labels ------------------------------------------------------------

@@ -20,7 +20,11 @@ WORKSPACE_CONF = "pantry.workspace"
 
 def build_session(app_name: str = "pantry", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured for these jobs: AQE with skew splitting, UTC, no UI."""
+    """A session configured for these jobs: AQE with skew splitting, UTC, no UI.
+
+    Checkpoint files are cleaned once their data is no longer referenced, and
+    streaming state lives in RocksDB so large keyed state spills to disk.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +34,7 @@ def build_session(app_name: str = "pantry", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
