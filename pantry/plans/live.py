@@ -1,7 +1,7 @@
 """Stream jobs over a feed folder: run until the files present are processed, return the table.
 
-Each job keeps its checkpoint and sink under the workspace, named for the feed
-folder, so running it again resumes from where it stopped.
+Each job keeps its checkpoint and sink side by side under the workspace, named
+for the feed folder, so running it again resumes from where it stopped.
 """
 
 from __future__ import annotations
@@ -14,7 +14,13 @@ from pantry.streaming import live
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    return table_path(spark, root, "live", name), table_path(spark, root, "live", f"{name}_checkpoint")
+    """Sink change log and query checkpoint of one stream, kept side by side in one folder.
+
+    The two only make sense together: the checkpoint records which files and
+    micro-batches the sink already holds.
+    """
+    return (table_path(spark, root, "streams", name, "sink"),
+            table_path(spark, root, "streams", name, "checkpoint"))
 
 
 def stream_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
