@@ -163,3 +163,11 @@ def test_stream_sink_compacts_and_still_resumes(spark, tmp_dir, monkeypatch):
         _land(staged, landing, i)
     live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
     assert bag(read_merged(spark, target, live.DELIVERY_KEY)) == bag(cleaning.clean_deliveries(raw))
+
+
+def test_stream_jobs_resume_on_rerun(spark):
+    from pantry.plans import live as live_jobs
+    folder = os.path.join(data_dir(), "sf0.001")
+    first = bag(live_jobs.stream_courier_outcomes(spark, folder))
+    again = bag(live_jobs.stream_courier_outcomes(spark, folder))
+    assert first == again and sum(n for _, n, _ in first) > 0
