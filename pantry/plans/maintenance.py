@@ -18,7 +18,8 @@ from pantry.operators.cleaning import clean_deliveries
 from pantry.plans.common import bridge, feed, lines, publish, runs, table_path
 from pantry.sources.feeds import FEED_SCHEMAS, feed_path
 from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL
-from pantry.sources.changelog import append_batch, next_batch_id, read_merged
+from pantry.sources.changelog import append_batch, compact, next_batch_id, pending_deltas, read_merged
+from pantry.streaming.live import COMPACT_EVERY
 from pantry.sources.store import read_table, replace_table
 
 # Widening a file may carry under a declared type.
@@ -85,7 +86,10 @@ def merge_delivery_batches(batches: list[DataFrame], target: str) -> None:
     rows of one order are copies.
     """
     for batch in batches:
-        append_batch(clean_deliveries(batch), target, next_batch_id(batch.sparkSession, target))
+        spark = batch.sparkSession
+        append_batch(clean_deliveries(batch), target, next_batch_id(spark, target))
+        if pending_deltas(spark, target) >= COMPACT_EVERY:
+            compact(spark, target, ["order_id"])
 
 
 def append_cleaned_deliveries(spark: SparkSession, root: str) -> DataFrame:
