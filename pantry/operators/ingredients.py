@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.functions import id_list
-from pantry.operators.cleaning import LINES_SQL, DELIVERIES_SQL, delivered, explode_modifiers, id_tokens_sql
+from pantry.operators.cleaning import DELIVERIES_SQL, LINES_SQL, explode_modifiers, id_tokens_sql
 from pantry.operators.orders import delivered_lines
 from pantry.session import ensure_checkpoint_dir
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantry.operators import cleaning, couriers, ingredients, loyalty, orders
-from pantry.plans import common
 from pantry.sources.feeds import read_feed
 from tests.conftest import data_dir
 
