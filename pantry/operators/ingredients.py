@@ -274,17 +274,23 @@ def topping_demand_by_week(lines: DataFrame, runs: DataFrame, bridge: DataFrame,
     return usage.where(F.col("quantity") > 0).select("week_start", "topping_id", "topping_name", "quantity")
 
 
-def approx_top_toppings(lines: DataFrame, support: float = 0.01) -> DataFrame:
+def approx_top_toppings(lines: DataFrame, support: float = 0.01, slack: float = 0.9) -> DataFrame:
     """Extra toppings requested at least `support` x N times, N being all listed extra ids.
 
-    Counts come from one aggregation that combines map-side; its per-task
-    memory is bounded by the spilling hash aggregate, and the reported counts
-    are exact, which is inside any estimate tolerance. The threshold is a
-    scalar subquery over the (small) per-topping counts.
+    Candidates come from ``freqItems`` at threshold ``support * slack``: one
+    pass keeping at most 1 / (support * slack) counters per partition, which
+    never misses an id above the threshold but may add some below it. The
+    candidate list is therefore bounded by 1 / (support * slack) rows, so it is
+    broadcast; only candidate ids are then counted, exactly, and kept when
+    their count reaches support x N.
     """
-    counts = (explode_modifiers(lines, "extras").groupBy("topping_id")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).scalar()
+    ids = explode_modifiers(lines, "extras").select("topping_id")
+    column = "topping_id_freqItems"
+    candidates = ids.freqItems(["topping_id"], support * slack).select(
+        F.explode(column).alias("topping_id"))
+    counts = (ids.join(F.broadcast(candidates), "topping_id", "left_semi")
+              .groupBy("topping_id").agg(F.count(F.lit(1)).alias("_n")))
+    total = ids.agg(F.count(F.lit(1))).scalar()
     return (counts.where(F.col("_n") >= F.lit(support) * total)
             .select("topping_id", F.col("_n").cast("double").alias("est_count")))
 

@@ -66,6 +66,7 @@ CASES = [
     (delivery.line_ingredients, ingredients.LINE_INGREDIENTS_SQL),
     (delivery.ingredient_usage, ingredients.INGREDIENT_USAGE_SQL),
     (delivery.topping_demand_by_week, ingredients.TOPPING_DEMAND_BY_WEEK_SQL),
+    (delivery.approx_top_toppings, ingredients.APPROX_TOP_TOPPINGS_EXACT_SQL),
     (delivery.revenue_by_product, pricing.REVENUE_BY_PRODUCT_SQL),
     (delivery.revenue_with_topping_count, pricing.REVENUE_WITH_TOPPING_COUNT_SQL),
     (delivery.revenue_with_extras, pricing.REVENUE_WITH_EXTRAS_SQL),
