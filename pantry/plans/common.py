@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pantry.operators.cleaning import clean_deliveries, clean_order_lines, normalize_recipes
 from pantry.session import workspace
 from pantry.sources.feeds import read_feed
-from pantry.sources.store import _fs, read_table, replace_table
+from pantry.sources.store import _fs, read_table, replace_table, table_exists
 
 
 def source_key(root: str) -> str:
@@ -52,16 +52,31 @@ def feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_feed(spark, root, name)
 
 
+# Set to "true" to let reports read the stored cleaned layer of `refresh_cleaned_layer`.
+REUSE_CLEANED_CONF = "pantry.cleaned.reuse"
+
+
+def _cleaned(spark: SparkSession, root: str, name: str):
+    """The stored cleaned table, when reuse is switched on and a committed one exists."""
+    if spark.conf.get(REUSE_CLEANED_CONF, "false").lower() != "true":
+        return None
+    path = table_path(spark, root, "cleaned", name)
+    return read_table(spark, path) if table_exists(spark, path) else None
+
+
 def lines(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned order lines."""
-    return clean_order_lines(feed(spark, root, "customer_orders"))
+    """Cleaned order lines (from the stored cleaned layer when reuse is on)."""
+    stored = _cleaned(spark, root, "order_lines_cleaned")
+    return stored if stored is not None else clean_order_lines(feed(spark, root, "customer_orders"))
 
 
 def runs(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned deliveries, one per order_id."""
-    return clean_deliveries(feed(spark, root, "runner_orders"))
+    """Cleaned deliveries, one per order_id (from the stored cleaned layer when reuse is on)."""
+    stored = _cleaned(spark, root, "deliveries_cleaned")
+    return stored if stored is not None else clean_deliveries(feed(spark, root, "runner_orders"))
 
 
 def bridge(spark: SparkSession, root: str) -> DataFrame:
-    """Recipe bridge rows (pizza_id, topping_id)."""
-    return normalize_recipes(feed(spark, root, "pizza_recipes"))
+    """Recipe bridge rows (pizza_id, topping_id) (from the stored cleaned layer when reuse is on)."""
+    stored = _cleaned(spark, root, "recipes_cleaned")
+    return stored if stored is not None else normalize_recipes(feed(spark, root, "pizza_recipes"))
