@@ -111,10 +111,11 @@ def _speed(distance_units, minutes):
 def speed_by_delivery(runs: DataFrame) -> DataFrame:
     """km/h of each delivered order as text such as '44.44 km/hr', listed by courier."""
     speed = _speed(km_units(), F.col("duration_mins"))
+    # order_id as a second key lets the range sort split a courier with a large share of orders
     return (delivered(runs)
             .select("runner_id", "order_id",
                     F.concat(plain_number_text(speed), F.lit(" km/hr")).alias("speed"))
-            .orderBy("runner_id"))
+            .orderBy("runner_id", "order_id"))
 
 
 def speed_by_courier(runs: DataFrame) -> DataFrame:
