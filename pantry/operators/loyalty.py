@@ -128,19 +128,20 @@ def pre_member_totals(purchases: DataFrame, menu: DataFrame, members: DataFrame)
             .agg(F.sum("n").alias("n_items"), F.sum("spend").alias("amount_spent")))
 
 
-def _points(price, bonus, rate: int, multiplier: int):
+def points_for(price, bonus, rate: int, multiplier: int):
+    """Points of one purchase: price x rate, times multiplier when `bonus` holds."""
     return price.cast("long") * F.lit(rate) * F.when(bonus, F.lit(multiplier)).otherwise(F.lit(1))
 
 
-def loyalty_points(purchases: DataFrame, menu: DataFrame, bonus_item: str = "sushi",
+def loyaltypoints_for(purchases: DataFrame, menu: DataFrame, bonus_item: str = "sushi",
                    rate: int = 10, multiplier: int = 2) -> DataFrame:
     """price x rate per purchase, x multiplier for the bonus item; members or not."""
     s = sales(purchases, menu)
-    pts = _points(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
+    pts = points_for(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
     return s.groupBy("customer_id").agg(F.sum(pts).alias("points"))
 
 
-def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+def promopoints_for(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                  cutoff: str | dt.date = "2021-02-01", promo_days: int = 7,
                  bonus_item: str = "sushi", rate: int = 10, multiplier: int = 2) -> DataFrame:
     """Member points on purchases before `cutoff`; double in the first `promo_days` or on the bonus item."""
@@ -198,7 +199,7 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
     """One row per customer with a menu purchase: spend, visit days, points, membership,
     favourite item and first purchase day."""
     s = sales(purchases, menu)
-    pts = _points(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
+    pts = points_for(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
     # One pass over the sales: per customer and item, then per customer.
     per_item = s.groupBy("customer_id", "product_name").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_spend"), F.sum(pts).alias("_points"),

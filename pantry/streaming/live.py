@@ -6,9 +6,9 @@ log (``pantry.sources.changelog``): one committed folder per micro-batch,
 merged on read with the latest batch winning per key, and compacted every
 ``COMPACT_EVERY`` batches. A restarted query replays at most the last
 uncommitted micro-batch from its checkpoint; the sink skips a batch id it
-already committed, so nothing is lost or counted twice. Aggregating streams keep their running state in
-Spark's state store (RocksDB when the session is built by
-``pantry.session.build_session``).
+already committed, so nothing is lost or counted twice. Aggregating streams
+keep their running state in Spark's state store (RocksDB when the session is
+built by ``pantry.session.build_session``).
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pantry.operators.cleaning import DELIVERIES_SQL, clean_delivery_rows
-from pantry.operators.loyalty import _points
-from pantry.sources.feeds import FEED_SCHEMAS
+from pantry.operators.loyalty import points_for
 from pantry.sources.changelog import append_batch, compact, pending_deltas
+from pantry.sources.feeds import FEED_SCHEMAS
 
 DELIVERY_KEY = ["order_id"]
 COURIER_KEY = ["runner_id"]
@@ -80,7 +80,7 @@ def stream_courier_outcomes(spark: SparkSession, source: str, target: str, check
     return _start(counts, target, COURIER_KEY, checkpoint, "update", available_now)
 
 
-def stream_member_points(spark: SparkSession, source: str, menu: DataFrame, target: str,
+def stream_memberpoints_for(spark: SparkSession, source: str, menu: DataFrame, target: str,
                          checkpoint: str, bonus_item: str = "sushi", rate: int = 10,
                          multiplier: int = 2, available_now: bool = True,
                          max_files_per_trigger: int | None = None,
@@ -92,7 +92,7 @@ def stream_member_points(spark: SparkSession, source: str, menu: DataFrame, targ
     """
     purchases = _source(spark, "purchases", source, max_files_per_trigger, file_pattern)
     s = purchases.join(menu.select("product_id", "product_name", "price"), "product_id")
-    pts = _points(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
+    pts = points_for(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
     points = s.groupBy("customer_id").agg(F.sum(pts).alias("points"))
     return _start(points, target, CUSTOMER_KEY, checkpoint, "update", available_now)
 
