@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantry.llm.near_duplicates import near_duplicates
 from pantry.llm.quality import bucket, fit_quality, score_quality
 
 # Documents whose quality score is below this are rejected.
@@ -22,3 +23,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, model, keep_text=False).select(
         "doc_id", (bucket("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates(table(spark, folder, "documents"))
