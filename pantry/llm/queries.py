@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.llm.near_duplicates import near_duplicates
+from pantry.llm.packing import pack_documents
 from pantry.llm.quality import bucket, fit_quality, score_quality
 
 # Documents whose quality score is below this are rejected.
@@ -16,6 +19,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def word_vocabulary() -> str:
+    """The word-end vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels outside the held-out fifth."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -28,3 +36,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    return pack_documents(table(spark, folder, "documents"), word_vocabulary())
