@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantry.llm.decontamination import find_leaks
 from pantry.llm.near_duplicates import near_duplicates
 from pantry.llm.packing import pack_documents
 from pantry.llm.quality import bucket, fit_quality, score_quality
@@ -41,3 +42,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     return pack_documents(table(spark, folder, "documents"), word_vocabulary())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in each document."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
