@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pantry.llm.decontamination import find_leaks
 from pantry.llm.near_duplicates import near_duplicates
 from pantry.llm.packing import pack_documents
+from pantry.llm.personal_data import KINDS as PERSONAL_KINDS, find_personal_data
 from pantry.llm.quality import bucket, fit_quality, score_quality
+from pantry.llm.spans import count_kind, in_order, written
 
 # Documents whose quality score is below this are rejected.
 QUALITY_THRESHOLD = 0.3
@@ -47,3 +49,12 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in each document."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict finds, and the places of all."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    strict = in_order(F.col("strict_spans"), PERSONAL_KINDS, kind_first=True)
+    return found.select("doc_id", *(count_kind(F.col("strict_spans"), k).alias(f"n_{k}") for k in PERSONAL_KINDS),
+                        F.sha2(written(strict), 256).alias("base_sha256"),
+                        written(in_order(F.concat("strict_spans", "added_spans"), PERSONAL_KINDS, kind_first=True)).alias("spans"))
