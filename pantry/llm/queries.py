@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from pantry.llm.decontamination import find_leaks
 from pantry.llm.near_duplicates import near_duplicates
+from pantry.llm.neighbours import nearest_neighbours
 from pantry.llm.packing import pack_documents
 from pantry.llm.personal_data import KINDS as PERSONAL_KINDS, find_personal_data
 from pantry.llm.quality import bucket, fit_quality, score_quality
+from pantry.llm.secrets import KINDS as SECRET_KINDS, find_secrets
 from pantry.llm.spans import count_kind, in_order, written
 
 # Documents whose quality score is below this are rejected.
@@ -58,3 +60,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(count_kind(F.col("strict_spans"), k).alias(f"n_{k}") for k in PERSONAL_KINDS),
                         F.sha2(written(strict), 256).alias("base_sha256"),
                         written(in_order(F.concat("strict_spans", "added_spans"), PERSONAL_KINDS, kind_first=True)).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the fixed forms, and the places of all."""
+    found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    strict = in_order(F.col("strict_spans"), SECRET_KINDS, kind_first=False)
+    return found.select("doc_id", *(count_kind(F.col("strict_spans"), k).alias(f"n_{k}") for k in SECRET_KINDS[:3]),
+                        F.sha2(written(strict), 256).alias("base_sha256"),
+                        written(in_order(F.concat("strict_spans", "added_spans"), SECRET_KINDS, kind_first=False)).alias("spans"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
