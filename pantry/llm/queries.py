@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.llm.decontamination import find_leaks
+from pantry.llm.languages import fit_languages, predict_languages
+from pantry.llm.main_text import extract_main_text
 from pantry.llm.near_duplicates import near_duplicates
 from pantry.llm.neighbours import nearest_neighbours
 from pantry.llm.packing import pack_documents
@@ -75,3 +77,17 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labels of the other two thirds."""
+    documents = table(spark, folder, "documents")
+    model = fit_languages(documents.where(bucket("doc_id", 3) != 1))
+    return predict_languages(documents.select("doc_id", "text"), model, keep_text=False).select(
+        "doc_id", (bucket("doc_id", 3) == 1).alias("held_out"), "lang_pred", F.col("lang_share").alias("score"), "lang_mixture")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, keep_html=False).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
