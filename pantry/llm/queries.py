@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.decontamination import find_leaks
 from pantry.llm.languages import fit_languages, predict_languages
+from pantry.llm.licences import find_licences
 from pantry.llm.main_text import extract_main_text
 from pantry.llm.near_duplicates import near_duplicates
 from pantry.llm.neighbours import nearest_neighbours
@@ -91,3 +92,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, keep_html=False).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return find_licences(table(spark, folder, "documents"))
