@@ -12,27 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def scaled_long(x, scale_digits: int) -> Column:
-    """A decimal value times 10**scale_digits, as a long (exact for decimal input)."""
-    return (x * F.lit(10 ** scale_digits)).cast("decimal(38,0)").try_cast("long")
+def scaled_units(x, scale_digits: int) -> Column:
+    """A decimal value times 10**scale_digits as a whole number of up to 38 digits (exact for decimal input)."""
+    return (x * F.lit(10 ** scale_digits).cast("decimal(18,0)")).cast("decimal(38,0)")
 
 
 def round_ratio(num, den, digits: int = 2) -> Column:
     """num / den rounded half away from zero to `digits` decimals, as a double.
 
-    num and den are integral. The quotient is found exactly with longs; if a
-    product would overflow a long the double quotient is rounded instead. NULL
-    when den is 0 or NULL.
+    num and den are whole numbers of up to 38 digits less those of the scale. The
+    rounding is decided on whole numbers at every size. NULL when den is 0 or NULL.
     """
     scale = 10 ** digits
-    n = num.cast("long")
-    d = den.cast("long")
-    a = F.abs(n)
-    b = F.abs(d)
-    top = F.try_add(F.try_multiply(a, F.lit(2 * scale)), b)
-    bottom = F.try_multiply(b, F.lit(2))
-    whole = (top - F.pmod(top, bottom)).cast("decimal(38,0)") / bottom.cast("decimal(38,0)")
+    n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    bottom = F.nullif(F.abs(d), F.lit(0).cast("decimal(38,0)"))
+    whole = F.call_function("div", F.abs(n) * F.lit(2 * scale) + bottom, bottom * F.lit(2))
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    exact = (whole.cast("decimal(38,0)") * sign / F.lit(scale)).cast("double")
-    approx = F.round(n.cast("double") / d.cast("double"), digits)
-    return F.when(d != 0, F.coalesce(exact, approx))
+    return ((whole * sign).cast("decimal(38,0)") / F.lit(scale)).cast("double")

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 VARCHAR_KEY = "__CHAR_VARCHAR_TYPE_STRING"
 
 
-def new_product_id(names: DataFrame, bridge: DataFrame, pizza_name: str):
+def new_product_id(names: DataFrame, recipes: DataFrame, pizza_name: str):
     """Scalar column: the id of `pizza_name` if present, else one past the largest known id."""
     existing = names.where(F.col("pizza_name") == F.lit(pizza_name)).agg(F.min("pizza_id")).scalar()
-    top = F.greatest(names.agg(F.max("pizza_id")).scalar(), bridge.agg(F.max("pizza_id")).scalar())
+    top = F.greatest(names.agg(F.max("pizza_id")).scalar(), recipes.agg(F.max("pizza_id")).scalar())
     return F.coalesce(existing, F.coalesce(top, F.lit(0)) + 1).cast("long")
 
 
 def add_product(names: DataFrame, bridge: DataFrame, toppings: DataFrame,
-                pizza_name: str = "Supreme") -> tuple[DataFrame, DataFrame]:
+                pizza_name: str = "Supreme", recipes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(names, bridge) with a pizza carrying every topping; running it again changes nothing.
 
     An existing pizza of that exact name keeps its id and has its bridge rows
-    replaced; otherwise the pizza gets the next free id.
+    replaced; otherwise the pizza gets the next free id. `recipes` tells the ids in
+    use where the bridge leaves some out, such as a recipe without a valid topping.
     """
-    pid = new_product_id(names, bridge, pizza_name)
+    pid = new_product_id(names, bridge if recipes is None else recipes, pizza_name)
     others = names.where(F.col("pizza_name") != F.lit(pizza_name))
     new_row = names.sparkSession.range(1).select(pid.alias("pizza_id"),
                                                  F.lit(pizza_name).alias("pizza_name"))

@@ -3,7 +3,7 @@
 Averages are weighted by pizza where the report joins order lines to
 deliveries; lines are first counted per order so that the join moves one row
 per order. Reported decimals are rounded half away from zero exactly, from
-integer numerators and denominators (distances in units of 0.0001 km).
+integer numerators and denominators (distances in units of a trillionth of a metre).
 """
 
 from __future__ import annotations
@@ -14,18 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantry.functions import (
-    minute_boundaries, plain_number_text, round_ratio, scaled_long, seconds_between,
+    minute_boundaries, plain_number_text, round_ratio, scaled_units, seconds_between,
     sunday_week_index,
 )
 from pantry.operators.cleaning import DELIVERIES_SQL, LINES_SQL, delivered
 
-KM_DIGITS = 4
-KM_UNIT = 10 ** KM_DIGITS
+# Decimals kept of a distance in km: all that a double carries.
+KM_DIGITS = 15
 
 
 def km_units(c: str = "distance_km"):
-    """Distance as a whole number of 0.0001 km, read from the double's decimal form."""
-    return scaled_long(F.col(c).try_cast("decimal(24,4)"), KM_DIGITS)
+    """Distance as a whole number of 10**-15 km, read from the double's decimal form."""
+    return scaled_units(F.col(c).try_cast("decimal(38,15)"), KM_DIGITS)
+
+
+def in_km_units(count):
+    """A whole number times the units of a kilometre, to divide ``km_units`` by."""
+    return count.cast("decimal(20,0)") * F.lit(10 ** KM_DIGITS).cast("decimal(16,0)")
 
 
 def weekly_signups(runners: DataFrame, anchor: str | dt.date = "2021-01-01") -> DataFrame:
@@ -95,7 +100,7 @@ def avg_distance_by_customer(lines: DataFrame, runs: DataFrame, per_order: bool
     known = F.col("distance_km").isNotNull()
     return j.groupBy("customer_id").agg(round_ratio(
         F.sum(F.when(known, km_units() * F.col("_n"))),
-        F.sum(F.when(known, F.col("_n"))) * KM_UNIT).alias("avg_km"))
+        in_km_units(F.sum(F.when(known, F.col("_n"))))).alias("avg_km"))
 
 
 def duration_range(runs: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def duration_range(runs: DataFrame) -> DataFrame:
 
 
 def _speed(distance_units, minutes):
-    return round_ratio(distance_units * 60, minutes * KM_UNIT)
+    return round_ratio(distance_units * 60, in_km_units(minutes))
 
 
 def speed_by_delivery(runs: DataFrame) -> DataFrame:
@@ -209,7 +214,7 @@ def plain_text_sql(x: str) -> str:
 
 
 _WITH = f"WITH lines AS ({LINES_SQL}), runs AS ({DELIVERIES_SQL})"
-_E4 = "CAST(round(distance_km * 10000) AS BIGINT)"
+_KM = "CAST(round(distance_km * 1000000000000) AS HUGEINT)"
 
 WEEKLY_SIGNUPS_SQL = """
 SELECT strftime(DATE '2021-01-01' + CAST(7 * (floor(datediff('day', DATE '1970-01-04', registration_date) / 7)
@@ -237,19 +242,19 @@ SELECT n_items, avg(mins) AS avg_order_mins, avg(mins) / n_items AS avg_item_min
   JOIN runs r ON o.order_id = r.order_id AND r.cancellation IS NULL) GROUP BY n_items"""
 
 AVG_DISTANCE_BY_CUSTOMER_SQL = f"""{_WITH}
-SELECT l.customer_id, {round_ratio_sql('sum(' + _E4 + ')', 'count(r.distance_km) * 10000')} AS avg_km
+SELECT l.customer_id, {round_ratio_sql('sum(' + _KM + ')', 'count(r.distance_km) * 1000000000000')} AS avg_km
 FROM lines l JOIN runs r ON l.order_id = r.order_id GROUP BY l.customer_id"""
 
 DURATION_RANGE_SQL = f"""{_WITH}
 SELECT CAST(max(duration_mins) - min(duration_mins) AS VARCHAR) || ' minutes' AS spread FROM runs"""
 
 SPEED_BY_DELIVERY_SQL = f"""{_WITH}
-SELECT runner_id, order_id, {plain_text_sql(round_ratio_sql(_E4 + ' * 60', 'duration_mins * 10000'))} || ' km/hr' AS speed
+SELECT runner_id, order_id, {plain_text_sql(round_ratio_sql(_KM + ' * 60', 'duration_mins * 1000000000000'))} || ' km/hr' AS speed
 FROM runs WHERE cancellation IS NULL ORDER BY runner_id"""
 
 SPEED_BY_COURIER_SQL = f"""{_WITH}
 SELECT runner_id, count(*) AS n_orders,
-  {round_ratio_sql('sum(' + _E4 + ') * 60', 'sum(duration_mins) * 10000')} AS avg_kmh
+  {round_ratio_sql('sum(' + _KM + ') * 60', 'sum(duration_mins) * 1000000000000')} AS avg_kmh
 FROM runs WHERE cancellation IS NULL GROUP BY runner_id"""
 
 SUCCESS_RATE_SQL = f"""{_WITH}
@@ -277,8 +282,8 @@ kept AS (SELECT order_id, runner_id, rating FROM (
   WHERE g.rating BETWEEN 1 AND 5) WHERE k = 1),
 counts AS (SELECT runner_id, count(*) AS n_orders, count(*) - count(cancellation) AS n_delivered,
   count(cancellation) AS n_cancelled,
-  {round_ratio_sql('sum(CASE WHEN cancellation IS NULL THEN ' + _E4 + ' END) * 60',
-                   'sum(CASE WHEN cancellation IS NULL THEN duration_mins END) * 10000')} AS avg_kmh
+  {round_ratio_sql('sum(CASE WHEN cancellation IS NULL THEN ' + _KM + ' END) * 60',
+                   'sum(CASE WHEN cancellation IS NULL THEN duration_mins END) * 1000000000000')} AS avg_kmh
   FROM runs GROUP BY runner_id),
 wait AS ({AVG_PICKUP_EXACT_SQL.split(_WITH, 1)[1]}),
 rating AS (SELECT runner_id, avg(rating) AS avg_rating FROM kept GROUP BY runner_id),

@@ -251,10 +251,10 @@ def visit_rhythm(purchases: DataFrame) -> DataFrame:
                       gap.cast("double").alias("avg_gap_days"))
 
 
-def approx_daily_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per day (relative std. error `rsd`)."""
+def approx_daily_customers(purchases: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimate of distinct customers per day, from a sketch of 2**log_size registers; exact for small days."""
     return (purchases.where(F.col("order_date").isNotNull()).groupBy("order_date")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("n_customers")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)), F.lit(0)).cast("double").alias("n_customers")))
 
 
 # ---------------------------------------------------------------------------

@@ -147,7 +147,7 @@ def customer_delivery_profile(lines: DataFrame, runs: DataFrame) -> DataFrame:
     named = lines.where(F.col("customer_id").isNotNull())
     per = _order_status(named, runs, None, "customer_id")
     is_del = F.coalesce(F.col("is_delivered"), F.lit(False))
-    km = F.when(is_del, F.col("distance_km").try_cast("decimal(24,4)"))
+    km = F.when(is_del, F.col("distance_km").try_cast("decimal(38,15)"))
     delivered_pizzas = F.sum(F.when(is_del, F.col("n_lines")).otherwise(F.lit(0)))
     return per.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"),

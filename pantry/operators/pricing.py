@@ -53,9 +53,9 @@ def net_revenue(lines: DataFrame, runs: DataFrame, names: DataFrame, prices=None
     d = _known(delivered_lines(lines, runs), names)
     revenue = d.agg(F.coalesce(F.sum(price_of(F.col("pizza_id"), prices, default_price)),
                                F.lit(0)).cast("decimal(38,4)").alias("revenue"))
-    km = delivered(runs).agg(F.coalesce(F.sum(F.col("distance_km").try_cast("decimal(24,4)")),
-                                        F.lit(0)).alias("km"))
-    rate = F.lit(str(per_km)).cast("decimal(20,6)")
+    km = delivered(runs).agg(F.coalesce(F.sum(F.col("distance_km").try_cast("decimal(38,15)")),
+                                        F.lit(0)).cast("decimal(28,15)").alias("km"))
+    rate = F.lit(str(per_km)).cast("decimal(8,6)")
     cost = km.select((F.col("km") * rate).alias("courier_cost"))
     cost_value = cost.scalar()
     return revenue.select(F.col("revenue").cast("double").alias("revenue"),
@@ -90,5 +90,5 @@ NET_REVENUE_SQL = f"""{_WITH}
 SELECT CAST(rev AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS courier_cost, CAST(rev - cost AS DOUBLE) AS net FROM
   (SELECT coalesce(sum({_PRICE}), 0) AS rev FROM lines l JOIN runs r ON l.order_id = r.order_id
      AND r.cancellation IS NULL JOIN pizza_names n ON l.pizza_id = n.pizza_id),
-  (SELECT CAST(0.30 AS DECIMAL(20,6)) * coalesce(sum(CAST(distance_km AS DECIMAL(24,4))), 0) AS cost
+  (SELECT CAST(0.30 AS DECIMAL(20,6)) * coalesce(sum(CAST(distance_km AS DECIMAL(24,12))), 0) AS cost
      FROM runs WHERE cancellation IS NULL)"""

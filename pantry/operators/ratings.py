@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions import round_ratio, seconds_between
 from pantry.operators.cleaning import DELIVERIES_SQL, LINES_SQL, delivered
-from pantry.operators.couriers import KM_UNIT, km_units
+from pantry.operators.couriers import in_km_units, km_units
 from pantry.operators.couriers import round_ratio_sql as _rr
 
 RATING_MIN, RATING_MAX = 1, 5
@@ -29,20 +29,21 @@ def validate_ratings(ratings: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
 
     The kept rating is the latest valid one; on equal times the higher rating wins.
     """
-    c = _classified(ratings, runs)
-    valid = c.where(F.col("reason").isNull())
-    kept = valid.groupBy("order_id", "runner_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("_k"))
-    kept = kept.select("order_id", "runner_id", F.col("_k.rating").alias("rating"),
-                       F.col("_k.rated_at").alias("rated_at"))
-    quarantined = c.where(F.col("reason").isNotNull()).select(
+    quarantined = _classified(ratings, runs).where(F.col("reason").isNotNull()).select(
         "order_id", "rating", "rated_at", "comment", "reason")
-    return kept, quarantined
+    return record_delivery_ratings(ratings, runs), quarantined
 
 
 def record_delivery_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
-    """One rating from 1 to 5 per delivered order (see ``validate_ratings``)."""
-    return validate_ratings(ratings, runs)[0]
+    """One rating from 1 to 5 per delivered order (see ``validate_ratings``).
+
+    Ratings are reduced to one per order before they meet the deliveries, and
+    their comments are not read.
+    """
+    latest = (ratings.where(F.col("rating").between(RATING_MIN, RATING_MAX)).groupBy("order_id")
+              .agg(F.max(F.struct("rated_at", "rating")).alias("_k")))
+    return latest.join(delivered(runs).select("order_id", "runner_id"), "order_id").select(
+        "order_id", "runner_id", F.col("_k.rating").alias("rating"), F.col("_k.rated_at").alias("rated_at"))
 
 
 def rating_trends(kept_ratings: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def delivery_report(lines: DataFrame, runs: DataFrame, kept_ratings: DataFrame)
     d = per_order.join(delivered(runs), "order_id").join(
         kept_ratings.select("order_id", "rating"), "order_id", "left")
     wait = round_ratio(seconds_between(F.col("order_time"), F.col("pickup_time")), F.lit(60))
-    speed = round_ratio(km_units() * 60, F.col("duration_mins") * KM_UNIT)
+    speed = round_ratio(km_units() * 60, in_km_units(F.col("duration_mins")))
     return d.select("customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
                     wait.alias("wait_mins"), "duration_mins", speed.alias("avg_speed_kmh"), "n_pizzas")
 
@@ -80,7 +81,7 @@ DELIVERY_REPORT_SQL = f"""
 WITH lines AS ({LINES_SQL}), runs AS ({DELIVERIES_SQL}), kept AS ({KEPT_RATINGS_SQL})
 SELECT o.customer_id, o.order_id, r.runner_id, k.rating, o.order_time, r.pickup_time,
   {_rr("datediff('second', o.order_time, r.pickup_time)", '60')} AS wait_mins, r.duration_mins,
-  {_rr('CAST(round(r.distance_km * 10000) AS BIGINT) * 60', 'r.duration_mins * 10000')} AS avg_speed_kmh,
+  {_rr('CAST(round(r.distance_km * 1000000000000) AS HUGEINT) * 60', 'r.duration_mins * 1000000000000')} AS avg_speed_kmh,
   o.n_pizzas
 FROM (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order_time, count(*) AS n_pizzas
       FROM lines GROUP BY order_id) o

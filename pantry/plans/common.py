@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators.cleaning import clean_deliveries, clean_order_lines, normalize_recipes
 from pantry.session import workspace
-from pantry.sources.feeds import read_feed
-from pantry.sources.store import _fs, read_table, replace_table, table_exists
+from pantry.sources.feeds import feed_path, read_feed
+from pantry.sources.store import _fs, read_table, replace_table
 
 
 def source_key(root: str) -> str:
@@ -52,31 +52,33 @@ def feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_feed(spark, root, name)
 
 
-# Set to "true" to let reports read the stored cleaned layer of `refresh_cleaned_layer`.
-REUSE_CLEANED_CONF = "pantry.cleaned.reuse"
+def lines(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned order lines of the present feed."""
+    return clean_order_lines(feed(spark, root, "customer_orders"))
 
 
-def _cleaned(spark: SparkSession, root: str, name: str):
-    """The stored cleaned table, when reuse is switched on and a committed one exists."""
-    if spark.conf.get(REUSE_CLEANED_CONF, "false").lower() != "true":
-        return None
-    path = table_path(spark, root, "cleaned", name)
-    return read_table(spark, path) if table_exists(spark, path) else None
+def runs(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned deliveries of the present feed, one per order_id."""
+    return clean_deliveries(feed(spark, root, "runner_orders"))
 
 
-def lines(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned order lines (from the stored cleaned layer when reuse is on)."""
-    stored = _cleaned(spark, root, "order_lines_cleaned")
-    return stored if stored is not None else clean_order_lines(feed(spark, root, "customer_orders"))
+def bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe bridge rows (pizza_id, topping_id) of the present feed."""
+    return normalize_recipes(feed(spark, root, "pizza_recipes"))
 
 
-def runs(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned deliveries, one per order_id (from the stored cleaned layer when reuse is on)."""
-    stored = _cleaned(spark, root, "deliveries_cleaned")
-    return stored if stored is not None else clean_deliveries(feed(spark, root, "runner_orders"))
+def feed_state(spark: SparkSession, root: str, name: str) -> str:
+    """A short name for the present files of a feed; it changes when a file is added, removed or rewritten."""
+    fs, path = _fs(spark, feed_path(root, name))
+    files, state = fs.listFiles(path, True), hashlib.sha1()
+    for entry in sorted(_file_facts(files)):
+        state.update(entry.encode())
+    return state.hexdigest()[:12]
 
 
-def bridge(spark: SparkSession, root: str) -> DataFrame:
-    """Recipe bridge rows (pizza_id, topping_id) (from the stored cleaned layer when reuse is on)."""
-    stored = _cleaned(spark, root, "recipes_cleaned")
-    return stored if stored is not None else normalize_recipes(feed(spark, root, "pizza_recipes"))
+def _file_facts(files) -> list[str]:
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return found

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantry.operators import cleaning, couriers, ingredients, orders, pricing, ratings
-from pantry.plans.common import bridge, feed, lines, publish, runs, staged
+from pantry.plans.common import bridge, feed, feed_state, lines, publish, runs, staged, table_path
+from pantry.sources.store import read_table, table_exists
 
 
 def _names(spark, root):
@@ -220,11 +222,14 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def number_lines(spark: SparkSession, root: str) -> DataFrame:
     """Numbers every cleaned order line and stores the numbered table for reuse."""
-    return publish(ingredients.number_lines(lines(spark, root)), spark, root, "numbered_lines")
+    return publish(ingredients.number_lines(lines(spark, root)), spark, root, "numbered_lines",
+                   feed_state(spark, root, "customer_orders"))
 
 
 def _numbered(spark: SparkSession, root: str) -> DataFrame:
-    return ingredients.number_lines(lines(spark, root))
+    """The stored numbering of the feed's present files; lines are sorted and numbered only where there is none."""
+    path = table_path(spark, root, "numbered_lines", feed_state(spark, root, "customer_orders"))
+    return read_table(spark, path) if table_exists(spark, path) else number_lines(spark, root)
 
 
 def recipe_ingredients(spark: SparkSession, root: str) -> DataFrame:
@@ -264,8 +269,8 @@ def unmodified_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_order_labels(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order labels from the three established label rules, quirks included."""
-    return ingredients.distinct_order_labels(_numbered(spark, root), _names(spark, root),
-                                             _toppings(spark, root))
+    unnumbered = lines(spark, root).withColumn("row_id", F.lit(None).cast("long"))
+    return ingredients.distinct_order_labels(unnumbered, _names(spark, root), _toppings(spark, root))
 
 
 def order_labels(spark: SparkSession, root: str) -> DataFrame:

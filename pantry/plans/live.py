@@ -19,34 +19,41 @@ def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     The two only make sense together: the checkpoint records which files and
     micro-batches the sink already holds.
     """
-    return (table_path(spark, root, "streams", name, "sink"),
-            table_path(spark, root, "streams", name, "checkpoint"))
+    return (table_path(spark, root, "feed_streams", name, "sink"),
+            table_path(spark, root, "feed_streams", name, "checkpoint"))
+
+
+def feed_files(root: str, name: str) -> str:
+    """A pattern for the feed's own path, which a stream can read whether it is one file or a folder of files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Stream runner_orders into the cleaned deliveries log, one row per order_id; returns it."""
     target, ck = _paths(spark, root, "deliveries_cleaned")
-    live.stream_clean_deliveries(spark, root, target, ck, file_pattern="runner_orders.parquet").awaitTermination()
+    live.stream_clean_deliveries(spark, feed_files(root, "runner_orders"), target, ck).awaitTermination()
     return read_merged(spark, target, live.DELIVERY_KEY)
 
 
 def stream_courier_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Stream runner_orders into dispatched and cancelled orders per courier; returns them."""
+    """Stream runner_orders into one row per order, and count dispatched and cancelled orders per courier.
+
+    A resent order replaces its row, so nothing about orders is kept in stream state.
+    """
     target, ck = _paths(spark, root, "courier_outcomes")
-    live.stream_courier_outcomes(spark, root, target, ck, file_pattern="runner_orders.parquet").awaitTermination()
-    return read_merged(spark, target, live.COURIER_KEY)
+    live.stream_clean_deliveries(spark, feed_files(root, "runner_orders"), target, ck).awaitTermination()
+    return live.courier_outcomes(read_merged(spark, target, live.DELIVERY_KEY))
 
 
 def stream_member_points(spark: SparkSession, root: str) -> DataFrame:
     """Stream purchases into loyalty points per customer, late rows included; returns them."""
     target, ck = _paths(spark, root, "member_points")
-    live.stream_member_points(spark, root, feed(spark, root, "menu"), target, ck,
-                              file_pattern="purchases.parquet").awaitTermination()
+    live.stream_member_points(spark, feed_files(root, "purchases"), feed(spark, root, "menu"), target, ck).awaitTermination()
     return read_merged(spark, target, live.CUSTOMER_KEY)
 
 
 def stream_order_volume(spark: SparkSession, root: str) -> DataFrame:
     """Stream order lines into pizzas and distinct orders per hour of order time; returns them."""
     target, ck = _paths(spark, root, "order_volume")
-    live.stream_order_volume(spark, root, target, ck, file_pattern="customer_orders.parquet").awaitTermination()
+    live.stream_order_volume(spark, feed_files(root, "customer_orders"), target, ck).awaitTermination()
     return live.order_volume(read_merged(spark, target, live.ORDER_VOLUME_KEYS))

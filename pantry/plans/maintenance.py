@@ -18,9 +18,9 @@ from pantry.operators.cleaning import clean_deliveries
 from pantry.plans.common import bridge, feed, lines, publish, runs, table_path
 from pantry.sources.feeds import FEED_SCHEMAS, feed_path
 from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL
-from pantry.sources.changelog import append_batch, compact, next_batch_id, pending_deltas, read_merged
+from pantry.sources.changelog import append_rows_once, compact, pending_deltas, read_merged
 from pantry.streaming.live import COMPACT_EVERY
-from pantry.sources.store import read_table, replace_table
+from pantry.sources.store import read_table, replace_tables, table_exists
 
 # Widening a file may carry under a declared type.
 _WIDENS = {(T.IntegerType(), T.LongType()), (T.ShortType(), T.LongType()), (T.ShortType(), T.IntegerType()),
@@ -51,16 +51,13 @@ def _row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Check all ten feeds against their declared schemas, then store each as a typed table.
 
-    Nothing is written unless every feed passes. Values load as they are.
+    No stored table changes unless all ten feeds can be read in full. Values load as they are.
     Returns (table_name, n_rows) counted from the stored tables.
     """
     for name in FEED_SCHEMAS:
         check_feed_schema(spark, root, name)
-    written = {}
-    for name in FEED_SCHEMAS:
-        path = table_path(spark, root, "raw", name)
-        replace_table(feed(spark, root, name), path)
-        written[name] = path
+    written = {name: table_path(spark, root, "raw", name) for name in FEED_SCHEMAS}
+    replace_tables({path: feed(spark, root, name) for name, path in written.items()})
     return _row_counts(spark, written)
 
 
@@ -68,11 +65,8 @@ def refresh_cleaned_layer(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild deliveries_cleaned, order_lines_cleaned and recipes_cleaned by full replacement."""
     outputs = {"deliveries_cleaned": runs(spark, root), "order_lines_cleaned": lines(spark, root),
                "recipes_cleaned": bridge(spark, root)}
-    written = {}
-    for name, df in outputs.items():
-        path = table_path(spark, root, "cleaned", name)
-        replace_table(df, path)
-        written[name] = path
+    written = {name: table_path(spark, root, "cleaned", name) for name in outputs}
+    replace_tables({written[name]: df for name, df in outputs.items()})
     return _row_counts(spark, written)
 
 
@@ -87,7 +81,7 @@ def merge_delivery_batches(batches: list[DataFrame], target: str) -> None:
     """
     for batch in batches:
         spark = batch.sparkSession
-        append_batch(clean_deliveries(batch), target, next_batch_id(spark, target))
+        append_rows_once(clean_deliveries(batch), target)
         if pending_deltas(spark, target) >= COMPACT_EVERY:
             compact(spark, target, ["order_id"])
 
@@ -100,22 +94,28 @@ def append_cleaned_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retype_column(spark: SparkSession, root: str, length: int = 255) -> DataFrame:
-    """Store pizza_names with pizza_name declared varchar(length).
+    """Replace the stored pizza_names by one with pizza_name declared varchar(length).
 
     Fails, leaving the stored table as it was, if a name is longer.
     """
     names = feed(spark, root, "pizza_names")
-    return publish(catalog.retype_varchar(names, "pizza_name", length), spark, root, "pizza_names_typed")
+    return publish(catalog.retype_varchar(names, "pizza_name", length), spark, root, "raw", "pizza_names")
 
 
 def add_product(spark: SparkSession, root: str, pizza_name: str = "Supreme") -> DataFrame:
     """Store the catalogue with a pizza carrying every topping; returns the extended bridge.
 
-    The product is added to the names and bridge derived from the feeds, so a
-    rerun writes the same two tables again instead of adding a second copy.
+    Products added earlier stay, and a rerun writes the same two tables again
+    instead of adding a second copy.
     """
-    new_names, new_bridge = catalog.add_product(feed(spark, root, "pizza_names"), bridge(spark, root),
-                                                feed(spark, root, "pizza_toppings"), pizza_name)
+    names, recipes, known = feed(spark, root, "pizza_names"), feed(spark, root, "pizza_recipes"), bridge(spark, root)
+    used = recipes.select("pizza_id")
+    stored = [table_path(spark, root, "catalogue", name) for name in ("pizza_names", "recipes_bridge")]
+    if all(table_exists(spark, path) for path in stored):
+        added = read_table(spark, stored[0]).join(names.select("pizza_id").union(used), "pizza_id", "left_anti")
+        names = names.unionByName(added.select(*names.columns))
+        known = known.unionByName(read_table(spark, stored[1]).join(added.select("pizza_id"), "pizza_id", "left_semi"))
+    new_names, new_bridge = catalog.add_product(names, known, feed(spark, root, "pizza_toppings"), pizza_name, used)
     publish(new_names, spark, root, "catalogue", "pizza_names")
     return publish(new_bridge, spark, root, "catalogue", "recipes_bridge")
 
@@ -136,6 +136,6 @@ RETYPE_COLUMN_SQL = "SELECT pizza_id, pizza_name FROM pizza_names"
 ADD_PRODUCT_SQL = f"""
 WITH b AS ({NORMALIZE_RECIPES_SQL}),
 pid AS (SELECT coalesce((SELECT min(pizza_id) FROM pizza_names WHERE pizza_name = 'Supreme'),
-  greatest((SELECT max(pizza_id) FROM pizza_names), (SELECT max(pizza_id) FROM b)) + 1) AS id)
+  greatest((SELECT max(pizza_id) FROM pizza_names), (SELECT max(pizza_id) FROM pizza_recipes)) + 1) AS id)
 SELECT pizza_id, topping_id FROM b WHERE pizza_id <> (SELECT id FROM pid)
 UNION ALL SELECT (SELECT id FROM pid), topping_id FROM pizza_toppings"""

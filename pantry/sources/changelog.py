@@ -44,6 +44,21 @@ def _live(entries: list[tuple[str, int, str]]) -> tuple[tuple[str, int, str] | N
     return base, [e for e in entries if e[0] == "delta" and e[1] > after]
 
 
+def append_rows_once(rows: DataFrame, path: str) -> str:
+    """Commit rows as the next batch, also while others do.
+
+    Two writers may take the same number: both batches are then read. A batch that a
+    compaction has passed over meanwhile is committed again under a later number.
+    """
+    spark = rows.sparkSession
+    while True:
+        number = next_batch_id(spark, path)
+        folder = f"{path.rstrip('/')}/delta-{number:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(folder)
+        if not any(kind == "base" and batch >= number for kind, batch, _ in _entries(spark, path)):
+            return folder
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> str | None:
     """Commit the rows of one micro-batch; None when that batch is already in the log."""
     spark = rows.sparkSession

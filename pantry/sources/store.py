@@ -80,6 +80,20 @@ def replace_table(df: DataFrame, path: str, batch_id: int | None = None) -> str:
     return snap
 
 
+def replace_tables(tables: dict[str, DataFrame]) -> None:
+    """Replace several tables, by path, together: all are written in full before the first becomes visible."""
+    ready = []
+    for path, df in tables.items():
+        spark, seq = df.sparkSession, (_snapshots(df.sparkSession, path) or [(0,)])[-1][0] + 1
+        name = f"snap-{seq:09d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/new-{name}")
+        ready.append((spark, path.rstrip("/"), name))
+    for spark, path, name in ready:
+        fs, source = _fs(spark, f"{path}/new-{name}")
+        if not fs.rename(source, _fs(spark, f"{path}/{name}")[1]):
+            raise OSError(f"cannot publish {path}/{name}")
+
+
 def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
     return any(s[1] == batch_id and s[3] for s in _snapshots(spark, path))
 

@@ -23,19 +23,15 @@ from pantry.sources.changelog import append_batch, compact, pending_deltas
 from pantry.sources.feeds import FEED_SCHEMAS
 
 DELIVERY_KEY = ["order_id"]
-COURIER_KEY = ["runner_id"]
 CUSTOMER_KEY = ["customer_id"]
 ORDER_VOLUME_KEYS = ["window_start", "order_id"]
 
 
-def _source(spark: SparkSession, feed: str, folder: str, max_files_per_trigger: int | None,
-            file_pattern: str | None) -> DataFrame:
-    """Stream the Parquet files of one feed landing in `folder` (optionally only names matching)."""
+def _source(spark: SparkSession, feed: str, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Stream the Parquet files of one feed landing in `folder`, a path or pattern."""
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)
 
 
@@ -58,39 +54,28 @@ def _start(df: DataFrame, target: str, keys: list[str], checkpoint: str, mode: s
 
 def stream_clean_deliveries(spark: SparkSession, source: str, target: str, checkpoint: str,
                             available_now: bool = True,
-                            max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean runner_orders rows as they arrive and upsert them by order_id into `target`."""
-    rows = clean_delivery_rows(_source(spark, "runner_orders", source, max_files_per_trigger, file_pattern))
+    rows = clean_delivery_rows(_source(spark, "runner_orders", source, max_files_per_trigger))
     return _start(rows, target, DELIVERY_KEY, checkpoint, "append", available_now, dedupe_keys=True)
 
 
-def stream_courier_outcomes(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            available_now: bool = True,
-                            max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
-    """Dispatched and cancelled orders per courier; a resent order changes nothing.
-
-    Orders are de-duplicated by order_id in state before counting.
-    """
-    rows = clean_delivery_rows(_source(spark, "runner_orders", source, max_files_per_trigger, file_pattern))
-    counts = (rows.dropDuplicates(["order_id"]).groupBy("runner_id")
-              .agg(F.count(F.lit(1)).alias("n_orders"),
-                   F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled")))
-    return _start(counts, target, COURIER_KEY, checkpoint, "update", available_now)
+def courier_outcomes(deliveries: DataFrame) -> DataFrame:
+    """Dispatched and cancelled orders per courier, from the merged deliveries of ``stream_clean_deliveries``."""
+    return deliveries.groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled"))
 
 
 def stream_member_points(spark: SparkSession, source: str, menu: DataFrame, target: str,
                          checkpoint: str, bonus_item: str = "sushi", rate: int = 10,
                          multiplier: int = 2, available_now: bool = True,
-                         max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Loyalty points per customer, updated as purchases arrive in any order.
 
     There is no watermark: a purchase counts however late it arrives, so the
     state holds one running sum per customer.
     """
-    purchases = _source(spark, "purchases", source, max_files_per_trigger, file_pattern)
+    purchases = _source(spark, "purchases", source, max_files_per_trigger)
     s = purchases.join(menu.select("product_id", "product_name", "price"), "product_id")
     pts = points_for(F.col("price"), F.col("product_name") == F.lit(bonus_item), rate, multiplier)
     points = s.groupBy("customer_id").agg(F.sum(pts).alias("points"))
@@ -99,14 +84,13 @@ def stream_member_points(spark: SparkSession, source: str, menu: DataFrame, targ
 
 def stream_order_volume(spark: SparkSession, source: str, target: str, checkpoint: str,
                         lateness: str = "72 hours", available_now: bool = True,
-                        max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pizzas per order and hour window of order_time, kept until `lateness` has passed.
 
     The sink holds (window_start, order_id, n_items); ``order_volume`` folds it
     into pizzas and distinct orders per hour.
     """
-    lines = _source(spark, "customer_orders", source, max_files_per_trigger, file_pattern)
+    lines = _source(spark, "customer_orders", source, max_files_per_trigger)
     # Watermarks need instants: read the wall-clock order_time as a UTC instant and back.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     event = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("order_time")))

@@ -32,22 +32,3 @@ def test_workspace_follows_the_session_setting(spark, tmp_dir):
         assert workspace(spark) == tmp_dir
     finally:
         spark.conf.set(WORKSPACE_CONF, before)
-
-
-def test_reports_can_reuse_the_stored_cleaned_layer(spark):
-    from collections import Counter
-
-    from pantry.plans import delivery, maintenance
-    from pantry.plans.common import REUSE_CLEANED_CONF
-    folder = os.path.join(data_dir(), "sf0.001")
-    fresh = Counter(tuple(r) for r in delivery.speed_by_courier(spark, folder).collect())
-    maintenance.refresh_cleaned_layer(spark, folder).collect()
-    spark.conf.set(REUSE_CLEANED_CONF, "true")
-    try:
-        df = delivery.speed_by_courier(spark, folder)
-        files = df.inputFiles()
-        reused = Counter(tuple(r) for r in df.collect())
-    finally:
-        spark.conf.unset(REUSE_CLEANED_CONF)
-    assert reused == fresh
-    assert files and all("deliveries_cleaned" in f for f in files)

@@ -90,11 +90,11 @@ def test_courier_outcomes_stream_ignores_resent_rows(spark, tmp_dir):
     target, ck = os.path.join(tmp_dir, "target"), os.path.join(tmp_dir, "ck")
     for i in range(3):
         _land(staged, landing, i)
-        live.stream_courier_outcomes(spark, landing, target, ck).awaitTermination()
+        live.stream_clean_deliveries(spark, landing, target, ck).awaitTermination()
     runs = cleaning.clean_deliveries(raw)
     expected = runs.groupBy("runner_id").agg(F.count(F.lit(1)).alias("n_orders"),
                                              F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled"))
-    assert bag(read_merged(spark, target, live.COURIER_KEY)) == bag(expected)
+    assert bag(live.courier_outcomes(read_merged(spark, target, live.DELIVERY_KEY))) == bag(expected)
 
 
 def test_member_points_stream_counts_late_rows(spark, tmp_dir):
