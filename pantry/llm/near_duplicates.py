@@ -70,8 +70,8 @@ def _signatures(column: pa.Array) -> list[pa.Array]:
                 lowest = np.minimum.reduceat((short ^ _FLIPS[i]) * _FACTORS[i], at)
                 value = mix(value * np.uint64(0x9E3779B97F4A7C15) + lowest)
             keys[full, k] = value
-    # Sets of fewer than five shingles can only link to equal sets.
-    rows = [k if n >= 5 else k[:0] for k, n in zip(keys.view(np.int64), sizes)]
+    # Sets of fewer than four shingles can only link to equal sets.
+    rows = [k if n >= 4 else k[:0] for k, n in zip(keys.view(np.int64), sizes)]
     return [pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), pa.array(rows, pa.list_(pa.int64()))]
 
 
