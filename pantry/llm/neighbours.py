@@ -16,8 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 512, 4096
+# Every block of queries meets all candidates, so large blocks keep the shuffled copies of candidates few.
+QUERY_BLOCK, CANDIDATE_BLOCK = 8000, 4096
+# Queries multiplied at a time, which bounds the product of two blocks.
+TILE = 512
 # Candidate blocks are dealt over this many tasks for each block of queries.
 SLICES = 8
 
@@ -39,16 +43,21 @@ class Best:
         self.least = np.full(len(ids), -np.inf)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        short, scale, norm, error = _rounded(vectors)
-        near = np.empty((len(self.ids), len(ids)))
+        rounded = _rounded(vectors)
+        for at in range(0, len(self.ids), TILE):
+            self._add_tile(slice(at, at + TILE), ids, vectors, *rounded)
+
+    def _add_tile(self, tile: slice, ids: np.ndarray, vectors: np.ndarray, short: np.ndarray, scale: np.ndarray,
+                  norm: np.ndarray, error: np.ndarray) -> None:
+        near = np.zeros((len(self.ids[tile]), len(ids)))
         for at in range(0, self.short.shape[1], 1024):  # sums of 1024 products of 8-bit numbers are exact in a float
-            part = self.short[:, at:at + 1024] @ short[:, at:at + 1024].T
-            near = part.astype(np.float64) if at == 0 else near + part
-        near *= self.scale[:, None] * scale
-        slack = (self.error[:, None] * norm + self.norm[:, None] * error + self.error[:, None] * error) * (1 + 1e-9) + 1e-12
-        for q in range(len(self.ids)):
+            near += self.short[tile, at:at + 1024] @ short[:, at:at + 1024].T
+        near *= self.scale[tile, None] * scale
+        own_error, own_norm = self.error[tile, None], self.norm[tile, None]
+        slack = (own_error * norm + own_norm * error + own_error * error) * (1 + 1e-9) + 1e-12
+        for row, q in enumerate(range(*tile.indices(len(self.ids)))):
             other = ids != self.ids[q]
-            high, low = near[q] + slack[q], np.where(other, near[q] - slack[q], -np.inf)
+            high, low = near[row] + slack[row], np.where(other, near[row] - slack[row], -np.inf)
             bar = self.least[q]
             if len(ids) > self.k:
                 bar = max(bar, np.partition(low, -self.k)[-self.k])
@@ -69,15 +78,21 @@ class Best:
              pa.array(np.concatenate([s for _, s in self.found]))], ["query_id", "vec_id", "score"])
 
 
+def _component(vectors: DataFrame) -> type:
+    """The number type that holds the components of `vectors` without loss."""
+    return np.float32 if vectors.schema["embedding"].dataType.elementType == T.FloatType() else np.float64
+
+
 def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
     """Rows of up to `size` vectors each: ids and components as bytes."""
+    kind = _component(vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, size):
                 part = batch.slice(at, size)
                 ids = part.column("vec_id").to_numpy(zero_copy_only=False).astype(np.int64)
-                flat = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                flat = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(kind)
                 yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([flat.tobytes()])], [f"{name}_ids", f"{name}_vectors"])
 
     return vectors.select("vec_id", "embedding").mapInArrow(run, f"{name}_ids binary, {name}_vectors binary")
@@ -95,23 +110,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
               & F.exists("embedding", lambda x: x != 0))
     blocks = (_packed(vectors.where(usable), CANDIDATE_BLOCK, "candidate")
               .withColumn("slice", F.pmod(F.xxhash64("candidate_ids"), F.lit(SLICES))))
-    asked = (_packed(queries.where(usable), QUERY_BLOCK, "query")
+    asked = queries.where(usable).select("vec_id", "embedding")
+    # Partitions come out a little uneven, so a block may hold somewhat more.
+    asked = (_packed(asked.repartition(-(-asked.count() // QUERY_BLOCK) or 1), QUERY_BLOCK * 5 // 4, "query")
              .withColumn("query_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))))
     paired = (asked.join(blocks, F.col("query_slice") == F.col("slice"))
               .withColumn("task", F.xxhash64("query_ids", "slice")).repartition("task").sortWithinPartitions("task"))
 
+    query_kind, candidate_kind = _component(queries), _component(vectors)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, best = None, None
         for batch in batches:
             for i in range(batch.num_rows):
                 value = lambda name, kind: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
+                matrix = lambda name, kind, rows: value(name, kind).reshape(rows, -1).astype(np.float64)
                 if batch.column("task")[i].as_py() != task:
                     if best:
                         yield best.rows()
                     task, ids = batch.column("task")[i].as_py(), value("query_ids", np.int64)
-                    best = Best(ids, value("query_vectors", np.float64).reshape(len(ids), -1), k)
+                    best = Best(ids, matrix("query_vectors", query_kind, len(ids)), k)
                 ids = value("candidate_ids", np.int64)
-                best.add(ids, value("candidate_vectors", np.float64).reshape(len(ids), -1))
+                best.add(ids, matrix("candidate_vectors", candidate_kind, len(ids)))
         if best:
             yield best.rows()
 
