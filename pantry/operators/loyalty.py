@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pantry.session import ensure_checkpoint_dir
+
 MONEY = "decimal(19,4)"
 
 
@@ -257,6 +259,49 @@ def approx_daily_customers(purchases: DataFrame, log_size: int = 14) -> DataFram
             .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)), F.lit(0)).cast("double").alias("n_customers")))
 
 
+def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of item names on one visit: visits with both, and how much more often than by chance.
+
+    A visit is a customer's day. Visits with the same items are counted together
+    before pairs are made, and a visit has no more items than the menu.
+    """
+    s = sales(purchases, menu).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    visits = s.groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("product_name")).alias("items"))
+    ensure_checkpoint_dir(purchases.sparkSession)
+    baskets = visits.groupBy("items").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    later = lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b")))
+    pairs = (baskets.select("n", F.explode(F.flatten(F.transform("items", later))).alias("pair"))
+             .groupBy("pair.item_a", "pair.item_b").agg(F.sum("n").alias("n_visits")))
+    single = baskets.select("n", F.explode("items").alias("item")).groupBy("item").agg(F.sum("n").alias("n"))
+    total = baskets.agg(F.sum("n")).scalar()
+    a, b = (single.select(F.col("item").alias(f"item_{x}"), F.col("n").cast("double").alias(f"n_{x}")) for x in "ab")
+    return pairs.join(a, "item_a").join(b, "item_b").select(
+        "item_a", "item_b", "n_visits", (F.col("n_visits") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+def membership_effect(purchases: DataFrame, menu: DataFrame, members: DataFrame, days: int = 56) -> DataFrame:
+    """Per month of joining: mean visit days and spend per member in the `days` before and after joining.
+
+    Members whose windows reach beyond the purchase dates on record are left out;
+    members without purchases count as 0.
+    """
+    dates = purchases.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    joined = (member_dates(members)
+              .where((F.date_sub("join_date", days) >= dates.select("first").scalar())
+                     & (F.date_add("join_date", days - 1) <= dates.select("last").scalar()))
+              .withColumn("join_month", F.trunc("join_date", "month")))
+    per_day = (sales(purchases, menu).groupBy("customer_id", "order_date").agg(F.sum("price").alias("spend"))
+               .join(joined, "customer_id").withColumn("since", F.datediff("order_date", "join_date")))
+    before, after = F.col("since").between(-days, -1), F.col("since").between(0, days - 1)
+    sums = per_day.groupBy("join_month").agg(
+        F.count_if(before).alias("visits_before"), F.count_if(after).alias("visits_after"),
+        F.sum(F.when(before, F.col("spend"))).alias("spend_before"), F.sum(F.when(after, F.col("spend"))).alias("spend_after"))
+    sizes = joined.groupBy("join_month").agg(F.count(F.lit(1)).alias("n_members"))
+    mean = lambda c: (F.coalesce(c, F.lit(0)) / F.col("n_members")).cast("double").alias(c)
+    return sizes.join(sums, "join_month", "left").select(
+        "join_month", "n_members", *map(mean, ("visits_before", "visits_after", "spend_before", "spend_after")))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -369,3 +414,25 @@ SELECT customer_id, count(DISTINCT order_date) AS n_days, count(DISTINCT date_tr
   min(order_date) AS first_visit, max(order_date) AS last_visit,
   CAST(datediff('day', min(order_date), max(order_date)) AS DOUBLE) / nullif(count(DISTINCT order_date) - 1, 0) AS avg_gap_days
 FROM purchases WHERE order_date IS NOT NULL GROUP BY customer_id"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH v AS (SELECT DISTINCT customer_id, order_date, product_name AS i FROM {_SALES} s
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+one AS (SELECT i, count(*) AS n FROM v GROUP BY i),
+t AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, order_date FROM v))
+SELECT a.i AS item_a, b.i AS item_b, count(*) AS n_visits,
+  count(*) * (SELECT n FROM t) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM v a JOIN v b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.i < b.i
+JOIN one x ON x.i = a.i JOIN one y ON y.i = b.i GROUP BY a.i, b.i"""
+
+MEMBERSHIP_EFFECT_SQL = f"""
+WITH m AS (SELECT * FROM {_MEMBERS} WHERE join_date - 56 >= (SELECT min(order_date) FROM purchases)
+  AND join_date + 55 <= (SELECT max(order_date) FROM purchases)),
+p AS (SELECT m.customer_id, m.join_date,
+  count(DISTINCT order_date) FILTER (order_date >= join_date - 56 AND order_date < join_date) AS vb,
+  count(DISTINCT order_date) FILTER (order_date >= join_date AND order_date < join_date + 56) AS va,
+  coalesce(sum(price) FILTER (order_date >= join_date - 56 AND order_date < join_date), 0) AS sb,
+  coalesce(sum(price) FILTER (order_date >= join_date AND order_date < join_date + 56), 0) AS sa
+  FROM m LEFT JOIN {_SALES} s ON s.customer_id = m.customer_id GROUP BY m.customer_id, m.join_date)
+SELECT CAST(date_trunc('month', join_date) AS DATE) AS join_month, count(*) AS n_members, avg(vb) AS visits_before,
+  avg(va) AS visits_after, avg(sb) AS spend_before, avg(sa) AS spend_after FROM p GROUP BY join_month"""

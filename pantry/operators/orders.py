@@ -8,7 +8,7 @@ where they can, so the join with deliveries moves orders rather than pizzas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.operators.cleaning import DELIVERIES_SQL, LINES_SQL, delivered
@@ -160,6 +160,61 @@ def customer_delivery_profile(lines: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("last_time").alias("last_order"))
 
 
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first order and months since: customers who ordered again, and their share of the cohort.
+
+    A customer is one row with the set of its order months, which the calendar bounds.
+    """
+    timed = lines.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
+    months = timed.groupBy("customer_id").agg(F.collect_set(F.trunc(F.to_date("order_time"), "month")).alias("months"))
+    first, month = F.col("cohort_month"), F.col("month")
+    since = (F.year(month) - F.year(first)) * 12 + F.month(month) - F.month(first)
+    counts = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_customers")))
+    # Every customer ordered in its own first month, so that count is the size of the cohort.
+    cohort = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("share", F.col("n_customers") / cohort)
+
+
+def repeat_orders(lines: DataFrame) -> DataFrame:
+    """Per customer: days between consecutive orders, and the orders that repeat an earlier pizza choice.
+
+    Gaps are taken within each day and then between days, so that no window holds
+    all orders of a busy customer. An order repeats nothing if it is the
+    customer's first one for every pizza in it; those orders are counted from the
+    first order of each pizza.
+    """
+    per_order = (lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+                                               F.collect_set("pizza_id").alias("choices"))
+                 .where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()))
+    day = F.to_date("order_time").alias("day")
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = per_order.select("customer_id", day, F.timestamp_diff("MICROSECOND", start, F.col("order_time")).alias("at"),
+                             (F.size("choices") > 0).alias("chosen"))
+    within = F.col("at") - F.lag("at").over(Window.partitionBy("customer_id", "day").orderBy("at"))
+    days = timed.withColumn("gap", within).groupBy("customer_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("chosen").alias("n_chosen"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.min("gap").alias("low"), F.max("gap").alias("high"))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
+    in_days = lambda micros: micros / F.lit(86_400e6)
+    n = F.sum("n")
+    gaps = days.withColumn("gap", between).groupBy("customer_id").agg(
+        n.alias("n_orders"), F.sum("n_chosen").alias("n_chosen"),
+        in_days(F.min(F.least("low", "gap"))).alias("min_gap_days"),
+        in_days((F.max("last") - F.min("first")) / F.when(n > 1, n - 1)).alias("avg_gap_days"),
+        in_days(F.max(F.greatest("high", "gap"))).alias("max_gap_days"))
+
+    order = F.struct("order_time", "order_id", F.size("choices").alias("size"))
+    firsts = (per_order.select("customer_id", order.alias("order"), F.explode("choices").alias("pizza_id"))
+              .groupBy("customer_id", "pizza_id").agg(F.min("order").alias("order")))
+    fresh = (firsts.groupBy("customer_id", "order").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.col("order.size"))
+             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_fresh")))
+    repeats = (F.col("n_chosen") - F.coalesce("n_fresh", F.lit(0))).cast("long")
+    return gaps.join(fresh, "customer_id", "left").select(
+        "customer_id", "n_orders", "min_gap_days", "avg_gap_days", "max_gap_days", repeats.alias("n_repeats"),
+        (repeats / F.col("n_orders")).alias("repeat_share"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -213,3 +268,23 @@ SELECT l.customer_id, count(DISTINCT l.order_id) AS n_orders, count(*) AS n_pizz
   min(l.order_time) AS first_order, max(l.order_time) AS last_order
 FROM lines l LEFT JOIN (SELECT * FROM runs WHERE cancellation IS NULL) r ON l.order_id = r.order_id
 WHERE l.customer_id IS NOT NULL GROUP BY l.customer_id"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_time) AS DATE) AS m FROM customer_orders
+  WHERE customer_id IS NOT NULL AND order_time IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM o GROUP BY customer_id),
+s AS (SELECT c, count(*) AS size FROM f GROUP BY c)
+SELECT s.c AS cohort_month, CAST(date_diff('month', s.c, o.m) AS INTEGER) AS months_since, count(*) AS n_customers,
+  count(*) / any_value(s.size) AS share
+FROM o JOIN f ON o.customer_id = f.customer_id JOIN s ON f.c = s.c GROUP BY s.c, months_since"""
+
+REPEAT_ORDERS_SQL = """
+WITH o AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS t FROM customer_orders GROUP BY order_id
+  HAVING min(customer_id) IS NOT NULL AND min(order_time) IS NOT NULL),
+g AS (SELECT *, epoch_us(t) - lag(epoch_us(t)) OVER (PARTITION BY customer_id ORDER BY t, order_id) AS gap FROM o),
+c AS (SELECT DISTINCT o.*, l.pizza_id FROM o JOIN customer_orders l ON o.order_id = l.order_id WHERE l.pizza_id IS NOT NULL),
+r AS (SELECT order_id, row_number() OVER (PARTITION BY customer_id, pizza_id ORDER BY t, order_id) > 1 AS again FROM c),
+a AS (SELECT DISTINCT order_id FROM r WHERE again)
+SELECT customer_id, count(*) AS n_orders, min(gap) / 86400e6 AS min_gap_days, avg(gap) / 86400e6 AS avg_gap_days,
+  max(gap) / 86400e6 AS max_gap_days, count(a.order_id) AS n_repeats, count(a.order_id) / count(*) AS repeat_share
+FROM g LEFT JOIN a ON g.order_id = a.order_id GROUP BY customer_id"""

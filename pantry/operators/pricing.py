@@ -63,6 +63,15 @@ def net_revenue(lines: DataFrame, runs: DataFrame, names: DataFrame, prices=None
                           (F.col("revenue") - cost_value).cast("double").alias("net"))
 
 
+def courier_pay_statements(runs: DataFrame, per_km: float = 0.30) -> DataFrame:
+    """Per courier and week of pickup, Mondays first: delivered orders, kilometres and pay."""
+    week = F.trunc(F.to_date("pickup_time"), "week").alias("week_start")
+    km = F.coalesce(F.sum(F.col("distance_km").try_cast("decimal(38,15)")), F.lit(0)).cast("decimal(28,15)")
+    per = delivered(runs).groupBy("runner_id", week).agg(F.count(F.lit(1)).alias("n_delivered"), km.alias("km"))
+    pay = F.col("km") * F.lit(str(per_km)).cast("decimal(8,6)")
+    return per.select("runner_id", "week_start", "n_delivered", F.col("km").cast("double").alias("km"), pay.cast("double").alias("pay"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -92,3 +101,8 @@ SELECT CAST(rev AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS courier_cost, CAS
      AND r.cancellation IS NULL JOIN pizza_names n ON l.pizza_id = n.pizza_id),
   (SELECT CAST(0.30 AS DECIMAL(20,6)) * coalesce(sum(CAST(distance_km AS DECIMAL(24,12))), 0) AS cost
      FROM runs WHERE cancellation IS NULL)"""
+
+COURIER_PAY_STATEMENTS_SQL = f"""{_WITH}
+SELECT runner_id, CAST(date_trunc('week', pickup_time) AS DATE) AS week_start, count(*) AS n_delivered,
+  coalesce(sum(distance_km), 0) AS km, 0.3 * coalesce(sum(distance_km), 0) AS pay
+FROM runs WHERE cancellation IS NULL GROUP BY runner_id, week_start"""

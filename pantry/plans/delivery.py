@@ -322,3 +322,20 @@ def revenue_with_extras(spark: SparkSession, root: str) -> DataFrame:
 def net_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Delivered revenue less $0.30 per delivered km, paid once per order."""
     return pricing.net_revenue(lines(spark, root), runs(spark, root), _names(spark, root))
+
+
+def courier_pay_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Writes and returns one pay statement per courier and week of pickup (replaced on rerun)."""
+    return publish(pricing.courier_pay_statements(runs(spark, root)), spark, root, "courier_pay_statements")
+
+
+# Customers over time ------------------------------------------------------------
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers who order again in each month after their first, by month of first order."""
+    return orders.customer_retention(feed(spark, root, "customer_orders"))
+
+
+def repeat_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Days between a customer's orders, and the share of orders that repeat an earlier pizza choice."""
+    return orders.repeat_orders(feed(spark, root, "customer_orders"))

@@ -104,3 +104,13 @@ def approx_daily_customers(spark: SparkSession, root: str) -> DataFrame:
 def visit_rhythm(spark: SparkSession, root: str) -> DataFrame:
     """Visit days, active months, first/last visit and mean gap between visits per customer."""
     return op.visit_rhythm(feed(spark, root, "purchases"))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of items bought on the same visit, with how much more often than by chance."""
+    return op.items_bought_together(*_pm(spark, root))
+
+
+def membership_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Members' mean visit days and spend in the eight weeks before and after joining, per month of joining."""
+    return op.membership_effect(*_pmm(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pantry.functions import blank_missing
 from pantry.operators import catalog
 from pantry.operators.cleaning import clean_deliveries
 from pantry.plans.common import bridge, feed, lines, publish, runs, table_path
@@ -21,6 +22,7 @@ from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL
 from pantry.sources.changelog import append_rows_once, compact, pending_deltas, read_merged
 from pantry.streaming.live import COMPACT_EVERY
 from pantry.sources.store import read_table, replace_tables, table_exists
+from pantry.sources.tables import update_columns
 
 # Widening a file may carry under a declared type.
 _WIDENS = {(T.IntegerType(), T.LongType()), (T.ShortType(), T.LongType()), (T.ShortType(), T.IntegerType()),
@@ -102,6 +104,12 @@ def retype_column(spark: SparkSession, root: str, length: int = 255) -> DataFram
     return publish(catalog.retype_varchar(names, "pizza_name", length), spark, root, "raw", "pizza_names")
 
 
+def update_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Set the missing spellings of exclusions and extras to NULL in the stored customer_orders; returns the table."""
+    blanked = {c: blank_missing(c) for c in ("exclusions", "extras")}
+    return publish(update_columns(feed(spark, root, "customer_orders"), blanked), spark, root, "raw", "customer_orders")
+
+
 def add_product(spark: SparkSession, root: str, pizza_name: str = "Supreme") -> DataFrame:
     """Store the catalogue with a pizza carrying every topping; returns the extended bridge.
 

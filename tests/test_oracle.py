@@ -23,6 +23,12 @@ CASES = [
     (lj.customer_loyalty_profile, loyalty.CUSTOMER_LOYALTY_PROFILE_SQL),
     (lj.menu_performance, loyalty.MENU_PERFORMANCE_SQL),
     (lj.visit_rhythm, loyalty.VISIT_RHYTHM_SQL),
+    (lj.items_bought_together, loyalty.ITEMS_BOUGHT_TOGETHER_SQL),
+    (lj.membership_effect, loyalty.MEMBERSHIP_EFFECT_SQL),
+    (delivery.customer_retention, orders.CUSTOMER_RETENTION_SQL),
+    (delivery.repeat_orders, orders.REPEAT_ORDERS_SQL),
+    (delivery.courier_pay_statements, pricing.COURIER_PAY_STATEMENTS_SQL),
+    (maintenance.update_order_lines, cleaning.CLEAN_ORDER_LINES_SQL),
     (delivery.courier_utilisation, couriers.COURIER_UTILISATION_SQL),
     (delivery.rating_trends, ratings.RATING_TRENDS_SQL),
     (delivery.clean_deliveries, cleaning.CLEAN_DELIVERIES_SQL),
