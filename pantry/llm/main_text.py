@@ -114,32 +114,40 @@ def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bo
         room[a][b] = room[a].get(b, 0) + capacity
         room[b][a] = room[b].get(a, 0) + capacity
 
-    def reach() -> tuple[dict[int, int], int | None]:
-        came = {i: -1 for i, v in enumerate(left) if v > 0}
+    kept = [False] * len(scores)
+
+    def search(start: int) -> tuple[dict[int, int], int | None]:
+        """Where each node reached from `start` was reached from, and the first node found that takes flow."""
+        came = {start: -1}
         queue = deque(came)
         while queue:
             i = queue.popleft()
             for j, free in room[i].items():
-                if free > 0 and j not in came:
+                if free > 0 and j not in came and not kept[j]:
                     came[j] = i
                     if left[j] < 0:
                         return came, j
                     queue.append(j)
         return came, None
 
-    while True:
-        came, end = reach()
-        if end is None:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[i][j] for j, i in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for j, i in zip(path, path[1:]):
-            room[i][j] -= flow
-            room[j][i] = room[j].get(i, 0) + flow
+    for start in range(len(scores)):
+        while left[start] > 0 and not kept[start]:
+            came, end = search(start)
+            if end is None:
+                # No path leads out of these nodes any more, so later searches can pass them over.
+                for i in came:
+                    kept[i] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min(left[start], -left[end], *(room[i][j] for j, i in zip(path, path[1:])))
+            left[start] -= flow
+            left[end] += flow
+            for j, i in zip(path, path[1:]):
+                room[i][j] -= flow
+                room[j][i] = room[j].get(i, 0) + flow
+    return kept
 
 
 def main_text(page: str | None) -> str:
