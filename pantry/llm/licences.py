@@ -5,12 +5,14 @@ families. It learns from the notices below, each with words left out and other
 text around it, against ordinary paragraphs of the corpus. A paragraph that speaks
 of a licence without reaching the calibrated probability for any family is
 `unknown`. The share of a notice's word pairs that the paragraph holds confirms a
-prediction or turns it into `unknown` too.
+prediction or turns it into `unknown` too. Each line is such a paragraph, and so is
+each stretch of words that holds most of a notice across line ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,11 @@ NOTICES = {
     "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"],
     "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License.", "under the terms of the GNU Lesser General Public License"],
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
+                "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License.", "under the terms of the GNU Lesser General Public License",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -46,23 +51,40 @@ MAX_ORDINARY = 2_000
 NEEDED_OVERLAP = 0.7
 
 
-def paragraph_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the one- to three-word groups of every paragraph, the paragraph of each, and where each text's paragraphs begin.
+@dataclass
+class Grams:
+    """One- to three-word groups of texts: their hashes, and their first and last words.
 
-    Paragraphs end at line feeds.
+    Words have their line and the first word of their paragraph, texts their first line.
+    Paragraphs end at lines without words, and no group reaches beyond one.
     """
+
+    hashes: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    line: np.ndarray
+    opening: np.ndarray
+    first: np.ndarray
+
+
+def word_grams(column: pa.Array) -> Grams:
+    """The word groups of every text."""
     data, offsets = text_bytes(column)
-    breaks = np.flatnonzero(data == 10)
-    cuts = np.unique(np.concatenate([offsets, breaks]))
-    words = hash_words(data, cuts, alphanumeric=True) if len(data) else hash_words(data, offsets, alphanumeric=True)
-    own = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    grams, places, joined = [words.hashes], [own], words.hashes
+    cuts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10)]))
+    words = hash_words(data, cuts if len(data) else offsets, alphanumeric=True)
+    line, first = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first)), np.searchsorted(cuts, offsets)
+    opens = np.ones(len(line), bool)
+    opens[1:] = (np.diff(line) > 1) | (np.diff(np.searchsorted(first, line, "right")) > 0)
+    place = np.arange(len(line))
+    opening = np.maximum.accumulate(np.where(opens, place, 0))
+    hashes, starts, ends, joined = [words.hashes], [place], [place], words.hashes
     for k in (1, 2):
         joined = mix(joined[:-1] * np.uint64(5) + words.hashes[k:]) if len(joined) > 1 else joined[:0]
-        same = own[:len(joined)] == own[k:] if len(joined) else np.zeros(0, bool)
-        grams.append(joined[same])
-        places.append(own[:len(joined)][same])
-    return np.concatenate(grams), np.concatenate(places), np.searchsorted(cuts, offsets)
+        start = np.flatnonzero(opening[:len(joined)] == opening[k:]) if len(joined) else place[:0]
+        hashes.append(joined[start])
+        starts.append(start)
+        ends.append(start + k)
+    return Grams(np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends), line, opening, first)
 
 
 class LicenceModel:
@@ -83,8 +105,7 @@ class LicenceModel:
         for cue in CUES:
             texts += [f"{cue} {' '.join(filler[chance.randint(len(filler))][:8])}" for _ in range(10)]
             labels += [0] * 10
-        known, _, _ = paragraph_grams(pa.array([n for f in self.families for n in NOTICES[f]]))
-        self.grams = np.unique(known)
+        self.grams = np.unique(word_grams(pa.array([n for f in self.families for n in NOTICES[f]])).hashes)
         x = self._present(pa.array(t.replace("\n", " ") for t in texts), len(texts))
         y = np.eye(len(self.families) + 1)[labels]
         self.weights, self.bias = np.zeros((x.shape[1], y.shape[1])), np.zeros(y.shape[1])
@@ -95,16 +116,23 @@ class LicenceModel:
             self.bias += 4 * error.sum(0)
         # The probability a family needs: what nearly no ordinary paragraph reaches.
         self.needed = max(0.5, float(np.quantile(self._probabilities(x)[np.array(labels) == 0, 1:].max(1), 0.999)))
-        pairs = lambda t: np.unique(paragraph_grams(pa.array([t]))[0])
-        self.notices = [[pairs(n) for n in NOTICES[f]] for f in self.families]
-        self.cues = np.array([h[-1] for c in CUES for h in [paragraph_grams(pa.array([c]))[0]]])
+        grams = lambda t: word_grams(pa.array([t])).hashes
+        self.notices = [[np.unique(grams(n)) for n in NOTICES[f]] for f in self.families]
+        self.cues = np.array([grams(c)[-1] for c in CUES])
+        # Of every notice: which grams it has, and how many words it may take up with a few others among them.
+        self.parts = [(np.isin(self.grams, grams(n)), len(n.split()) * 5 // 4 + 3) for f in self.families for n in NOTICES[f]]
+
+    def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are grams of notices, and the numbers of those."""
+        at = np.minimum(np.searchsorted(self.grams, hashes), len(self.grams) - 1)
+        found = np.flatnonzero(self.grams[at] == hashes)
+        return found, at[found]
 
     def _present(self, column: pa.Array, paragraphs: int) -> np.ndarray:
-        grams, own, _ = paragraph_grams(column)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        found = self.grams[at] == grams
+        grams = word_grams(column)
+        found, at = self._known(grams.hashes)
         x = np.zeros((paragraphs, len(self.grams)), np.float32)
-        x[own[found], at[found]] = 1
+        x[grams.line[grams.start[found]], at] = 1
         return x
 
     def _probabilities(self, x: np.ndarray) -> np.ndarray:
@@ -112,35 +140,114 @@ class LicenceModel:
         z = np.exp(z - z.max(1, keepdims=True))
         return z / z.sum(1, keepdims=True)
 
+    def _overlap(self, family: int, x: np.ndarray) -> tuple[float, int]:
+        """The largest share of a notice of the family that is present, and how many grams that is."""
+        held = self.grams[x > 0]
+        return max((float(inside.mean()), int(inside.sum())) for n in self.notices[family] for inside in [np.isin(n, held)])
+
+    def _wrapped(self, grams: Grams, gram: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int, int, float, float]]:
+        """(first word, last word, family, probability, overlap) of the notices that run over line ends."""
+        order = np.lexsort((start, gram))
+        gram, start, end = gram[order], start[order], end[order]
+        # A gram counts once in a stretch of words, so only for stretches that begin after its last occurrence.
+        after = np.zeros(len(gram), np.int64)
+        after[1:] = np.where(gram[1:] == gram[:-1], start[:-1] + 1, 0)
+        after = np.maximum(after, grams.opening[start])
+        line, size, found = grams.line, len(grams.line) + 1, set()
+        for has, reach in self.parts:
+            mine = np.flatnonzero(has[gram])
+            s, e, g = start[mine], end[mine], gram[mine]
+            low = np.maximum(after[mine], e - reach + 1)
+            fits = low <= s
+            count = np.cumsum(np.bincount(low[fits], minlength=size) - np.bincount(s[fits] + 1, minlength=size))
+            enough, at = np.flatnonzero(count >= NEEDED_OVERLAP * has.sum()), 0
+            if not len(enough):
+                continue
+            by_start = np.argsort(s, kind="stable")
+            s, e, g = s[by_start], e[by_start], g[by_start]
+            while at < len(enough):
+                near = enough[at:np.searchsorted(enough, enough[at] + reach)]
+                best = near[len(near) - 1 - int(count[near][::-1].argmax())]
+                at = int(np.searchsorted(enough, max(best, near[-1]) + 1))
+                inside = slice(*np.searchsorted(s, [best, best + reach]))
+                joined = (e[inside] > s[inside]) & (e[inside] < best + reach) & (grams.opening[s[inside]] == grams.opening[best])
+                a, b, kind = s[inside][joined], e[inside][joined], g[inside][joined]
+                # A line at either end belongs to the notice if that goes on over the line end, or has several grams there.
+                while len(a) and line[a.min()] < line[b.max()]:
+                    for edge in (line[a.min()], line[b.max()]):
+                        touching = (line[a] == edge) | (line[b] == edge)
+                        if not (line[a] != line[b])[touching].any() and len(np.unique(kind[touching])) < 3:
+                            a, b, kind = a[~touching], b[~touching], kind[~touching]
+                            break
+                    else:
+                        found.add((int(a.min()), int(b.max())))
+                        break
+        if not found:
+            return []
+        by_start = np.argsort(start, kind="stable")
+        gram, start, end = gram[by_start], start[by_start], end[by_start]
+        sure = []
+        for a, b in found:
+            inside = slice(*np.searchsorted(start, [a, b + 1]))
+            x = np.zeros(len(self.grams), np.float32)
+            x[gram[inside][end[inside] <= b]] = 1
+            p = self._probabilities(x[None])[0, 1:]
+            family = int(p.argmax())
+            overlap, held = self._overlap(family, x)
+            if p[family] >= self.needed and overlap >= NEEDED_OVERLAP:
+                sure.append((-held, a, b, family, float(p[family]), overlap))
+        # Of notices that share words the fullest one counts.
+        taken, kept = np.zeros(size, bool), []
+        for _, a, b, *rest in sorted(sure):
+            if not taken[a:b + 1].any():
+                taken[a:b + 1] = True
+                kept.append((a, b, *rest))
+        return kept
+
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, str, float, float]]:
-        """(text, paragraph, family, probability, overlap with its closest notice) of every licence paragraph."""
-        grams, own, first = paragraph_grams(column)
-        cued = np.unique(own[np.isin(grams, self.cues)])
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        found = self.grams[at] == grams
-        # Single words such as "the" are in most paragraphs; three known n-grams are the least a notice has.
-        several = np.flatnonzero(np.bincount(own[found], minlength=int(own.max(initial=0)) + 1) >= 3)
+        """(text, line, family, probability, overlap with its closest notice) of every licence notice."""
+        grams = word_grams(column)
+        found, at = self._known(grams.hashes)
+        line, covered, told = grams.line, np.zeros(len(grams.line), bool), set()
+
+        def place(k: int) -> tuple[int, int]:
+            text = int(np.searchsorted(grams.first, k, "right")) - 1
+            return text, int(k - grams.first[text])
+
+        for a, b, family, p, overlap in self._wrapped(grams, at, grams.start[found], grams.end[found]):
+            covered[a:b + 1] = True
+            told.update(range(int(line[a]), int(line[b]) + 1))
+            yield *place(line[a]), self.families[family], p, overlap
+        # The other words are judged line by line.
+        free = ~covered[grams.start] & ~covered[grams.end]
+        cued = np.unique(line[grams.start[free & np.isin(grams.hashes, self.cues)]])
+        start, end = grams.start[found], grams.end[found]
+        single = free[found] & (line[start] == line[end])
+        own, at = line[start[single]], at[single]
+        # Single words such as "the" are in most lines; three known n-grams are the least a notice has.
+        several = np.flatnonzero(np.bincount(own, minlength=1) >= 3)
         chosen = np.union1d(cued, several)
-        for start in range(0, len(chosen), 4096):
-            part = chosen[start:start + 4096]
+        for begin in range(0, len(chosen), 4096):
+            part = chosen[begin:begin + 4096]
             row = np.minimum(np.searchsorted(part, own), len(part) - 1)
-            mine = found & (part[row] == own)
+            mine = part[row] == own
             x = np.zeros((len(part), len(self.grams)), np.float32)
             x[row[mine], at[mine]] = 1
             p = self._probabilities(x)
             best = p[:, 1:].argmax(1)
-            for i in np.flatnonzero((p[:, 1:].max(1) >= self.needed) | np.isin(part, cued)):
-                held = self.grams[x[i] > 0]
-                overlap = max(float(np.isin(n, held).mean()) for n in self.notices[best[i]])
+            unclear = np.isin(part, cued)
+            for i in np.flatnonzero((p[:, 1:].max(1) >= self.needed) | unclear):
+                overlap, _ = self._overlap(best[i], x[i])
                 sure = p[i, best[i] + 1] >= self.needed and overlap >= NEEDED_OVERLAP
-                if sure or part[i] in cued:
-                    text = int(np.searchsorted(first, part[i], "right")) - 1
-                    yield text, int(part[i] - first[text]), self.families[best[i]] if sure else UNKNOWN, float(p[i, best[i] + 1]), overlap
+                if sure or unclear[i] and int(part[i]) not in told:
+                    yield *place(part[i]), self.families[best[i]] if sure else UNKNOWN, float(p[i, best[i] + 1]), overlap
 
 
 def find_licences(documents: DataFrame, max_ordinary: int = MAX_ORDINARY) -> DataFrame:
-    """Rows doc_id, paragraph (from 0), family, probability, overlap: one for each paragraph that holds a licence notice.
+    """Rows doc_id, paragraph, family, probability, overlap: one for each line that holds a licence notice.
 
+    `paragraph` is the number of the line, from 0. A notice wrapped over several lines
+    gives one row, with the line on which it begins; it ends at a line without words.
     At most `max_ordinary` texts of the corpus, chosen by hash, serve as examples of
     ordinary paragraphs. Null and empty texts give no rows.
     """
