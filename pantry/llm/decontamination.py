@@ -120,9 +120,12 @@ class BenchmarkIndex:
                 yield t, int(w[k] - steps[t]) * STEP_WORDS, int(self.items[b[k] * BLOCK_ITEMS + i]), float(scores[k, i])
 
     def overlaps(self, near: np.ndarray, item: int) -> tuple[float, float]:
-        """Shares of the word pairs of the item's question and answer among the words `near` a passage."""
+        """Shares of the word pairs of the item's question and answer among the words `near` a passage.
+
+        A part of one word has no pairs, so the word itself is looked for.
+        """
         there = _pairs(near)
-        shares = [float(np.isin(_pairs(part), there).mean()) if len(part) else 1.0 for part in self.parts[item]]
+        shares = [float(np.isin(_pairs(part), near if len(part) == 1 else there).mean()) if len(part) else 1.0 for part in self.parts[item]]
         return shares[0], shares[1]
 
 
