@@ -17,7 +17,17 @@ from pantry.llm.packing import pack_documents
 from pantry.llm.personal_data import redact
 from pantry.llm.quality import fit_quality, score_quality
 from pantry.llm.queries import QUALITY_THRESHOLD, table, word_vocabulary
-from pantry.session import workspace
+from pantry.session import scratch_path, workspace
+
+# Column with a key of each row's own: ids may be null, or repeated with equal or other texts.
+ROW = "_row"
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """docs with a key for every row, written to the shared workspace so that each row keeps its key."""
+    path = scratch_path(spark, "corpus", "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +37,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates keep one row, that with the smallest id; rows without an id come last."""
+    rows = with_row_keys(spark, docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    members = groups.join(rows.select(ROW, "doc_id"), ROW).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    copies = members.join(kept, ROW, "left_anti").select(ROW)
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop rows whose text holds a benchmark item."""
+    rows = with_row_keys(spark, docs)
+    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
