@@ -43,21 +43,59 @@ class Block:
     score: int
 
 
+@dataclass
+class Element:
+    parent: int
+    name: str
+    named_against: bool
+    named_for: bool
+
+
+def element_scores(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """What each element and all around it say about their text, above 0 for content.
+
+    Names such as "has-sidebar" on an element around the article tell of the layout of
+    the page, so they do not count against its text. The article is the `main` element,
+    and the `article` element with the most text that is not itself named boilerplate.
+    """
+    amount = [0] * len(elements)
+    for block in blocks:
+        for n in block.path:
+            amount[n] += len(block.text)
+    centres = [n for n, e in enumerate(elements) if e.name == "main"]
+    articles = [n for n, e in enumerate(elements) if e.name == "article" and not e.named_against]
+    around: set[int] = set()
+    for n in centres + ([max(articles, key=amount.__getitem__)] if articles else []):
+        n = elements[n].parent
+        while n and n not in around:
+            around.add(n)
+            n = elements[n].parent
+    scores = [-6]
+    for n, e in enumerate(elements[1:], 1):
+        score = scores[e.parent]
+        if e.name in AGAINST or e.named_against and n not in around and e.name not in ("html", "body", "main"):
+            score -= 60
+        elif e.name in FOR or e.named_for:
+            score += 20
+        scores.append(max(-120, min(score, 40)))
+    return scores
+
+
 def page_blocks(page: str) -> list[Block]:
     """Blocks of visible text with their element path and the classifier's score, above 0 for content."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = []  # element, number, score of it and all around it
+    elements = [Element(0, "", False, False)]  # the first stands for the page
+    stack: list[tuple[str, int]] = []  # name and number of the open elements
     parts: list[str] = []
-    linked = inside_link = size = number = 0
+    linked = inside_link = size = 0
 
     def close() -> None:
         nonlocal linked, size
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            around = stack[-1][2] if stack else 0
             share = linked / max(size, 1)
-            score = around + (-30 if share > 0.6 else 4) + min(len(text) // 40, 6) + (3 if text[-1] in ".!?:\"" else 0)
-            blocks.append(Block(text, tuple(n for _, n, _ in stack), score))
+            score = (-30 if share > 0.6 else 4) + min(len(text) // 40, 6) + (3 if text[-1] in ".!?:\"" else 0)
+            blocks.append(Block(text, tuple(n for _, n in stack), score))
         parts.clear()
         linked = size = 0
 
@@ -89,16 +127,14 @@ def page_blocks(page: str) -> list[Block]:
             stack.pop()
         if name in VOID or m[4].endswith("/"):
             continue
-        number += 1
         words = {w for found in _LABEL.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if m[4] else set()
-        score = stack[-1][2] if stack else -6
-        if name in AGAINST or words & AGAINST_NAMES:
-            score -= 60
-        elif name in FOR or words & FOR_NAMES:
-            score += 20
-        stack.append((name, number, max(-120, min(score, 40))))
+        elements.append(Element(stack[-1][1] if stack else 0, name, bool(words & AGAINST_NAMES), bool(words & FOR_NAMES)))
+        stack.append((name, len(elements) - 1))
     parts.append(page[at:])
     close()
+    scores = element_scores(elements, blocks)
+    for block in blocks:
+        block.score += scores[block.path[-1]] if block.path else 0
     return blocks
 
 
