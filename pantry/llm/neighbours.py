@@ -53,11 +53,14 @@ class Best:
         for at in range(0, self.short.shape[1], 1024):  # sums of 1024 products of 8-bit numbers are exact in a float
             near += self.short[tile, at:at + 1024] @ short[:, at:at + 1024].T
         near *= self.scale[tile, None] * scale
+        # Only one row of each id counts towards the k best.
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids, return_index=True)[1]] = True
         own_error, own_norm = self.error[tile, None], self.norm[tile, None]
         slack = (own_error * norm + own_norm * error + own_error * error) * (1 + 1e-9) + 1e-12
         for row, q in enumerate(range(*tile.indices(len(self.ids)))):
             other = ids != self.ids[q]
-            high, low = near[row] + slack[row], np.where(other, near[row] - slack[row], -np.inf)
+            high, low = near[row] + slack[row], np.where(other & first, near[row] - slack[row], -np.inf)
             bar = self.least[q]
             if len(ids) > self.k:
                 bar = max(bar, np.partition(low, -self.k)[-self.k])
@@ -66,7 +69,8 @@ class Best:
                 continue
             scores = (vectors[rows] * self.vectors[q]).sum(1)
             all_ids, all_scores = np.concatenate([self.found[q][0], ids[rows]]), np.concatenate([self.found[q][1], scores])
-            order = np.lexsort((all_ids, -all_scores))[:self.k]
+            order = np.lexsort((all_ids, -all_scores))
+            order = order[np.sort(np.unique(all_ids[order], return_index=True)[1])][:self.k]
             self.found[q] = all_ids[order], all_scores[order]
             if len(order) == self.k:
                 self.least[q] = all_scores[order[-1]]
@@ -103,14 +107,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Both tables have vec_id and embedding, of one dimension. A query's own vec_id
     is no neighbour of it. Null ids, and vectors that are null, empty, zero or hold
-    null or non-finite components, take no part.
+    null or non-finite components, take no part. An id repeated in `vectors` is one
+    neighbour, with the largest score of its rows; an id repeated in `queries` is one
+    query, with the smallest of its vectors in array order.
     """
     usable = (F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists("embedding", lambda x: x != 0))
     blocks = (_packed(vectors.where(usable), CANDIDATE_BLOCK, "candidate")
               .withColumn("slice", F.pmod(F.xxhash64("candidate_ids"), F.lit(SLICES))))
-    asked = queries.where(usable).select("vec_id", "embedding")
+    asked = queries.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     # Partitions come out a little uneven, so a block may hold somewhat more.
     asked = (_packed(asked.repartition(-(-asked.count() // QUERY_BLOCK) or 1), QUERY_BLOCK * 5 // 4, "query")
              .withColumn("query_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))))
@@ -137,6 +143,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     found = paired.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, k)
+    # Rows of one id may have been searched by different tasks.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (found.groupBy("query_id").agg(best.alias("best"))
             .select("query_id", F.posexplode("best").alias("place", "one"))
             .select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "one.vec_id", "one.score"))
