@@ -14,10 +14,12 @@ its question and its answer must occur near the passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,32 +41,69 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
     return hashes if len(hashes) < 2 else mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
+def _item_parts(texts: pa.Array, answers: pa.Array | None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Words of the question and the answer of every item; without `answers`, the last quarter of a text is its answer."""
+    words = hash_words(*text_bytes(texts), alphanumeric=True)
+    asked = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+    if answers is None:
+        cuts = [len(w) - len(w) // 4 for w in asked]
+        return [(w[:c], w[c:]) for w, c in zip(asked, cuts)]
+    told = hash_words(*text_bytes(answers), alphanumeric=True)
+    return [(w, told.hashes[a:b]) for w, a, b in zip(asked, told.first[:-1], told.first[1:])]
+
+
+def _stretches(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, np.ndarray]]:
+    """Long items are indexed in stretches that always fit into one window: (item, words)."""
+    return [(i, both[at:at + STEP_WORDS]) for i, part in enumerate(parts)
+            for both in [np.concatenate(part)] for at in range(0, len(both), STEP_WORDS)
+            if at == 0 or len(both) - at >= STEP_WORDS // 4]
+
+
+@dataclass
+class WordCounts:
+    """How many stretches of the whole benchmark hold each word, how many there are, and their mean length."""
+
+    words: np.ndarray
+    frequency: np.ndarray
+    stretches: int
+    length: float
+
+
+def count_words(items: DataFrame) -> WordCounts:
+    """Word counts over all `items`, which have a text and may have an answer."""
+    answered = "answer" in items.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [w for _, w in _stretches(_item_parts(batch.column("text"), batch.column("answer") if answered else None))]
+            words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, held)]), return_counts=True)
+            # The row without a word has the number of stretches and their total length.
+            yield pa.RecordBatch.from_arrays([pa.array([*words.view(np.int64).tolist(), None], pa.int64()), pa.array([*n.tolist(), len(held)], pa.int64()),
+                                              pa.array([*[0] * len(words), sum(map(len, held))], pa.int64())], ["word", "n", "length"])
+
+    sums = items.mapInArrow(count, "word bigint, n bigint, length bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("length").alias("length")).toArrow()
+    whole, rows = sums.filter(pc.is_null(sums["word"])).to_pylist()[0], sums.filter(pc.is_valid(sums["word"]))
+    words = rows["word"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return WordCounts(words[order], rows["n"].to_numpy()[order], whole["n"], whole["length"] / max(whole["n"], 1))
+
+
 class BenchmarkIndex:
     """The weights of one shard of items, by word and block."""
 
-    def __init__(self, texts: pa.Array, answers: pa.Array | None = None):
-        """Without `answers`, the last quarter of a text counts as its answer."""
-        words = hash_words(*text_bytes(texts), alphanumeric=True)
-        asked = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-        if answers is None:
-            cuts = [len(w) - len(w) // 4 for w in asked]
-            self.parts = [(w[:c], w[c:]) for w, c in zip(asked, cuts)]
-        else:
-            told = hash_words(*text_bytes(answers), alphanumeric=True)
-            self.parts = [(w, told.hashes[a:b]) for w, a, b in zip(asked, told.first[:-1], told.first[1:])]
-        # Long items are indexed in stretches that always fit into one window.
-        stretches = [(i, both[at:at + STEP_WORDS]) for i, part in enumerate(self.parts)
-                     for both in [np.concatenate(part)] for at in range(0, len(both), STEP_WORDS)
-                     if at == 0 or len(both) - at >= STEP_WORDS // 4]
+    def __init__(self, texts: pa.Array, answers: pa.Array | None, counts: WordCounts):
+        """`counts` are those of all shards, so that a score does not depend on the other items of the shard."""
+        self.parts = _item_parts(texts, answers)
+        stretches = _stretches(self.parts)
         self.items = np.array([i for i, _ in stretches], np.int64)
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w for _, w in stretches)]))
         count = np.zeros((len(stretches), len(self.vocabulary)))
         for row, (_, w) in zip(count, stretches):
             np.add.at(row, np.searchsorted(self.vocabulary, w), 1)
         if len(stretches):
-            frequency, length = (count > 0).sum(0), count.sum(1)
-            rarity = np.log(1 + (len(count) - frequency + 0.5) / (frequency + 0.5))
-            count *= rarity * (K1 + 1) / (count + K1 * (1 - B + B * length / length.mean())[:, None])
+            frequency, length = counts.frequency[np.searchsorted(counts.words, self.vocabulary)], count.sum(1)
+            rarity = np.log(1 + (counts.stretches - frequency + 0.5) / (frequency + 0.5))
+            count *= rarity * (K1 + 1) / (count + K1 * (1 - B + B * length / counts.length)[:, None])
             count /= count.sum(1)[:, None]
         self._order(count)
 
@@ -145,7 +184,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESH
     def searched(shard: int) -> DataFrame:
         held = numbered.where(F.col("shard") == shard).toArrow().combine_chunks()
         texts, answers = held.column("text").combine_chunks(), held.column("answer").combine_chunks() if "answer" in columns else None
-        index, ids = BenchmarkIndex(texts, answers), held.column("item_id").combine_chunks()
+        index, ids = BenchmarkIndex(texts, answers, counts), held.column("item_id").combine_chunks()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -169,4 +208,5 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESH
 
     if not shards:
         return documents.sparkSession.createDataFrame([], schema)
+    counts = count_words(present)
     return reduce(DataFrame.union, map(searched, range(shards)))

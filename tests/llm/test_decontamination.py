@@ -1,5 +1,10 @@
 """Benchmark items of few words, on rows made up for the tests."""
 
+import random
+
+import pytest
+
+from pantry.llm import decontamination
 from pantry.llm.decontamination import find_leaks
 
 FILLER = " ".join(f"filler{k}" for k in range(150))
@@ -23,3 +28,15 @@ def test_short_items_are_found(spark):
 def test_answers_of_one_word_are_found_and_needed(spark):
     texts = [f"{FILLER} {words(1, 12)}? Paris! {FILLER}", f"{FILLER} {words(1, 12)}? {FILLER}"]
     assert found(spark, texts, [(1, words(1, 12), "Paris")], "item_id long, text string, answer string") == {(0, 1)}
+
+
+def test_scores_do_not_depend_on_the_shards(spark, monkeypatch):
+    chance = random.Random(6)
+    texts = [" ".join(f"word{min(chance.randrange(300), chance.randrange(300))}" for _ in range(chance.randrange(16, 90))) for _ in range(40)]
+    edited = [" ".join(w for w in t.split() if chance.random() > 0.15) for t in texts]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(edited)), "doc_id long, text string")
+    scores = lambda: {(r["doc_id"], r["item_id"]): r["score"] for r in find_leaks(documents, items).collect()}
+    whole = scores()
+    monkeypatch.setattr(decontamination, "SHARD_ITEMS", 10)
+    assert len(whole) > 30 and scores() == pytest.approx(whole, abs=1e-5)
