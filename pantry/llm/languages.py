@@ -3,9 +3,9 @@
 For every language, counts of three-byte groups over all training texts give the
 likelihood of each word. A text is a mixture: expectation-maximisation shares its
 words among the languages and re-estimates their proportions in turn. Starting
-from all languages, the weakest is dropped as long as the likelihood, less a
-penalty for each language, does not fall. The language with the largest share is
-the text's own.
+from all languages, the weakest is dropped until two are left. Of these sets and the
+best single language, the one with the largest likelihood, less a penalty for each
+language, counts. The language with the largest share is the text's own.
 """
 
 from __future__ import annotations
@@ -88,26 +88,19 @@ class LanguageModel:
         best = likelihood.max(0)
         likelihood -= best
         n = count[full]
-        # One language alone needs no estimate; most texts are settled by it.
+        # One language alone needs no estimate.
         alone = np.add.reduceat(likelihood, np.concatenate([[0], np.cumsum(n)[:-1]]), axis=1, dtype=np.float64) - 0.5 * np.log(n + 1)
         part = (np.arange(many)[:, None] == alone.argmax(0)).astype(float)
         likelihood = np.exp(likelihood)
         mask = np.ones((many, len(full)))
         mixed, value = _mix(likelihood, n, mask)
-        mixtures = np.flatnonzero(value > alone.max(0))
-        likelihood, n = likelihood[:, np.repeat(np.isin(np.arange(len(full)), mixtures), n)], n[mixtures]
-        mask, mixed, value = mask[:, mixtures], mixed[:, mixtures], value[mixtures]
+        left = mixed
         for _ in range(many - 2):
-            if not len(mixtures):
-                break
-            fewer = mask.copy()
-            fewer[np.where(mask > 0, mixed, 2).argmin(0), np.arange(len(mixtures))] = 0
-            other, worth = _mix(likelihood, n, fewer)
-            better = (worth >= value) & (fewer.sum(0) > 0)
-            mask[:, better], mixed[:, better], value[better] = fewer[:, better], other[:, better], worth[better]
-            if not better.any():
-                break
-        part[:, mixtures] = mixed
+            mask[np.where(mask > 0, left, 2).argmin(0), np.arange(len(full))] = 0
+            left, worth = _mix(likelihood, n, mask)
+            better = worth >= value
+            mixed, value = np.where(better, left, mixed), np.where(better, worth, value)
+        part = np.where(value > alone.max(0), mixed, part)
         shares[full] = part.T
         return shares, lettered
 
