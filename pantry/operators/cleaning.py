@@ -17,8 +17,9 @@ from pantry.functions import (
     blank_missing, first_number_run, id_list, keep_ascii_digits, strict_timestamp,
 )
 
-DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance_km", "duration_mins",
-                    "cancellation"]
+# Columns of cleaned deliveries, as in SQL DDL.
+DELIVERIES = ("order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance_km double, duration_mins int, "
+              "cancellation string")
 
 
 def normalize_nulls(df: DataFrame, columns: list[str]) -> DataFrame:

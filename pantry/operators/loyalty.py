@@ -101,12 +101,35 @@ def last_item_before_joining(purchases: DataFrame, menu: DataFrame, members: Dat
     return last.select("customer_id", "order_date", "item")
 
 
+def pre_member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every purchase that a member made before joining, with its day, ranked back from the join date.
+
+    order_rank is 1 plus the member's purchases here on later days. It is added up from
+    one count per day, so a member with very many purchases needs no large window, and
+    joined back by customer and day.
+    """
+    s = sales(purchases, menu)
+    days = (s.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n")).join(member_dates(members), "customer_id")
+            .where(F.col("order_date") < F.col("join_date")))
+    later = Window.partitionBy("customer_id").orderBy(F.desc("order_date")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = days.select("customer_id", "order_date", (F.coalesce(F.sum("n").over(later), F.lit(0)) + 1).cast("int").alias("order_rank"))
+    return s.join(ranked, ["customer_id", "order_date"]).select(
+        "customer_id", "order_date", F.col("product_name").alias("item"), "price", "order_rank")
+
+
+def last_items(before_joining: DataFrame) -> DataFrame:
+    """The items of each member's last purchase day before joining, from ``pre_member_purchases``."""
+    return before_joining.where("order_rank = 1").select("customer_id", "order_date", "item")
+
+
+def totals_before_joining(before_joining: DataFrame) -> DataFrame:
+    """Items bought and spend per member before joining, from ``pre_member_purchases``."""
+    return before_joining.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("amount_spent"))
+
+
 def last_items_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase on each member's latest purchase day before joining."""
-    days = _member_days(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    last = days.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
-    s = sales(purchases, menu).select("customer_id", "order_date", F.col("product_name").alias("item"))
-    return s.join(last, ["customer_id", "order_date"]).select("customer_id", "order_date", "item")
+    return last_items(pre_member_purchases(purchases, menu, members))
 
 
 def _before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,8 +149,7 @@ def pre_member_item_spend(purchases: DataFrame, menu: DataFrame, members: DataFr
 
 def pre_member_totals(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Items bought and spend per member before joining."""
-    return (_before_joining(purchases, menu, members).groupBy("customer_id")
-            .agg(F.sum("n").alias("n_items"), F.sum("spend").alias("amount_spent")))
+    return totals_before_joining(pre_member_purchases(purchases, menu, members))
 
 
 def points_for(price, bonus, rate: int, multiplier: int):
@@ -276,7 +298,7 @@ def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     total = baskets.agg(F.sum("n")).scalar()
     a, b = (single.select(F.col("item").alias(f"item_{x}"), F.col("n").cast("double").alias(f"n_{x}")) for x in "ab")
     return pairs.join(a, "item_a").join(b, "item_b").select(
-        "item_a", "item_b", "n_visits", (F.col("n_visits") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+        "item_a", "item_b", "n_visits", (F.col("n_visits").cast("double") / F.col("n_a") * total / F.col("n_b")).alias("lift"))
 
 
 def membership_effect(purchases: DataFrame, menu: DataFrame, members: DataFrame, days: int = 56) -> DataFrame:
@@ -355,6 +377,11 @@ SELECT s.customer_id, s.product_name AS item, CAST(sum(s.price) AS BIGINT) AS am
 FROM {_SALES} s JOIN {_MEMBERS} m ON s.customer_id = m.customer_id
 WHERE s.order_date < m.join_date GROUP BY s.customer_id, s.product_name"""
 
+PRE_MEMBER_PURCHASES_SQL = f"""
+SELECT s.customer_id, s.product_name AS item, s.price,
+  CAST(rank() OVER (PARTITION BY s.customer_id ORDER BY s.order_date DESC) AS INTEGER) AS order_rank
+FROM {_SALES} s JOIN {_MEMBERS} m ON s.customer_id = m.customer_id WHERE s.order_date < m.join_date"""
+
 PRE_MEMBER_TOTALS_SQL = f"""
 SELECT s.customer_id, count(*) AS n_items, CAST(sum(s.price) AS BIGINT) AS amount_spent
 FROM {_SALES} s JOIN {_MEMBERS} m ON s.customer_id = m.customer_id

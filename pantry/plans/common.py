@@ -67,18 +67,21 @@ def bridge(spark: SparkSession, root: str) -> DataFrame:
     return normalize_recipes(feed(spark, root, "pizza_recipes"))
 
 
-def feed_state(spark: SparkSession, root: str, name: str) -> str:
-    """A short name for the present files of a feed; it changes when a file is added, removed or rewritten."""
+def _feed_files(spark: SparkSession, root: str, name: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of the present files of a feed."""
     fs, path = _fs(spark, feed_path(root, name))
-    files, state = fs.listFiles(path, True), hashlib.sha1()
-    for entry in sorted(_file_facts(files)):
-        state.update(entry.encode())
-    return state.hexdigest()[:12]
-
-
-def _file_facts(files) -> list[str]:
-    found = []
+    files, found = fs.listFiles(path, True), []
     while files.hasNext():
         f = files.next()
-        found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
-    return found
+        found.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
+def feed_state(spark: SparkSession, root: str, *names: str) -> str:
+    """A short name for the present files of the feeds; it changes when a file is added, removed or rewritten."""
+    return hashlib.sha1(repr([_feed_files(spark, root, name) for name in names]).encode()).hexdigest()[:12]
+
+
+def feed_time(spark: SparkSession, root: str, name: str) -> int:
+    """When the newest file of a feed was written, in milliseconds."""
+    return max((changed for _, _, changed in _feed_files(spark, root, name)), default=0)

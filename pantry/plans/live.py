@@ -8,19 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantry.plans.common import feed, table_path
-from pantry.sources.changelog import read_merged
+from pantry.plans.common import feed, publish, table_path
 from pantry.streaming import live
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    """Sink change log and query checkpoint of one stream, kept side by side in one folder.
+    """Sink table and query checkpoint of one stream, kept side by side in one folder.
 
     The two only make sense together: the checkpoint records which files and
     micro-batches the sink already holds.
     """
-    return (table_path(spark, root, "feed_streams", name, "sink"),
-            table_path(spark, root, "feed_streams", name, "checkpoint"))
+    return (table_path(spark, root, "streams_by_batch", name, "sink"),
+            table_path(spark, root, "streams_by_batch", name, "checkpoint"))
 
 
 def feed_files(root: str, name: str) -> str:
@@ -29,10 +28,10 @@ def feed_files(root: str, name: str) -> str:
 
 
 def stream_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Stream runner_orders into the cleaned deliveries log, one row per order_id; returns it."""
+    """Stream runner_orders into the cleaned deliveries, one row per order_id; returns them."""
     target, ck = _paths(spark, root, "deliveries_cleaned")
     live.stream_clean_deliveries(spark, feed_files(root, "runner_orders"), target, ck).awaitTermination()
-    return read_merged(spark, target, live.DELIVERY_KEY)
+    return live.cleaned_deliveries(spark, target)
 
 
 def stream_courier_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -42,18 +41,25 @@ def stream_courier_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """
     target, ck = _paths(spark, root, "courier_outcomes")
     live.stream_clean_deliveries(spark, feed_files(root, "runner_orders"), target, ck).awaitTermination()
-    return live.courier_outcomes(read_merged(spark, target, live.DELIVERY_KEY))
+    return live.courier_outcomes(live.cleaned_deliveries(spark, target))
 
 
 def stream_member_points(spark: SparkSession, root: str) -> DataFrame:
     """Stream purchases into loyalty points per customer, late rows included; returns them."""
     target, ck = _paths(spark, root, "member_points")
     live.stream_member_points(spark, feed_files(root, "purchases"), feed(spark, root, "menu"), target, ck).awaitTermination()
-    return read_merged(spark, target, live.CUSTOMER_KEY)
+    return live.member_points(spark, target)
 
 
 def stream_order_volume(spark: SparkSession, root: str) -> DataFrame:
     """Stream order lines into pizzas and distinct orders per hour of order time; returns them."""
     target, ck = _paths(spark, root, "order_volume")
     live.stream_order_volume(spark, feed_files(root, "customer_orders"), target, ck).awaitTermination()
-    return live.order_volume(read_merged(spark, target, live.ORDER_VOLUME_KEYS))
+    return live.order_volume(spark, target)
+
+
+def stream_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Stream order lines and deliveries, and write the current state of every order to a table; returns it."""
+    target, ck = _paths(spark, root, "order_news")
+    live.stream_order_news(spark, feed_files(root, "customer_orders"), feed_files(root, "runner_orders"), target, ck).awaitTermination()
+    return publish(live.order_status(spark, target), spark, root, "order_status")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators import loyalty as op
-from pantry.plans.common import feed, publish
+from pantry.plans.common import feed, feed_state, publish, table_path
+from pantry.sources.store import read_table, replace_table, table_exists
 
 
 def _pm(spark: SparkSession, root: str):
@@ -51,9 +52,29 @@ def last_item_before_joining(spark: SparkSession, root: str) -> DataFrame:
     return op.last_item_before_joining(*_pmm(spark, root))
 
 
+def _stored_before_joining(spark: SparkSession, root: str) -> str:
+    """Where purchases before joining are stored for the present files of their feeds."""
+    return table_path(spark, root, "pre_member_purchases", feed_state(spark, root, "purchases", "menu", "members"))
+
+
+def pre_member_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Stores every purchase made before joining, with its day, for later reports; returns it ranked back from the join date."""
+    path = _stored_before_joining(spark, root)
+    replace_table(op.pre_member_purchases(*_pmm(spark, root)), path)
+    return read_table(spark, path).drop("order_date")
+
+
+def _before_joining(spark: SparkSession, root: str) -> DataFrame:
+    """The stored purchases before joining; they are worked out only where none are stored for the present feeds."""
+    path = _stored_before_joining(spark, root)
+    if not table_exists(spark, path):
+        pre_member_purchases(spark, root)
+    return read_table(spark, path)
+
+
 def last_items_before_joining(spark: SparkSession, root: str) -> DataFrame:
-    """All items from each member's last purchase day before joining."""
-    return op.last_items_before_joining(*_pmm(spark, root))
+    """All items from each member's last purchase day before joining, from the stored purchases."""
+    return op.last_items(_before_joining(spark, root))
 
 
 def pre_member_item_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +83,8 @@ def pre_member_item_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pre_member_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Items and spend per member before joining."""
-    return op.pre_member_totals(*_pmm(spark, root))
+    """Items and spend per member before joining, from the stored purchases."""
+    return op.totals_before_joining(_before_joining(spark, root))
 
 
 def loyalty_points(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,10 @@ from pyspark.sql import types as T
 
 from pantry.functions import blank_missing
 from pantry.operators import catalog
-from pantry.operators.cleaning import clean_deliveries
-from pantry.plans.common import bridge, feed, lines, publish, runs, table_path
+from pantry.operators.cleaning import DELIVERIES, DELIVERIES_SQL, NORMALIZE_RECIPES_SQL, clean_deliveries
+from pantry.plans.common import bridge, feed, feed_time, lines, publish, runs, table_path
 from pantry.sources.feeds import FEED_SCHEMAS, feed_path
-from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL
-from pantry.sources.changelog import append_rows_once, compact, pending_deltas, read_merged
-from pantry.streaming.live import COMPACT_EVERY
+from pantry.sources.batches import latest_rows, write_batch
 from pantry.sources.store import read_table, replace_tables, table_exists
 from pantry.sources.tables import update_columns
 
@@ -72,42 +70,49 @@ def refresh_cleaned_layer(spark: SparkSession, root: str) -> DataFrame:
     return _row_counts(spark, written)
 
 
-def merge_delivery_batches(batches: list[DataFrame], target: str) -> None:
-    """Clean each raw runner_orders batch and merge it into `target` by order_id.
+def merge_delivery_batch(batch: DataFrame, target: str, number: int) -> None:
+    """Clean a batch of raw runner_orders and merge it into `target` by order_id (see ``merged_deliveries``).
 
-    Each batch is committed to the target's change log as the next batch, so a
-    merge costs the batch's rows; readers (``read_merged``) see, per order_id,
-    the row of the latest batch. Columns are matched by name. Replaying a
-    batch, or applying batches in another order, leaves the same table because
-    rows of one order are copies.
+    The batch of the highest number decides where an order is in several. Merging a
+    batch again under its number replaces it, and columns are matched by name.
     """
-    for batch in batches:
-        spark = batch.sparkSession
-        append_rows_once(clean_deliveries(batch), target)
-        if pending_deltas(spark, target) >= COMPACT_EVERY:
-            compact(spark, target, ["order_id"])
+    write_batch(clean_deliveries(batch), target, number)
+
+
+def merged_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    """The merged deliveries: one row per order_id."""
+    return latest_rows(spark, target, DELIVERIES, ["order_id"])
 
 
 def append_cleaned_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the runner_orders feed into the merged deliveries table; returns the table."""
-    target = table_path(spark, root, "deliveries_merged")
-    merge_delivery_batches([feed(spark, root, "runner_orders")], target)
-    return read_merged(spark, target, ["order_id"])
+    """Merge the runner_orders feed into the merged deliveries table; returns the table.
+
+    The feed is numbered by the time of its newest file, so the same files merged again change nothing.
+    """
+    target = table_path(spark, root, "deliveries_by_batch")
+    merge_delivery_batch(feed(spark, root, "runner_orders"), target, feed_time(spark, root, "runner_orders"))
+    return merged_deliveries(spark, target)
+
+
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The stored raw table as it is now; where there is none yet, the feed that it is loaded from."""
+    path = table_path(spark, root, "raw", name)
+    return read_table(spark, path) if table_exists(spark, path) else feed(spark, root, name)
 
 
 def retype_column(spark: SparkSession, root: str, length: int = 255) -> DataFrame:
-    """Replace the stored pizza_names by one with pizza_name declared varchar(length).
+    """Change the stored pizza_names so that pizza_name is declared varchar(length).
 
     Fails, leaving the stored table as it was, if a name is longer.
     """
-    names = feed(spark, root, "pizza_names")
+    names = _stored(spark, root, "pizza_names")
     return publish(catalog.retype_varchar(names, "pizza_name", length), spark, root, "raw", "pizza_names")
 
 
 def update_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Set the missing spellings of exclusions and extras to NULL in the stored customer_orders; returns the table."""
     blanked = {c: blank_missing(c) for c in ("exclusions", "extras")}
-    return publish(update_columns(feed(spark, root, "customer_orders"), blanked), spark, root, "raw", "customer_orders")
+    return publish(update_columns(_stored(spark, root, "customer_orders"), blanked), spark, root, "raw", "customer_orders")
 
 
 def add_product(spark: SparkSession, root: str, pizza_name: str = "Supreme") -> DataFrame:

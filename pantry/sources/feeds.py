@@ -41,19 +41,3 @@ def feed_path(root: str, name: str) -> str:
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one feed under its declared schema."""
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(root, name))
-
-
-class Feeds:
-    """Lazy access to the feeds under one folder: ``Feeds(spark, root).purchases``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in FEED_SCHEMAS:
-            return read_feed(self.spark, self.root, name)
-        raise AttributeError(name)
-
-    def path(self, name: str) -> str:
-        return feed_path(self.root, name)

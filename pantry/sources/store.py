@@ -1,32 +1,22 @@
 """Tables stored as numbered, immutable Parquet snapshots.
 
-A table is a folder of snapshot folders ``snap-<seq>[-b<batch>]-<token>``. A
+A table is a folder of snapshot folders ``snap-<seq>-<token>``. A
 writer always creates a new snapshot; Spark's committer writes ``_SUCCESS`` into
 it only when every task has committed. A reader takes the highest-numbered
 snapshot that has ``_SUCCESS``. So readers never see a half-written table or
 old and new rows mixed, and a job stopped midway and run again simply commits
 a later snapshot with the same rows. Nothing is deleted: a snapshot that was
 never committed is ignored, and old snapshots stay readable for audit.
-
-Keyed upserts (``upsert_table``) rewrite the table as a new snapshot: the rows
-of the latest snapshot whose key is not in the batch, plus the batch. With a
-``batch_id`` the upsert is idempotent: a batch already committed is skipped,
-which is what a restarted stream needs.
-
-On a cluster with a transactional table format, ``MERGE INTO`` would replace
-the rewrite; the folder layout here only needs a Hadoop-compatible filesystem.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_SNAP = re.compile(r"^snap-(\d{9})(?:-b(\d+))?-[0-9a-f]+$")
+_SNAP = re.compile(r"^snap-(\d{9})-[0-9a-f]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,8 +25,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, int | None, str, bool]]:
-    """(seq, batch, name, committed) of every snapshot folder, by seq."""
+def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """(seq, name, committed) of every snapshot folder, by seq."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -48,13 +38,13 @@ def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, int | None, st
         if not m or not status.isDirectory():
             continue
         done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        found.append((int(m.group(1)), int(m.group(2)) if m.group(2) else None, name, done))
+        found.append((int(m.group(1)), name, done))
     return sorted(found)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    committed = [s for s in _snapshots(spark, path) if s[3]]
-    return f"{path.rstrip('/')}/{committed[-1][2]}" if committed else None
+    committed = [s for s in _snapshots(spark, path) if s[2]]
+    return f"{path.rstrip('/')}/{committed[-1][1]}" if committed else None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -69,13 +59,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(snap)
 
 
-def replace_table(df: DataFrame, path: str, batch_id: int | None = None) -> str:
+def replace_table(df: DataFrame, path: str) -> str:
     """Write df as the new latest snapshot of the table at `path`; returns the snapshot path."""
     spark = df.sparkSession
     snaps = _snapshots(spark, path)
     seq = (snaps[-1][0] + 1) if snaps else 1
-    tag = f"-b{batch_id}" if batch_id is not None else ""
-    snap = f"{path.rstrip('/')}/snap-{seq:09d}{tag}-{uuid.uuid4().hex[:8]}"
+    snap = f"{path.rstrip('/')}/snap-{seq:09d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(snap)
     return snap
 
@@ -92,30 +81,3 @@ def replace_tables(tables: dict[str, DataFrame]) -> None:
         fs, source = _fs(spark, f"{path}/new-{name}")
         if not fs.rename(source, _fs(spark, f"{path}/{name}")[1]):
             raise OSError(f"cannot publish {path}/{name}")
-
-
-def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return any(s[1] == batch_id and s[3] for s in _snapshots(spark, path))
-
-
-def upsert_table(batch: DataFrame, path: str, keys: list[str], batch_id: int | None = None) -> str | None:
-    """Merge `batch` into the table at `path` by `keys`: batch rows replace rows with equal keys.
-
-    NULL keys are equal to each other, so a NULL key is one row like any other.
-
-    The batch must hold at most one row per key. Returns the new snapshot, or
-    None when `batch_id` was already committed.
-    """
-    spark = batch.sparkSession
-    if batch_id is not None and batch_committed(spark, path, batch_id):
-        return None
-    if table_exists(spark, path):
-        current = read_table(spark, path)
-        batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
-        same_key = reduce(lambda a, b: a & b,
-                          [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
-        kept = current.join(batch_keys, same_key, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-    else:
-        merged = batch
-    return replace_table(merged, path, batch_id=batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantry.sources.store import read_table, replace_table, table_exists
+from pantry.sources.store import latest_snapshot, read_table, replace_table, table_exists
 
 
 def load_typed(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
@@ -39,13 +39,18 @@ def refresh_table(df: DataFrame, path: str) -> str:
 
 
 def append_rows(df: DataFrame, path: str) -> str:
-    """Add the rows of df to a stored table; columns are matched by name and cast to its types."""
+    """Add the rows of df to a stored table as new files; columns are matched by name and cast to its types.
+
+    The rows already stored are not read or written again. An append that was stopped
+    may have stored part of its rows; where batches can be repeated, keep the table by
+    numbered batches (``pantry.sources.batches``).
+    """
     spark = df.sparkSession
     if not table_exists(spark, path):
         return replace_table(df, path)
-    current = read_table(spark, path)
-    typed = load_typed(df, current.schema)
-    return replace_table(current.unionByName(typed), path)
+    snapshot = latest_snapshot(spark, path)
+    load_typed(df, spark.read.parquet(snapshot).schema).write.mode("append").parquet(snapshot)
+    return snapshot
 
 
 def update_columns(df: DataFrame, assignments: dict[str, Column], where: Column | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pantry.operators import couriers, loyalty, pricing
 from pantry.plans import delivery, live, maintenance
 from pantry.plans.common import table_path
-from pantry.sources.changelog import read_merged
 from pantry.sources.feeds import FEED_SCHEMAS, read_feed
 from pantry.sources.store import read_table, table_exists
+from pantry.sources.tables import append_rows
 from tests.conftest import data_dir
 
 
@@ -88,7 +88,22 @@ def test_batches_merged_at_once_lose_nothing(spark, tmp_dir):
     raw = read_feed(spark, os.path.join(data_dir(), "sf0.001"), "runner_orders")
     target = os.path.join(tmp_dir, "merged")
     from concurrent.futures import ThreadPoolExecutor
-    halves = [raw.where("order_id % 2 = 0"), raw.where("order_id % 2 = 1")]
+    halves = enumerate([raw.where("order_id % 2 = 0"), raw.where("order_id % 2 = 1")])
     with ThreadPoolExecutor(2) as pool:
-        list(pool.map(lambda half: maintenance.merge_delivery_batches([half], target), halves))
-    assert read_merged(spark, target, ["order_id"]).count() == raw.select("order_id").distinct().count()
+        list(pool.map(lambda half: maintenance.merge_delivery_batch(half[1], target, half[0]), halves))
+    assert maintenance.merged_deliveries(spark, target).count() == raw.select("order_id").distinct().count()
+
+
+def test_changes_keep_rows_that_only_the_stored_table_has(spark, tmp_dir):
+    _copy_feeds(spark, tmp_dir)
+    maintenance.load_raw_tables(spark, tmp_dir)
+    # Rows made up for the test are added to the stored tables, not to the feeds.
+    line = spark.createDataFrame([(10**12, 1, 1, "null", " 3", None)], FEED_SCHEMAS["customer_orders"])
+    append_rows(line, table_path(spark, tmp_dir, "raw", "customer_orders"))
+    append_rows(spark.createDataFrame([(99, "Secret")], FEED_SCHEMAS["pizza_names"]), table_path(spark, tmp_dir, "raw", "pizza_names"))
+    for _ in range(2):
+        lines = maintenance.update_order_lines(spark, tmp_dir)
+        assert [tuple(r) for r in lines.where(F.col("order_id") == 10**12).collect()] == [(10**12, 1, 1, None, " 3", None)]
+        assert lines.count() == read_feed(spark, tmp_dir, "customer_orders").count() + 1
+    names = maintenance.retype_column(spark, tmp_dir)
+    assert names.where("pizza_id = 99").first()["pizza_name"] == "Secret"

@@ -86,6 +86,8 @@ CASES = [
     (live.stream_courier_outcomes, stream.STREAM_COURIER_OUTCOMES_SQL),
     (live.stream_member_points, loyalty.LOYALTY_POINTS_SQL),
     (live.stream_order_volume, stream.STREAM_ORDER_VOLUME_SQL),
+    (live.stream_order_status, stream.STREAM_ORDER_STATUS_SQL),
+    (lj.pre_member_purchases, loyalty.PRE_MEMBER_PURCHASES_SQL),
 ]
 ORDERED = {delivery.speed_by_delivery, delivery.volume_by_weekday}
 

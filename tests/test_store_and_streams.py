@@ -4,13 +4,14 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pantry.operators import cleaning, loyalty
-from pantry.plans.maintenance import merge_delivery_batches
+from pantry.plans.maintenance import merge_delivery_batch, merged_deliveries
+from pantry.sources.batches import latest_rows, write_batch
 from pantry.sources.feeds import read_feed
-from pantry.sources.changelog import append_batch, compact, read_merged
-from pantry.sources.store import read_table, replace_table, table_exists, upsert_table
+from pantry.sources.store import read_table, replace_table, table_exists
 from pantry.streaming import live
 from tests.conftest import data_dir
 
@@ -30,25 +31,32 @@ def test_replace_keeps_readers_on_committed_snapshots(spark, tmp_dir):
     assert read_table(spark, path).count() == 5
 
 
-def test_upsert_replaces_by_key_and_skips_replayed_batches(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "u")
-    a = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k bigint, v string")
-    upsert_table(a, path, ["k"], batch_id=0)
-    b = spark.createDataFrame([(2, "B"), (3, "c"), (None, "N")], "k bigint, v string")
-    upsert_table(b, path, ["k"], batch_id=1)
-    assert upsert_table(b.withColumn("v", F.lit("again")), path, ["k"], batch_id=1) is None
-    assert bag(read_table(spark, path)) == Counter([(1, "a"), (2, "B"), (3, "c"), (None, "N")])
+def test_latest_batch_wins_by_key_and_a_repeated_batch_replaces_itself(spark, tmp_dir):
+    path, schema = os.path.join(tmp_dir, "u"), "k bigint, v string"
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), path, 0)
+    second = spark.createDataFrame([(2, "B"), (3, "c"), (None, "N")], schema)
+    expected = Counter([(1, "a"), (2, "B"), (3, "c"), (None, "N")])
+    for _ in range(2):
+        write_batch(second, path, 1)
+        assert bag(latest_rows(spark, path, schema, ["k"])) == expected
+    assert spark.read.parquet(path).count() == 6
+
+
+def test_a_table_of_empty_batches_is_empty(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "e")
+    write_batch(spark.createDataFrame([], "k bigint, v string"), path, 0)
+    assert latest_rows(spark, path, "k bigint, v string", ["k"]).count() == 0
 
 
 def test_batches_merge_in_any_order_and_on_replay(spark, tmp_dir):
     raw = read_feed(spark, os.path.join(data_dir(), "sf0.001"), "runner_orders")
     parts = [raw.where(F.col("order_id") % 3 == i) for i in range(3)]
-    t1, t2 = os.path.join(tmp_dir, "a"), os.path.join(tmp_dir, "b")
-    merge_delivery_batches(parts + [parts[1]], t1)
-    merge_delivery_batches([parts[2], parts[0], parts[2], parts[1]], t2)
     expected = bag(cleaning.clean_deliveries(raw))
-    assert bag(read_merged(spark, t1, ["order_id"])) == expected
-    assert bag(read_merged(spark, t2, ["order_id"])) == expected
+    for name, order in (("a", [0, 1, 2, 1]), ("b", [2, 0, 2, 1])):
+        target = os.path.join(tmp_dir, name)
+        for number in order:
+            merge_delivery_batch(parts[number], target, number)
+        assert bag(merged_deliveries(spark, target)) == expected
 
 
 def _write_parts(spark, df, folder, n):
@@ -78,7 +86,7 @@ def test_clean_deliveries_stream_resumes_without_loss_or_duplicates(spark, tmp_d
     for i in range(2, 4):
         _land(staged, landing, i)
     live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
-    got = read_merged(spark, target, live.DELIVERY_KEY)
+    got = live.cleaned_deliveries(spark, target)
     assert got.count() == got.select("order_id").distinct().count()
     assert bag(got) == bag(cleaning.clean_deliveries(raw))
 
@@ -94,7 +102,7 @@ def test_courier_outcomes_stream_ignores_resent_rows(spark, tmp_dir):
     runs = cleaning.clean_deliveries(raw)
     expected = runs.groupBy("runner_id").agg(F.count(F.lit(1)).alias("n_orders"),
                                              F.count_if(F.col("cancellation").isNotNull()).alias("n_cancelled"))
-    assert bag(live.courier_outcomes(read_merged(spark, target, live.DELIVERY_KEY))) == bag(expected)
+    assert bag(live.courier_outcomes(live.cleaned_deliveries(spark, target))) == bag(expected)
 
 
 def test_member_points_stream_counts_late_rows(spark, tmp_dir):
@@ -110,7 +118,7 @@ def test_member_points_stream_counts_late_rows(spark, tmp_dir):
     for i in range(2):
         _land(staged, landing, i)
         live.stream_member_points(spark, landing, menu, target, ck).awaitTermination()
-    assert bag(read_merged(spark, target, live.CUSTOMER_KEY)) == bag(loyalty.loyalty_points(purchases, menu))
+    assert bag(live.member_points(spark, target)) == bag(loyalty.loyalty_points(purchases, menu))
 
 
 def test_order_volume_stream_counts_lines_up_to_72_hours_late(spark, tmp_dir):
@@ -127,42 +135,52 @@ def test_order_volume_stream_counts_lines_up_to_72_hours_late(spark, tmp_dir):
     live.stream_order_volume(spark, os.path.join(landing, "*"), target, ck).awaitTermination()
     second.coalesce(1).write.parquet(os.path.join(landing, "b"))
     live.stream_order_volume(spark, os.path.join(landing, "*"), target, ck).awaitTermination()
-    merged = read_merged(spark, target, live.ORDER_VOLUME_KEYS)
-    got = {r.window_start: (r.n_items, r.n_orders) for r in live.order_volume(merged).collect()}
+    got = {r.window_start: (r.n_items, r.n_orders) for r in live.order_volume(spark, target).collect()}
     assert got == {dt.datetime(2021, 3, 1, 10): (3, 2), dt.datetime(2021, 3, 4, 10): (1, 1)}
 
 
-def test_change_log_merges_latest_per_key_and_skips_replays(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "log")
-    b0 = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k bigint, v string")
-    b1 = spark.createDataFrame([(2, "B"), (None, "N")], "k bigint, v string")
-    assert append_batch(b0, path, 0) and append_batch(b1, path, 1)
-    assert append_batch(b1.withColumn("v", F.lit("again")), path, 1) is None
-    # a delta folder left without a commit marker is ignored
-    os.makedirs(os.path.join(path, "delta-000000000009-deadbeef"))
-    expected = Counter([(1, "a"), (2, "B"), (None, "N")])
-    assert bag(read_merged(spark, path, ["k"])) == expected
-    assert compact(spark, path, ["k"]) is not None
-    assert append_batch(b0, path, 1) is None
-    b2 = spark.createDataFrame([(3, "c")], "k bigint, v string")
-    append_batch(b2, path, 2)
-    assert bag(read_merged(spark, path, ["k"])) == expected + Counter([(3, "c")])
-
-
-def test_stream_sink_compacts_and_still_resumes(spark, tmp_dir, monkeypatch):
-    monkeypatch.setattr(live, "COMPACT_EVERY", 3)
-    raw = read_feed(spark, os.path.join(data_dir(), "sf0.001"), "runner_orders")
-    staged, landing = os.path.join(tmp_dir, "staged"), os.path.join(tmp_dir, "landing")
-    _write_parts(spark, raw.unionByName(raw.limit(40)), staged, 8)
+ORDER_LINES = "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, order_time timestamp_ntz"
+DISPATCHES = "order_id bigint, runner_id bigint, pickup_time string, distance string, duration string, cancellation string"
+
+
+@pytest.mark.parametrize("first", ["lines", "deliveries"])
+def test_order_status_whichever_stream_runs_ahead(spark, tmp_dir, first):
+    """Orders made up for the test: 1 delivered, 2 cancelled, 3 waiting, 4 dispatched without lines."""
+    t = [dt.datetime(2021, 3, 1, 10, m) for m in range(3)]
+    lines = [[(1, 1, 1, None, None, t[1]), (1, 1, 1, None, None, t[1]), (3, 1, 1, None, None, None)],
+             [(1, 1, 2, None, None, t[0]), (2, 1, 1, None, None, t[2])]]
+    deliveries = [[(1, 7, None, None, None, "null"), (4, 7, None, None, None, None)],
+                  [(1, 7, None, None, None, "null"), (2, 8, None, None, None, "Customer Cancellation")]]
+    folders = {name: os.path.join(tmp_dir, name) for name in ("lines", "deliveries")}
     target, ck = os.path.join(tmp_dir, "target"), os.path.join(tmp_dir, "ck")
-    for i in range(5):
-        _land(staged, landing, i)
-    live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
-    assert any(name.startswith("base-") for name in os.listdir(target))
-    for i in range(5, 8):
-        _land(staged, landing, i)
-    live.stream_clean_deliveries(spark, landing, target, ck, max_files_per_trigger=1).awaitTermination()
-    assert bag(read_merged(spark, target, live.DELIVERY_KEY)) == bag(cleaning.clean_deliveries(raw))
+    for name, schema in (("lines", ORDER_LINES), ("deliveries", DISPATCHES)):
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folders[name], "none"))
+
+    def land(name, part):
+        rows, schema = (lines, ORDER_LINES) if name == "lines" else (deliveries, DISPATCHES)
+        spark.createDataFrame(rows[part], schema).coalesce(1).write.parquet(os.path.join(folders[name], str(part)))
+        live.stream_order_news(spark, os.path.join(folders["lines"], "*"), os.path.join(folders["deliveries"], "*"), target, ck).awaitTermination()
+
+    other = "deliveries" if first == "lines" else "lines"
+    land(first, 0)
+    if first == "lines":
+        assert set(map(tuple, live.order_status(spark, target).collect())) == {(1, t[1], 2, None, "waiting"), (3, None, 1, None, "waiting")}
+    for name, part in ((first, 1), (other, 0), (other, 1)):
+        land(name, part)
+    assert bag(live.order_status(spark, target)) == Counter([(1, t[0], 3, 7, "delivered"), (2, t[2], 1, 8, "cancelled"), (3, None, 1, None, "waiting")])
+
+
+def test_a_repeated_micro_batch_of_orders_counts_once(spark, tmp_dir):
+    """A query stopped after its sink was written, but before its progress was noted, stores that micro-batch again."""
+    folder = os.path.join(data_dir(), "sf0.001")
+    files = [os.path.join(folder, f"{name}.parque[t]") for name in ("customer_orders", "runner_orders")]
+    target, ck = os.path.join(tmp_dir, "target"), os.path.join(tmp_dir, "ck")
+    live.stream_order_news(spark, *files, target, ck).awaitTermination()
+    first = bag(live.order_status(spark, target))
+    for note in ("0", ".0.crc"):
+        os.remove(os.path.join(ck, "commits", note))
+    live.stream_order_news(spark, *files, target, ck).awaitTermination()
+    assert bag(live.order_status(spark, target)) == first
 
 
 def test_stream_jobs_resume_on_rerun(spark):
