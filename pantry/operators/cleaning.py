@@ -10,7 +10,7 @@ which also collapses repeated rows of an order with one shuffle on order_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.functions import (
@@ -27,6 +27,13 @@ def normalize_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: blank_missing(c) for c in columns})
 
 
+def typed_delivery_values() -> dict[str, Column]:
+    """The typed value of each raw text measure of runner_orders; NULL where the text is missing or cannot be read."""
+    return {"pickup_time": strict_timestamp(blank_missing("pickup_time")),
+            "distance": first_number_run(blank_missing("distance")).try_cast("double"),
+            "duration": first_number_run(blank_missing("duration")).try_cast("int")}
+
+
 def clean_delivery_rows(runner_orders: DataFrame) -> DataFrame:
     """Type each runner_orders row; repeated rows stay (see ``clean_deliveries``).
 
@@ -34,14 +41,13 @@ def clean_delivery_rows(runner_orders: DataFrame) -> DataFrame:
     are read from the first run of digits, points and minus signs (duration as a
     whole number); missing spellings become NULL.
     """
-    distance = first_number_run(blank_missing("distance"))
-    duration = first_number_run(blank_missing("duration"))
+    values = typed_delivery_values()
     return runner_orders.select(
         "order_id",
         "runner_id",
-        strict_timestamp(blank_missing("pickup_time")).alias("pickup_time"),
-        distance.try_cast("double").alias("distance_km"),
-        duration.try_cast("int").alias("duration_mins"),
+        values["pickup_time"].alias("pickup_time"),
+        values["distance"].alias("distance_km"),
+        values["duration"].alias("duration_mins"),
         blank_missing("cancellation").alias("cancellation"),
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.functions import (
@@ -198,6 +198,43 @@ def delivery_duration_model(runs: DataFrame) -> DataFrame:
                         "n_rows", r2.alias("r2"))
 
 
+def courier_speed_trend(runs: DataFrame) -> DataFrame:
+    """Per courier, how delivery speed changes over time: the least-squares slope in km per hour per 30 days."""
+    used = delivered(runs).where(F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull() & (F.col("duration_mins") != 0))
+    months = F.timestamp_diff("SECOND", F.lit("2021-01-01 00:00:00").cast("timestamp_ntz"), F.col("pickup_time")) / (30 * 86_400)
+    speeds = used.select("runner_id", months.alias("x"), (F.col("distance_km") / F.col("duration_mins") * 60).alias("y"))
+    return (speeds.groupBy("runner_id").agg(F.count(F.lit(1)).alias("n_orders"), F.round(F.regr_slope("y", "x"), 4).alias("trend"),
+                                            (F.max("x") > F.min("x")).alias("known"))
+            .where("known").drop("known"))
+
+
+def courier_orders_at_once(runs: DataFrame) -> DataFrame:
+    """Per courier and day: deliveries under way, the most at one moment, and the minutes with one or with several.
+
+    An order is under way from pickup for its duration. One that runs past midnight is
+    cut into days first, so every day is counted on its own from its starts and ends.
+    """
+    used = delivered(runs).where(F.col("pickup_time").isNotNull() & (F.col("duration_mins") > 0))
+    micros = lambda t: F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    day = 86_400_000_000
+    spans = used.select("runner_id", micros(F.col("pickup_time")).alias("start"),
+                        (micros(F.col("pickup_time")) + F.col("duration_mins").cast("long") * 60_000_000).alias("end"))
+    day_number = lambda c: F.floor(c / day)
+    parts = (spans.withColumn("day", F.explode(F.sequence(day_number(F.col("start")), day_number(F.col("end") - 1))))
+             .select("runner_id", "day", F.greatest("start", F.col("day") * day).alias("start"), F.least("end", (F.col("day") + 1) * day).alias("end")))
+    events = parts.select("runner_id", "day", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("e"))
+    # Starts and ends of one moment cancel out, so orders that only touch do not overlap.
+    moments = events.groupBy("runner_id", "day", "e.at").agg(F.sum("e.change").alias("change"), F.count_if(F.col("e.change") > 0).alias("starts"))
+    in_day = Window.partitionBy("runner_id", "day").orderBy("at")
+    sweep = moments.select("runner_id", "day", "starts", F.sum("change").over(in_day).alias("under_way"), (F.lead("at").over(in_day) - F.col("at")).alias("lasts"))
+    minutes = lambda least: F.coalesce(F.sum(F.when(F.col("under_way") >= least, F.col("lasts"))), F.lit(0)) / 60_000_000
+    return (sweep.groupBy("runner_id", "day").agg(
+        F.sum("starts").alias("n_orders"), F.max("under_way").alias("max_at_once"), minutes(1).alias("busy_mins"), minutes(2).alias("shared_mins"))
+        .select("runner_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("delivery_day"),
+                "n_orders", "max_at_once", "busy_mins", "shared_mins"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -297,3 +334,22 @@ LEFT JOIN wait w ON ids.runner_id = w.runner_id LEFT JOIN rating g ON ids.runner
 COURIER_UTILISATION_SQL = f"""{_WITH}
 SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_day, CAST(hour(pickup_time) AS INTEGER) AS pickup_hour,
   count(*) AS n_delivered FROM runs WHERE cancellation IS NULL AND pickup_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+COURIER_SPEED_TREND_SQL = f"""
+SELECT runner_id, count(*) AS n_orders, round(regr_slope(distance_km / duration_mins * 60, epoch(pickup_time) / 2592000.0), 4) AS trend
+FROM ({DELIVERIES_SQL}) WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND distance_km IS NOT NULL AND duration_mins <> 0
+GROUP BY runner_id HAVING count(DISTINCT pickup_time) > 1"""
+
+COURIER_ORDERS_AT_ONCE_SQL = f"""
+WITH u AS (SELECT order_id, runner_id, pickup_time AS s, pickup_time + to_minutes(duration_mins) AS e FROM ({DELIVERIES_SQL})
+  WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND duration_mins > 0),
+d AS (SELECT order_id, runner_id, s, e, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d FROM u),
+p AS (SELECT order_id, runner_id, CAST(d AS DATE) AS delivery_day, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e FROM d),
+t AS (SELECT runner_id, delivery_day, s AS t FROM p UNION SELECT runner_id, delivery_day, e FROM p),
+k AS (SELECT *, lead(t) OVER (PARTITION BY runner_id, delivery_day ORDER BY t) AS nxt FROM t),
+c AS (SELECT k.runner_id, k.delivery_day, k.t, epoch_us(any_value(k.nxt)) - epoch_us(k.t) AS us, count(*) AS n
+  FROM k JOIN p ON p.runner_id = k.runner_id AND p.delivery_day = k.delivery_day AND p.s <= k.t AND k.t < p.e GROUP BY k.runner_id, k.delivery_day, k.t)
+SELECT c.runner_id, c.delivery_day, any_value(q.n) AS n_orders, max(c.n) AS max_at_once, sum(us) / 60000000 AS busy_mins,
+  coalesce(sum(us) FILTER (c.n > 1), 0) / 60000000 AS shared_mins
+FROM c JOIN (SELECT runner_id, delivery_day, count(*) AS n FROM p GROUP BY runner_id, delivery_day) q
+  ON q.runner_id = c.runner_id AND q.delivery_day = c.delivery_day GROUP BY c.runner_id, c.delivery_day"""

@@ -10,6 +10,7 @@ lines: they count lines per combination first.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -295,6 +296,32 @@ def approx_top_toppings(lines: DataFrame, support: float = 0.01, slack: float =
             .select("topping_id", F.col("_n").cast("double").alias("est_count")))
 
 
+def extras_chosen_together(lines: DataFrame, toppings: DataFrame, min_pizzas: int = 5, one_in: int = 5000) -> DataFrame:
+    """Sets of two or more extra toppings that many pizzas hold, whatever else those pizzas have.
+
+    A set is listed if at least `min_pizzas` pizzas hold it, and at least one in `one_in`
+    of the pizzas with any known extra. Frequent sets are found by parallel FP-growth,
+    which does not build candidates that no pizza holds.
+    """
+    known = toppings.select("topping_id", "topping_name")
+    ensure_checkpoint_dir(lines.sparkSession)
+    # Equal lists are read once, and each pizza then takes the extras of its list.
+    lists = (lines.select("extras").where(F.col("extras").isNotNull()).distinct()
+             .select("extras", F.explode(F.array_distinct(id_list("extras"))).alias("topping_id"))
+             .join(known, "topping_id", "left_semi").groupBy("extras").agg(F.collect_set("topping_id").alias("items")))
+    pizzas = lines.select("extras").join(lists, "extras").select("items").checkpoint()
+    total = pizzas.count()
+    needed = max(min_pizzas, -(-total // one_in))
+    # Half a pizza less keeps rounding from asking for one too many.
+    found = (FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(pizzas).freqItemsets
+             .where((F.size("items") > 1) & (F.col("freq") >= needed)))
+    named = (found.select(F.array_sort("items").alias("set"), "freq").select("set", "freq", F.posexplode("set").alias("place", "topping_id"))
+             .join(known, "topping_id").groupBy("set", "freq").agg(F.array_sort(F.collect_list(F.struct("place", "topping_name"))).alias("names")))
+    return named.select(F.array_join(F.transform("set", lambda i: i.cast("string")), ", ").alias("topping_ids"),
+                        F.array_join(F.transform("names", lambda n: n["topping_name"]), ", ").alias("toppings"),
+                        F.size("set").alias("n_toppings"), F.col("freq").alias("n_pizzas"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 

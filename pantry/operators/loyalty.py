@@ -11,7 +11,11 @@ already-aggregated rows, whose groups are bounded by the menu or the calendar.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -324,6 +328,54 @@ def membership_effect(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         "join_month", "n_members", *map(mean, ("visits_before", "visits_after", "spend_before", "spend_after")))
 
 
+def recommend_items(purchases: DataFrame, menu: DataFrame, cutoff: str | dt.date = "2021-12-01", k: int = 3) -> DataFrame:
+    """Per customer, the k items not bought before `cutoff` that buyers of the same items bought most.
+
+    An item's score adds up, over everything the customer bought, the share of its buyers
+    who also bought that item, and the share of all customers who did; equal scores go by
+    name. The shares make a square table over the item names, which the menu bounds, so
+    each task holds it and scores its customers by one matrix product.
+    """
+    known = (sales(purchases, menu).where((F.col("order_date") < F.lit(cutoff).cast("date")) & F.col("customer_id").isNotNull())
+             .groupBy("customer_id").agg(F.collect_set("product_name").alias("items")))
+    ensure_checkpoint_dir(purchases.sparkSession)
+    baskets = known.checkpoint()
+    names = sorted((r["item"] for r in baskets.select(F.explode("items").alias("item")).distinct().collect()), key=str.encode)
+
+    def bought(batch: pa.RecordBatch) -> np.ndarray:
+        """One row per customer and one column per name: 1 where the customer has bought it."""
+        items = batch.column("items")
+        held = np.zeros((batch.num_rows, len(names)))
+        held[np.repeat(np.arange(batch.num_rows), pc.list_value_length(items)), pc.index_in(items.flatten(), pa.array(names))] = 1
+        return held
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), len(names)))
+        for batch in batches:
+            held = bought(batch)
+            total += held.T @ held
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["pair", "n"])
+
+    pairs = baskets.mapInArrow(count_pairs, "pair bigint, n double").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    together = np.zeros(len(names) ** 2)
+    together[pairs["pair"]] = pairs["n"]
+    together = together.reshape(len(names), -1)
+    buyers = np.diag(together)
+    shares, popular = together / buyers[:, None], buyers / max(baskets.count(), 1)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = bought(batch)
+            scores = np.where(held > 0, -np.inf, np.round(held @ shares + popular, 9))
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            rows, ranks = np.nonzero(np.isfinite(np.take_along_axis(scores, order, 1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("customer_id").take(pa.array(rows)), pa.array((ranks + 1).astype(np.int32)), pa.array(names, pa.string()).take(pa.array(order[rows, ranks]))],
+                ["customer_id", "rank", "item"])
+
+    return baskets.mapInArrow(best, "customer_id string, rank int, item string")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 

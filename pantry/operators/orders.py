@@ -8,6 +8,8 @@ where they can, so the join with deliveries moves orders rather than pizzas.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,6 +217,78 @@ def repeat_orders(lines: DataFrame) -> DataFrame:
         (repeats / F.col("n_orders")).alias("repeat_share"))
 
 
+def forecast_daily_pizzas(lines: DataFrame, first_day: str | dt.date = "2021-12-01", horizon: int = 28,
+                          windows: tuple[int, ...] = (4, 8, 26)) -> DataFrame:
+    """Expected pizzas on each of `horizon` days from `first_day`, beside the pizzas really ordered.
+
+    The forecast is the mean level of recent weeks times the weekday's share over the
+    past year. How many weeks set the level is chosen from `windows` by a trial: each
+    forecasts the `horizon` days before `first_day` from the days before those, and the
+    one with the smallest error wins. Only days before `first_day` are learned from.
+    Days without orders count 0, and without any history the forecast is 0.
+    """
+    daily = (lines.where(F.col("order_time").isNotNull()).groupBy(F.to_date("order_time").alias("order_day"))
+             .agg(F.count(F.lit(1)).alias("n_items")))
+    start = F.lit(first_day).cast("date")
+    trial = F.date_sub(start, horizon)
+    past = (daily.select("order_day", "n_items", F.explode(F.array(trial, start)).alias("origin"))
+            .withColumn("age", F.datediff("origin", "order_day")).where(F.col("age").between(1, 364)))
+    weeks_known = F.ceil(F.max("age") / 7)
+    level = lambda weeks: F.sum(F.when(F.col("age") <= 7 * weeks, F.col("n_items"))) / (7 * F.least(F.lit(weeks), weeks_known))
+    levels = past.groupBy("origin").agg(F.sum("n_items").alias("n_year"), F.create_map(
+        *(part for weeks in windows for part in (F.lit(weeks), F.coalesce(level(weeks), F.lit(0.0))))).alias("levels"))
+    weekdays = past.groupBy("origin", F.dayofweek("order_day").alias("weekday")).agg(F.sum("n_items").alias("n_weekday"))
+
+    days = F.explode(F.sequence(trial, F.date_add(start, horizon - 1))).alias("order_day")
+    expected = F.element_at("levels", F.col("weeks")) * 7 * F.col("n_weekday") / F.col("n_year")
+    forecasts = (lines.sparkSession.range(1).select(days)
+                 .select("order_day", F.dayofweek("order_day").alias("weekday"), F.when(F.col("order_day") < start, trial).otherwise(start).alias("origin"),
+                         F.explode(F.array(*map(F.lit, windows))).alias("weeks"))
+                 .join(levels, "origin", "left").join(weekdays, ["origin", "weekday"], "left").join(daily, "order_day", "left")
+                 .select("order_day", "weeks", F.coalesce(expected, F.lit(0.0)).alias("forecast"), F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items")))
+    errors = forecasts.where(F.col("order_day") < start).groupBy("weeks").agg(F.avg(F.abs(F.col("forecast") - F.col("n_items"))).alias("error"))
+    best = errors.agg(F.min(F.struct("error", "weeks")).alias("best")).select("best.weeks").scalar()
+    return forecasts.where((F.col("order_day") >= start) & (F.col("weeks") == best)).select("order_day", "forecast", "n_items")
+
+
+def order_outcomes(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Orders with a customer and a time, and whether they are waiting, cancelled or delivered."""
+    orders = (lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"))
+              .where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()))
+    status = F.when(F.col("cancellation").isNull(), "delivered").otherwise("cancelled")
+    return (orders.join(runs.select("order_id", status.alias("outcome")), "order_id", "left")
+            .withColumn("outcome", F.coalesce("outcome", F.lit("waiting"))))
+
+
+def days_to_next_order(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per outcome of an order, how many days customers take to order again, as a survival table.
+
+    A wait that has not ended yet counts for as long as it is known to last, up to the
+    latest order of all. share_waiting is the product of the shares that did not order
+    at this and every shorter length. Of a customer's orders on one day, all but the last
+    are followed by another on that day; so waits are counted from one row per customer
+    and day, and no window holds all orders of a busy customer.
+    """
+    orders = order_outcomes(lines, runs).withColumn("day", F.to_date("order_time"))
+    counted = (orders.groupBy("customer_id", "day", "outcome").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("order_time", "order_id")).alias("last"))
+               .groupBy("customer_id", "day").agg(F.collect_list(F.struct("outcome", "n")).alias("counts"), F.max_by("outcome", "last").alias("last_outcome")))
+    # Few days and outcomes exist, whatever the number of orders.
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    latest = orders.agg(F.max("day")).scalar()
+    days = counted.withColumn("following", following)
+    same_day = days.select(F.explode("counts").alias("c"), "last_outcome").select(
+        F.col("c.outcome").alias("outcome"), F.lit(0).alias("wait_days"), F.lit(True).alias("ended"),
+        (F.col("c.n") - F.when(F.col("c.outcome") == F.col("last_outcome"), 1).otherwise(0)).alias("n"))
+    later = days.select(F.col("last_outcome").alias("outcome"), F.datediff(F.coalesce("following", latest), "day").alias("wait_days"),
+                        F.col("following").isNotNull().alias("ended"), F.lit(1).cast("long").alias("n"))
+    lengths = same_day.unionByName(later).groupBy("outcome", "wait_days").agg(
+        F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("ended"), F.col("n"))), F.lit(0)).alias("n_ordered"))
+    by_length = Window.partitionBy("outcome").orderBy("wait_days")
+    waits = lengths.withColumn("n_waits", F.sum("n").over(by_length.rowsBetween(0, Window.unboundedFollowing))).where("n_ordered > 0")
+    stays = F.product(1 - F.col("n_ordered") / F.col("n_waits")).over(by_length)
+    return waits.select("outcome", "wait_days", "n_waits", "n_ordered", stays.alias("share_waiting"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -288,3 +362,16 @@ a AS (SELECT DISTINCT order_id FROM r WHERE again)
 SELECT customer_id, count(*) AS n_orders, min(gap) / 86400e6 AS min_gap_days, avg(gap) / 86400e6 AS avg_gap_days,
   max(gap) / 86400e6 AS max_gap_days, count(a.order_id) AS n_repeats, count(a.order_id) / count(*) AS repeat_share
 FROM g LEFT JOIN a ON g.order_id = a.order_id GROUP BY customer_id"""
+
+DAYS_TO_NEXT_ORDER_SQL = f"""
+WITH runs AS ({DELIVERIES_SQL}),
+o AS (SELECT order_id, min(customer_id) AS c, min(order_time) AS t FROM customer_orders GROUP BY order_id
+  HAVING c IS NOT NULL AND t IS NOT NULL),
+w AS (SELECT CASE WHEN r.order_id IS NULL THEN 'waiting' WHEN r.cancellation IS NULL THEN 'delivered' ELSE 'cancelled' END AS outcome,
+  CAST(t AS DATE) AS d, lead(CAST(t AS DATE)) OVER (PARTITION BY c ORDER BY t, o.order_id) AS nxt FROM o LEFT JOIN runs r ON o.order_id = r.order_id),
+g AS (SELECT outcome, datediff('day', d, coalesce(nxt, (SELECT max(d) FROM w))) AS wait_days, count(*) AS n, count(nxt) AS e
+  FROM w GROUP BY 1, 2),
+s AS (SELECT outcome, CAST(wait_days AS INTEGER) AS wait_days, e,
+  CAST(sum(n) OVER (PARTITION BY outcome ORDER BY wait_days DESC) AS BIGINT) AS n_waits FROM g)
+SELECT outcome, wait_days, n_waits, e AS n_ordered,
+  product(1 - e / n_waits) OVER (PARTITION BY outcome ORDER BY wait_days) AS share_waiting FROM s WHERE e > 0"""

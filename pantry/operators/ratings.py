@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.functions import round_ratio, seconds_between
@@ -66,6 +66,32 @@ def delivery_report(lines: DataFrame, runs: DataFrame, kept_ratings: DataFrame)
                     wait.alias("wait_mins"), "duration_mins", speed.alias("avg_speed_kmh"), "n_pizzas")
 
 
+def courier_service_slips(kept_ratings: DataFrame, runs: DataFrame, min_score: float = 4.5) -> DataFrame:
+    """Per courier, the day from which ratings were worst compared with those before, and whether that is more than chance.
+
+    Every day with ratings splits a courier's ratings in two; its score is the fall of
+    the mean, in standard errors. The earliest day of the highest score is reported.
+    Sums are carried from day to day, so a window holds days, not ratings.
+    """
+    picked_up = runs.where(F.col("pickup_time").isNotNull()).select("order_id", F.to_date("pickup_time").alias("day"))
+    daily = kept_ratings.select("order_id", "runner_id", "rating").join(picked_up, "order_id").groupBy("runner_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") * F.col("rating")).alias("squares"))
+    courier = Window.partitionBy("runner_id")
+    before = courier.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    split = daily.select("runner_id", "day", *(F.sum(c).over(w).alias(name) for c, w, name in (
+        ("n", before, "n1"), ("total", before, "t1"), ("n", courier, "n"), ("total", courier, "t"), ("squares", courier, "q"))))
+    n1, t1, n, t = (F.col(c) for c in ("n1", "t1", "n", "t"))
+    # n times the sum of squares less the square of the sum is a whole number, and 0 only when all ratings are equal.
+    spread = n * F.col("q") - t * t
+    mean1, mean2 = t1 / n1, (t - t1) / (n - n1)
+    error = F.sqrt(spread) / n * F.sqrt(1 / n1 + 1 / (n - n1))
+    scored = split.where(n1.isNotNull() & (spread > 0)).select(
+        "runner_id", F.col("day").alias("change_day"), mean1.alias("avg_before"), mean2.alias("avg_after"), ((mean1 - mean2) / error).alias("score"))
+    tied = scored.withColumn("highest", F.max("score").over(courier)).where(F.col("score") >= F.col("highest") - 1e-9)
+    first = tied.groupBy("runner_id").agg(F.min_by(F.struct("change_day", "avg_before", "avg_after", "score"), "change_day").alias("first"))
+    return first.select("runner_id", "first.*", (F.col("first.score") >= min_score).alias("slipped"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -91,3 +117,16 @@ LEFT JOIN kept k ON o.order_id = k.order_id"""
 RATING_TRENDS_SQL = f"""
 SELECT runner_id, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_ratings,
   avg(rating) AS avg_rating FROM ({KEPT_RATINGS_SQL}) GROUP BY 1, 2"""
+
+COURIER_SERVICE_SLIPS_SQL = f"""
+WITH k AS (SELECT k.runner_id, CAST(r.pickup_time AS DATE) AS day, k.rating FROM ({KEPT_RATINGS_SQL}) k
+  JOIN ({DELIVERIES_SQL}) r ON r.order_id = k.order_id WHERE r.pickup_time IS NOT NULL),
+s AS (SELECT runner_id, stddev_pop(rating) AS s FROM k GROUP BY runner_id HAVING min(rating) < max(rating)),
+d AS (SELECT DISTINCT runner_id, day FROM k),
+c AS (SELECT d.runner_id, d.day, avg(rating) FILTER (k.day < d.day) AS m1, avg(rating) FILTER (k.day >= d.day) AS m2,
+  count(*) FILTER (k.day < d.day) AS n1, count(*) FILTER (k.day >= d.day) AS n2, any_value(s.s) AS s
+  FROM d JOIN k ON k.runner_id = d.runner_id JOIN s ON s.runner_id = d.runner_id GROUP BY d.runner_id, d.day HAVING n1 > 0),
+z AS (SELECT *, (m1 - m2) / (s * sqrt(1 / n1 + 1 / n2)) AS score FROM c),
+b AS (SELECT *, max(score) OVER (PARTITION BY runner_id) AS top FROM z)
+SELECT runner_id, day AS change_day, m1 AS avg_before, m2 AS avg_after, score, score >= 4.5 AS slipped
+FROM b WHERE score >= top - 1e-9 QUALIFY row_number() OVER (PARTITION BY runner_id ORDER BY day) = 1"""

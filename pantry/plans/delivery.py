@@ -339,3 +339,37 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
 def repeat_orders(spark: SparkSession, root: str) -> DataFrame:
     """Days between a customer's orders, and the share of orders that repeat an earlier pizza choice."""
     return orders.repeat_orders(feed(spark, root, "customer_orders"))
+
+
+def days_to_next_order(spark: SparkSession, root: str) -> DataFrame:
+    """How many days pass until customers order again, after delivered, cancelled and waiting orders."""
+    return orders.days_to_next_order(feed(spark, root, "customer_orders"), runs(spark, root))
+
+
+def forecast_daily_pizzas(spark: SparkSession, root: str) -> DataFrame:
+    """Pizzas expected on each of the 28 days from 1 December 2021, beside those ordered."""
+    return orders.forecast_daily_pizzas(feed(spark, root, "customer_orders"))
+
+
+# Couriers over time ---------------------------------------------------------------
+
+def courier_speed_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each courier gets faster or slower, in km per hour per 30 days."""
+    return couriers.courier_speed_trend(runs(spark, root))
+
+
+def courier_orders_at_once(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that each courier has under way at the same time, per day."""
+    return couriers.courier_orders_at_once(runs(spark, root))
+
+
+def courier_service_slips(spark: SparkSession, root: str) -> DataFrame:
+    """The day from which each courier's ratings were worse than before, and whether that is more than chance."""
+    with staged(runs(spark, root), spark, root, "deliveries") as deliveries:
+        kept = ratings.record_delivery_ratings(feed(spark, root, "ratings"), deliveries)
+        return publish(ratings.courier_service_slips(kept, deliveries), spark, root, "courier_service_slips")
+
+
+def extras_chosen_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of extra toppings that customers often add to one pizza."""
+    return ingredients.extras_chosen_together(lines(spark, root), _toppings(spark, root))

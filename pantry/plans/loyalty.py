@@ -135,3 +135,8 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def membership_effect(spark: SparkSession, root: str) -> DataFrame:
     """Members' mean visit days and spend in the eight weeks before and after joining, per month of joining."""
     return op.membership_effect(*_pmm(spark, root))
+
+
+def recommend_items(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three items for every customer of the time before December 2021 that they had not bought until then."""
+    return op.recommend_items(*_pm(spark, root))

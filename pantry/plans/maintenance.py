@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pantry.functions import blank_missing
-from pantry.operators import catalog
+from pantry.operators import audit, catalog
 from pantry.operators.cleaning import DELIVERIES, DELIVERIES_SQL, NORMALIZE_RECIPES_SQL, clean_deliveries
 from pantry.plans.common import bridge, feed, feed_time, lines, publish, runs, table_path
 from pantry.sources.feeds import FEED_SCHEMAS, feed_path
@@ -115,6 +115,11 @@ def update_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return publish(update_columns(_stored(spark, root, "customer_orders"), blanked), spark, root, "raw", "customer_orders")
 
 
+def audit_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Sets every raw row that fails a check aside in the quarantine table (replaced on rerun); returns their number per check."""
+    return audit.count_by_check(publish(audit.failing_rows({name: feed(spark, root, name) for name in FEED_SCHEMAS}), spark, root, "quarantine"))
+
+
 def add_product(spark: SparkSession, root: str, pizza_name: str = "Supreme") -> DataFrame:
     """Store the catalogue with a pizza carrying every topping; returns the extended bridge.
 

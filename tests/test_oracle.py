@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pantry.operators import cleaning, couriers, ingredients, loyalty, orders, pricing, ratings
+from pantry.operators import audit, cleaning, couriers, ingredients, loyalty, orders, pricing, ratings
 from pantry.plans import delivery, live, loyalty as lj, maintenance
 from pantry.streaming import live as stream
 from tests.conftest import data_dir
@@ -88,6 +88,11 @@ CASES = [
     (live.stream_order_volume, stream.STREAM_ORDER_VOLUME_SQL),
     (live.stream_order_status, stream.STREAM_ORDER_STATUS_SQL),
     (lj.pre_member_purchases, loyalty.PRE_MEMBER_PURCHASES_SQL),
+    (maintenance.audit_raw_feeds, audit.AUDIT_RAW_FEEDS_SQL),
+    (delivery.days_to_next_order, orders.DAYS_TO_NEXT_ORDER_SQL),
+    (delivery.courier_speed_trend, couriers.COURIER_SPEED_TREND_SQL),
+    (delivery.courier_orders_at_once, couriers.COURIER_ORDERS_AT_ONCE_SQL),
+    (delivery.courier_service_slips, ratings.COURIER_SERVICE_SLIPS_SQL),
 ]
 ORDERED = {delivery.speed_by_delivery, delivery.volume_by_weekday}
 
