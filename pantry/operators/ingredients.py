@@ -156,16 +156,21 @@ def _line_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame, how:
     return _join_null_safe(named, list_names(numbered, toppings), LISTS, "left")
 
 
+def _lines_with_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame, column: str, name: str) -> DataFrame:
+    """Lines of known pizzas whose list in `column` has a known topping, with the names of that list alone."""
+    listed = _bounded(_frozen(name_lists(numbered, column, toppings).withColumnRenamed("_names", name)))
+    return (numbered.join(listed, column).join(names.select("pizza_id", "pizza_name"), "pizza_id")
+            .select("row_id", "order_id", "pizza_name", name))
+
+
 def exclusion_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Lines with at least one known exclusion and their excluded topping names."""
-    return (_line_names(numbered, names, toppings).where(F.col("exclusion_name").isNotNull())
-            .select("row_id", "order_id", "pizza_name", "exclusion_name"))
+    return _lines_with_names(numbered, names, toppings, "exclusions", "exclusion_name")
 
 
 def extra_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Lines with at least one known extra and their extra topping names."""
-    return (_line_names(numbered, names, toppings).where(F.col("extra_name").isNotNull())
-            .select("row_id", "order_id", "pizza_name", "extra_name"))
+    return _lines_with_names(numbered, names, toppings, "extras", "extra_name")
 
 
 def unmodified_lines(numbered: DataFrame, names: DataFrame) -> DataFrame:
@@ -275,25 +280,16 @@ def topping_demand_by_week(lines: DataFrame, runs: DataFrame, bridge: DataFrame,
     return usage.where(F.col("quantity") > 0).select("week_start", "topping_id", "topping_name", "quantity")
 
 
-def approx_top_toppings(lines: DataFrame, support: float = 0.01, slack: float = 0.9) -> DataFrame:
+def approx_top_toppings(lines: DataFrame, support: float = 0.01, tracked: int = 8192) -> DataFrame:
     """Extra toppings requested at least `support` x N times, N being all listed extra ids.
 
-    Candidates come from ``freqItems`` at threshold ``support * slack``: one
-    pass keeping at most 1 / (support * slack) counters per partition, which
-    never misses an id above the threshold but may add some below it. The
-    candidate list is therefore bounded by 1 / (support * slack) rows, so it is
-    broadcast; only candidate ids are then counted, exactly, and kept when
-    their count reaches support x N.
+    One pass keeps a sketch of `tracked` counters. Its counts are never too low, and too
+    high by at most 3.5 / `tracked` x N; up to three quarters as many ids are counted exactly.
     """
-    ids = explode_modifiers(lines, "extras").select("topping_id")
-    column = "topping_id_freqItems"
-    candidates = ids.freqItems(["topping_id"], support * slack).select(
-        F.explode(column).alias("topping_id"))
-    counts = (ids.join(F.broadcast(candidates), "topping_id", "left_semi")
-              .groupBy("topping_id").agg(F.count(F.lit(1)).alias("_n")))
-    total = ids.agg(F.count(F.lit(1))).scalar()
-    return (counts.where(F.col("_n") >= F.lit(support) * total)
-            .select("topping_id", F.col("_n").cast("double").alias("est_count")))
+    most = int(1 / support) + 1
+    found = explode_modifiers(lines, "extras").agg(F.expr(f"approx_top_k(topping_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.lit(support) * F.col("n"))
+            .select("t.item", F.col("t.count").cast("double").alias("est_count")).withColumnRenamed("item", "topping_id"))
 
 
 def extras_chosen_together(lines: DataFrame, toppings: DataFrame, min_pizzas: int = 5, one_in: int = 5000) -> DataFrame:
