@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,56 +36,67 @@ AGAINST_NAMES = frozenset("ad ads advert advertisement banner sponsor sponsored
 FOR_NAMES = frozenset("article content post entry story main body text".split())
 
 
+# Inside an article, a header holds its title.
+TITLE_NAMES = frozenset(("header", "head"))
+
+
 @dataclass
 class Block:
     text: str
-    path: tuple[int, ...]
+    element: int
     score: int
+    link_share: float
 
 
 @dataclass
 class Element:
     parent: int
+    depth: int
     name: str
-    named_against: bool
+    against: frozenset[str]
     named_for: bool
 
 
-def element_scores(elements: list[Element], blocks: list[Block]) -> list[int]:
-    """What each element and all around it say about their text, above 0 for content.
+def score_elements(elements: list[Element], blocks: list[Block]) -> tuple[list[int], list[bool]]:
+    """What each element and all around it say about their text, above 0 for content, and whether it lies in the article.
 
     Names such as "has-sidebar" on an element around the article tell of the layout of
-    the page, so they do not count against its text. The article is the `main` element,
-    and the `article` element with the most text that is not itself named boilerplate.
+    the page, so they do not count against its text. The article is the `article`
+    element with the most text that is not itself named boilerplate, or else `main`.
     """
     amount = [0] * len(elements)
     for block in blocks:
-        for n in block.path:
-            amount[n] += len(block.text)
-    centres = [n for n, e in enumerate(elements) if e.name == "main"]
-    articles = [n for n, e in enumerate(elements) if e.name == "article" and not e.named_against]
+        amount[block.element] += len(block.text)
+    for n in range(len(elements) - 1, 0, -1):  # an element comes after its parent
+        amount[elements[n].parent] += amount[n]
+    mains = [n for n, e in enumerate(elements) if e.name == "main"]
+    articles = [n for n, e in enumerate(elements) if e.name == "article" and not e.against]
+    centres = [max(articles, key=amount.__getitem__)] if articles else []
     around: set[int] = set()
-    for n in centres + ([max(articles, key=amount.__getitem__)] if articles else []):
+    for n in mains + centres:
         n = elements[n].parent
         while n and n not in around:
             around.add(n)
             n = elements[n].parent
-    scores = [-6]
+    scores, inside = [-6], [False]
     for n, e in enumerate(elements[1:], 1):
-        score = scores[e.parent]
-        if e.name in AGAINST or e.named_against and n not in around and e.name not in ("html", "body", "main"):
+        score, within = scores[e.parent], inside[e.parent]
+        against = ({e.name} & AGAINST) | (e.against if n not in around and e.name not in ("html", "body", "main") else frozenset())
+        if against - TITLE_NAMES if within else against:
             score -= 60
         elif e.name in FOR or e.named_for:
             score += 20
         scores.append(max(-120, min(score, 40)))
-    return scores
+        inside.append(within or n in (centres or mains))
+    return scores, inside
 
 
-def page_blocks(page: str) -> list[Block]:
-    """Blocks of visible text with their element path and the classifier's score, above 0 for content."""
+def page_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of visible text with the classifier's score, above 0 for content, and the elements of the page."""
     blocks: list[Block] = []
-    elements = [Element(0, "", False, False)]  # the first stands for the page
+    elements = [Element(0, 0, "", frozenset(), False)]  # the first stands for the page
     stack: list[tuple[str, int]] = []  # name and number of the open elements
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     linked = inside_link = size = 0
 
@@ -93,9 +104,8 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked, size
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            share = linked / max(size, 1)
-            score = (-30 if share > 0.6 else 4) + min(len(text) // 40, 6) + (3 if text[-1] in ".!?:\"" else 0)
-            blocks.append(Block(text, tuple(n for _, n in stack), score))
+            score = 4 + min(len(text) // 40, 6) + (3 if text[-1] in ".!?:\"" else 0)
+            blocks.append(Block(text, stack[-1][1] if stack else 0, score, linked / max(size, 1)))
         parts.clear()
         linked = size = 0
 
@@ -119,23 +129,40 @@ def page_blocks(page: str) -> list[Block]:
         close()
         inside_link = 0
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while still_open[name]:
+                closed, _ = stack.pop()
+                still_open[closed] -= 1
+                if closed == name:
+                    break
             continue
         if stack and (stack[-1][0] in CLOSED_BY_BLOCK or name in CLOSED_BY_SAME and stack[-1][0] == name):
-            stack.pop()
+            still_open[stack.pop()[0]] -= 1
         if name in VOID or m[4].endswith("/"):
             continue
         words = {w for found in _LABEL.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if m[4] else set()
-        elements.append(Element(stack[-1][1] if stack else 0, name, bool(words & AGAINST_NAMES), bool(words & FOR_NAMES)))
+        parent = stack[-1][1] if stack else 0
+        elements.append(Element(parent, elements[parent].depth + 1, name, frozenset(words & AGAINST_NAMES), bool(words & FOR_NAMES)))
         stack.append((name, len(elements) - 1))
+        still_open[name] += 1
     parts.append(page[at:])
     close()
-    scores = element_scores(elements, blocks)
+    scores, inside = score_elements(elements, blocks)
     for block in blocks:
-        block.score += scores[block.path[-1]] if block.path else 0
-    return blocks
+        # Links speak against a block, but an article may list links or link whole paragraphs.
+        block.score += (scores[block.element] if block.element else 0) - (34 if block.link_share > 0.6 and not inside[block.element] else 0)
+    return blocks, elements
+
+
+def steps_apart(elements: list[Element], a: int, b: int) -> int:
+    """Elements to leave and enter on the way from one to the other."""
+    steps = 0
+    while a != b:
+        if elements[a].depth >= elements[b].depth:
+            a = elements[a].parent
+        else:
+            b = elements[b].parent
+        steps += 1
+    return steps
 
 
 def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -188,15 +215,12 @@ def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bo
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one line each; empty for null or where there is none."""
-    blocks = page_blocks(page or "")
+    blocks, elements = page_blocks(page or "")
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        parent = block.path[:-1]
+        parent = elements[block.element].parent if block.element else -1
         if i:
-            before = blocks[i - 1].path
-            common = next((k for k, (a, b) in enumerate(zip(before, block.path)) if a != b), min(len(before), len(block.path)))
-            apart = len(before) + len(block.path) - 2 * common
-            edges.append((i - 1, i, 8 if apart <= 2 else 2))
+            edges.append((i - 1, i, 8 if steps_apart(elements, blocks[i - 1].element, block.element) <= 2 else 2))
         if parent in last and last[parent] < i - 1:
             edges.append((last[parent], i, 4))
         last[parent] = i
@@ -205,6 +229,6 @@ def main_text(page: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, keep_html: bool = True) -> DataFrame:
-    """pages with `text`, the main text of the whole `html`."""
+    """pages with `text`, the main text of the whole `html`; empty where html is null or holds no article."""
     return append_columns(pages, "text string", lambda column: [pa.array([main_text(p.as_py()) for p in column], pa.string())],
                           text="html", keep_text=keep_html)

@@ -60,17 +60,27 @@ def evidence(value: Column) -> Column:
     runs = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0"))
     changes = (runs - 1 - (n - 1) * CHANGE) / F.sqrt((n - 1) * CHANGE * (1 - CHANGE))
 
-    codes = F.transform(F.sequence(F.lit(1), F.length(value)),
-                        lambda i: F.position(F.substring(value, i, F.lit(1)), F.lit(ALPHABET)).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda a, b: a + b) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, b: a + (b - mean) * (b - mean))
-    joint = F.aggregate(F.zip_with(F.slice(codes, F.lit(1), F.length(value) - 1), F.slice(codes, F.lit(2), F.length(value) - 1),
-                                   lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda a, b: a + b)
-    # Ordinary strings keep to one kind of character for long, which correlates neighbours.
-    loose = (0.5 - joint / F.greatest(spread, F.lit(1e-9))) * F.sqrt(n - 1) / 2
+    # One pass over the characters adds up all that the correlation of neighbours needs.
+    def step(state: Column, c: Column) -> Column:
+        code = F.position(c, F.lit(ALPHABET)).cast("double")
+        return F.when(c == "", state).otherwise(F.struct(
+            F.when(state["first"] == 0, code).otherwise(state["first"]).alias("first"), code.alias("last"),
+            (state["total"] + code).alias("total"), (state["squares"] + code * code).alias("squares"),
+            (state["products"] + state["last"] * code).alias("products")))
+
+    def loose_neighbours(state: Column) -> Column:
+        mean = state["total"] / n
+        spread = state["squares"] - state["total"] * mean
+        joint = state["products"] - mean * (2 * state["total"] - state["first"] - state["last"]) + (n - 1) * mean * mean
+        # Ordinary strings keep to one kind of character for long, which correlates neighbours.
+        return (0.5 - joint / F.greatest(spread, F.lit(1e-9))) * F.sqrt(n - 1) / 2
+
+    start = F.struct(*(F.lit(0.0).alias(name) for name in ("first", "last", "total", "squares", "products")))
+    loose = F.aggregate(F.split(value, ""), start, step, loose_neighbours)
 
     z = (F.least(evenness, F.lit(20.0)) + F.least(changes, F.lit(20.0)) + F.least(loose, F.lit(20.0))) / F.sqrt(F.lit(3.0))
-    return F.least(F.when(z > 0, F.floor((z * z / 2 + 0.693) / 2.302585 * 10)).otherwise(0), F.lit(STEPS)).cast("int")
+    tenths = lambda z: F.least(F.when(z > 0, F.floor((z * z / 2 + 0.693) / 2.302585 * 10)).otherwise(0), F.lit(STEPS)).cast("int")
+    return F.get(F.transform(F.array(z), tenths), F.lit(0))  # so that z is worked out once
 
 
 def _long_strings(text: Column, strict: Column) -> Column:
