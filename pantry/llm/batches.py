@@ -46,3 +46,12 @@ def append_columns(df: DataFrame, columns: str,
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, kept + fields.names)
 
     return df.mapInArrow(run, schema)
+
+
+def about(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
+    """A random part of df of about `rows` rows, however many partitions they come from; all if there are fewer.
+
+    The same rows are drawn again from the same partitions.
+    """
+    share = rows / max(df.count(), 1)
+    return df if share >= 1 else df.sample(share, seed)

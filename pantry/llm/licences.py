@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantry.llm.batches import pieces
+from pantry.llm.batches import about, pieces
 from pantry.llm.words import hash_words, mix, text_bytes
 
 UNKNOWN = "unknown"
@@ -41,10 +41,28 @@ NOTICES = {
              "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
              "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
+    "isc": ["Released under the ISC License.", "Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "unlicense": ["Released under the Unlicense.", "This is free and unencumbered software released into the public domain."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
+# Short identifiers, as in source files.
+IDENTIFIERS = {"apache-2.0": "Apache-2.0", "mit": "MIT", "bsd": "BSD-3-Clause", "gpl-3.0": "GPL-3.0-only", "gpl-2.0": "GPL-2.0-only",
+               "lgpl": "LGPL-2.1-only", "mpl-2.0": "MPL-2.0", "isc": "ISC", "unlicense": "Unlicense", "cc-by": "CC-BY-4.0",
+               "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nc": "CC-BY-NC-4.0"}
+for _family, _identifier in IDENTIFIERS.items():
+    NOTICES[_family].append(f"SPDX-License-Identifier: {_identifier}")
+# Words that tell licences apart which share most of their notice. A notice must hold one group of its family, and none of
+# the other words.
+TELLING = {"apache-2.0": ["apache 2"], "mit": ["mit", "permission granted"], "bsd": ["bsd", "redistribution"], "gpl-3.0": ["general 3", "gpl 3"],
+           "gpl-2.0": ["general 2", "gpl 2"], "lgpl": ["lesser", "lgpl"], "mpl-2.0": ["mozilla 2", "mpl 2"], "isc": ["isc", "permission fee"],
+           "unlicense": ["unlicense", "unencumbered"], "cc-by": ["by", "attribution"], "cc-by-sa": ["sa", "sharealike"],
+           "cc-by-nc": ["nc", "noncommercial"]}
+APART = "affero agpl eclipse epl nd noderivatives noderivs lesser lgpl mozilla mpl apache sa sharealike nc noncommercial".split()
 # Phrases that speak of a licence without naming one.
 CUES = ["licensed under", "released under the", "under the terms of the", "the license", "a license", "public license", "all rights reserved"]
 MAX_ORDINARY = 2_000
@@ -119,6 +137,10 @@ class LicenceModel:
         grams = lambda t: word_grams(pa.array([t])).hashes
         self.notices = [[np.unique(grams(n)) for n in NOTICES[f]] for f in self.families]
         self.cues = np.array([grams(c)[-1] for c in CUES])
+        one = lambda word: grams(word)[0]
+        self.telling = [[np.array([one(w) for w in group.split()]) for group in TELLING[f]] for f in self.families]
+        own = [{w for group in TELLING[f] for w in group.split()} for f in self.families]
+        self.foreign = [np.array([one(w) for w in APART if w not in words]) for words in own]
         # Of every notice: which grams it has, and how many words it may take up with a few others among them.
         self.parts = [(np.isin(self.grams, grams(n)), len(n.split()) * 5 // 4 + 3) for f in self.families for n in NOTICES[f]]
 
@@ -145,7 +167,12 @@ class LicenceModel:
         held = self.grams[x > 0]
         return max((float(inside.mean()), int(inside.sum())) for n in self.notices[family] for inside in [np.isin(n, held)])
 
-    def _wrapped(self, grams: Grams, gram: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int, int, float, float]]:
+    def _tells(self, family: int, grams: Grams, first: int, last: int) -> bool:
+        """Whether the words from first to last, and one on either side, tell the family from its likes."""
+        words = grams.hashes[max(first - 1, 0):last + 2]  # the hashes begin with those of single words
+        return any(np.isin(group, words).all() for group in self.telling[family]) and not np.isin(self.foreign[family], words).any()
+
+    def _wrapped(self, grams: Grams, gram: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int, str, float, float]]:
         """(first word, last word, family, probability, overlap) of the notices that run over line ends."""
         order = np.lexsort((start, gram))
         gram, start, end = gram[order], start[order], end[order]
@@ -195,7 +222,8 @@ class LicenceModel:
             family = int(p.argmax())
             overlap, held = self._overlap(family, x)
             if p[family] >= self.needed and overlap >= NEEDED_OVERLAP:
-                sure.append((-held, a, b, family, float(p[family]), overlap))
+                name = self.families[family] if self._tells(family, grams, a, b) else UNKNOWN
+                sure.append((-held, a, b, name, float(p[family]), overlap))
         # Of notices that share words the fullest one counts.
         taken, kept = np.zeros(size, bool), []
         for _, a, b, *rest in sorted(sure):
@@ -217,7 +245,7 @@ class LicenceModel:
         for a, b, family, p, overlap in self._wrapped(grams, at, grams.start[found], grams.end[found]):
             covered[a:b + 1] = True
             told.update(range(int(line[a]), int(line[b]) + 1))
-            yield *place(line[a]), self.families[family], p, overlap
+            yield *place(line[a]), family, p, overlap
         # The other words are judged line by line.
         free = ~covered[grams.start] & ~covered[grams.end]
         cued = np.unique(line[grams.start[free & np.isin(grams.hashes, self.cues)]])
@@ -238,8 +266,10 @@ class LicenceModel:
             unclear = np.isin(part, cued)
             for i in np.flatnonzero((p[:, 1:].max(1) >= self.needed) | unclear):
                 overlap, _ = self._overlap(best[i], x[i])
-                sure = p[i, best[i] + 1] >= self.needed and overlap >= NEEDED_OVERLAP
-                if sure or unclear[i] and int(part[i]) not in told:
+                like = p[i, best[i] + 1] >= self.needed and overlap >= NEEDED_OVERLAP
+                known = start[single][row == i][mine[row == i]]
+                sure = like and self._tells(best[i], grams, int(known.min()), int(known.max()))
+                if like or unclear[i] and int(part[i]) not in told:
                     yield *place(part[i]), self.families[best[i]] if sure else UNKNOWN, float(p[i, best[i] + 1]), overlap
 
 
@@ -248,12 +278,13 @@ def find_licences(documents: DataFrame, max_ordinary: int = MAX_ORDINARY) -> Dat
 
     `paragraph` is the number of the line, from 0. A notice wrapped over several lines
     gives one row, with the line on which it begins; it ends at a line without words.
-    At most `max_ordinary` texts of the corpus, chosen by hash, serve as examples of
-    ordinary paragraphs. Null and empty texts give no rows.
+    About `max_ordinary` texts of the corpus, drawn at random, serve as examples of
+    ordinary paragraphs. A licence that shares its wording with a known family, but not
+    the words that tell that apart, is `unknown`. Null and empty texts give no rows.
     """
-    cue = r"(?i)licen[sc]e|rights reserved|redistribut"
-    sample = (documents.select(F.substring_index("text", "\n", 1).alias("line"), F.xxhash64("doc_id").alias("pick"))
-              .where(F.col("line").isNotNull() & ~F.col("line").rlike(cue)).orderBy("pick", "line").limit(max_ordinary))
+    cue = r"(?i)licen[sc]e|rights reserved|redistribut|hereby granted|public domain"
+    sample = (about(documents.select("text"), max_ordinary).select(F.substring_index("text", "\n", 1).alias("line"))
+              .where(F.col("line").isNotNull() & ~F.col("line").rlike(cue)).orderBy("line"))
     model = LicenceModel([row["line"] for row in sample.collect()])
     schema = T.StructType([documents.schema["doc_id"]]).add("paragraph", "integer").add("family", "string").add(
         "probability", "double").add("overlap", "double")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantry.llm.batches import append_columns
+from pantry.llm.batches import about, append_columns
 from pantry.llm.words import hash_ngrams, hash_words, text_bytes
 
 FEATURES = ("log_bytes", "upper", "digit", "symbol", "exclamation", "bar", "punctuation", "space", "line_feed",
@@ -165,12 +165,12 @@ def bucket(key: str, parts: int):
 def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
     """Learn from labelled documents outside the held-out fifth.
 
-    At most `max_rows` labels are used, chosen by a hash of their ids, so that
-    the fit takes a fixed time on one machine whatever the size of the corpus.
+    About `max_rows` labels are used, drawn at random, so that the fit takes a fixed
+    time on one machine whatever the size of the corpus.
     """
-    chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & (bucket("doc_id", 5) != 0))
-              .select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int").alias("label"))
-              .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(max_rows))
+    usable = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & (bucket("doc_id", 5) != 0))
+              .select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int").alias("label")))
+    chosen = about(usable, max_rows)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     measured = append_columns(rows.select("doc_id", "label", "text"), "measures array<double>",
                               lambda column: [pa.array(list(text_features(column)), pa.list_(pa.float64()))],

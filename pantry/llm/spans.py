@@ -66,16 +66,30 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
 
+# Characters in a block of a text that is cut at many places.
+BLOCK = 512
+
+
+def _piece(blocks: Column, start: Column, length: Column) -> Column:
+    """`length` characters from `start` of the text that is cut into `blocks`, without reading it from its beginning."""
+    first = F.floor(start / BLOCK).cast("int")
+    near = F.slice(blocks, first + 1, F.floor((start + length) / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, length)
+
+
 def hide(text: Column, spans: Column) -> Column:
     """text with every span replaced by its kind in square brackets; of overlapping spans the first names all."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state: Column, s: Column) -> Column:
-        apart = s["start"] >= state["at"]
-        added = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], F.array(added))).otherwise(state["out"]).alias("out"))
+    def cut(blocks: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            added = F.concat(_piece(blocks, state["at"], s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                            F.when(s["start"] >= state["at"], F.concat(state["out"], F.array(added))).otherwise(state["out"]).alias("out"))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+        rest = lambda state: F.concat(F.array_join(state["out"], ""), _piece(blocks, state["at"], F.greatest(F.size(blocks) * BLOCK - state["at"], F.lit(0))))
+        return F.aggregate(ordered, start, step, rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda state: F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, rest)).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.get(F.transform(F.array(blocks), cut), F.lit(0))).otherwise(text)
