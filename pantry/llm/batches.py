@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Rows are handed to a function in pieces of about this many text bytes, to bound its memory.
@@ -55,3 +56,13 @@ def about(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
     """
     share = rows / max(df.count(), 1)
     return df if share >= 1 else df.sample(share, seed)
+
+
+def wrapped(df: DataFrame, text: str = "text") -> DataFrame:
+    """df with all columns but its text in one struct `kept`, so that new columns cannot clash with them."""
+    return df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns if c != text)).alias("kept"), text)
+
+
+def unwrapped(columns: list[str], text: str = "text") -> list[Column]:
+    """The columns that ``wrapped`` put away, in their old order, beside the text."""
+    return [F.col(text) if c == text else F.col(f"kept.`{c}`") for c in columns]

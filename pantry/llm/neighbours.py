@@ -10,6 +10,7 @@ merged into its list.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 QUERY_BLOCK, CANDIDATE_BLOCK = 8000, 4096
 # Queries multiplied at a time, which bounds the product of two blocks.
 TILE = 512
-# Candidate blocks are dealt over this many tasks for each block of queries.
+# For each block of queries the candidate blocks are dealt over this many tasks, or as many as the square root of their number.
 SLICES = 8
 
 
@@ -114,12 +115,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     usable = (F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists("embedding", lambda x: x != 0))
+    slices = max(SLICES, math.ceil(math.sqrt(vectors.count() / CANDIDATE_BLOCK)))
     blocks = (_packed(vectors.where(usable), CANDIDATE_BLOCK, "candidate")
-              .withColumn("slice", F.pmod(F.xxhash64("candidate_ids"), F.lit(SLICES))))
+              .withColumn("slice", F.pmod(F.xxhash64("candidate_ids"), F.lit(slices))))
     asked = queries.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     # Partitions come out a little uneven, so a block may hold somewhat more.
     asked = (_packed(asked.repartition(-(-asked.count() // QUERY_BLOCK) or 1), QUERY_BLOCK * 5 // 4, "query")
-             .withColumn("query_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))))
+             .withColumn("query_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
     paired = (asked.join(blocks, F.col("query_slice") == F.col("slice"))
               .withColumn("task", F.xxhash64("query_ids", "slice")).repartition("task").sortWithinPartitions("task"))
 
