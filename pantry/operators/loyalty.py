@@ -376,6 +376,21 @@ def recommend_items(purchases: DataFrame, menu: DataFrame, cutoff: str | dt.date
     return baskets.mapInArrow(best, "customer_id string, rank int, item string")
 
 
+def monthly_sales_report(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Sales, buyers and revenue per month, item and membership, with all subtotals.
+
+    A column summed over is NULL. Sales are first added up per customer, day and item, so
+    that the eight groupings, which count buyers exactly, read those sums only.
+    """
+    per_day = (sales(purchases, menu).where(F.col("order_date").isNotNull()).groupBy("customer_id", "order_date", "product_name")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("spend")).join(member_dates(members), "customer_id", "left"))
+    member = F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N")
+    per_buyer = (per_day.groupBy(F.trunc("order_date", "month").alias("month"), F.col("product_name").alias("item"), member.alias("member"), "customer_id")
+                 .agg(F.sum("n").alias("n"), F.sum("spend").alias("spend")))
+    return per_buyer.cube("month", "item", "member").agg(
+        F.sum("n").alias("n_sold"), F.countDistinct("customer_id").alias("n_buyers"), F.coalesce(F.sum("spend"), F.lit(0)).alias("revenue"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -515,3 +530,10 @@ p AS (SELECT m.customer_id, m.join_date,
   FROM m LEFT JOIN {_SALES} s ON s.customer_id = m.customer_id GROUP BY m.customer_id, m.join_date)
 SELECT CAST(date_trunc('month', join_date) AS DATE) AS join_month, count(*) AS n_members, avg(vb) AS visits_before,
   avg(va) AS visits_after, avg(sb) AS spend_before, avg(sa) AS spend_after FROM p GROUP BY join_month"""
+
+MONTHLY_SALES_REPORT_SQL = f"""
+SELECT month, item, member, count(*) AS n_sold, count(DISTINCT customer_id) AS n_buyers, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue
+FROM (SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS month, s.product_name AS item, s.customer_id, s.price,
+    CASE WHEN m.join_date <= s.order_date THEN 'Y' ELSE 'N' END AS member
+  FROM {_SALES} s LEFT JOIN {_MEMBERS} m ON s.customer_id = m.customer_id WHERE s.order_date IS NOT NULL)
+GROUP BY CUBE (month, item, member) HAVING count(*) > 0"""

@@ -92,6 +92,24 @@ def courier_service_slips(kept_ratings: DataFrame, runs: DataFrame, min_score: f
     return first.select("runner_id", "first.*", (F.col("first.score") >= min_score).alias("slipped"))
 
 
+def comment_words(ratings: DataFrame) -> DataFrame:
+    """Per word of rating comments: comments that have it, and the mean rating with and without it.
+
+    A word is a run of letters and combining marks that begins with a letter, in lower
+    case. Repeated rows count once, and so does a word within its comment.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comment", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)), F.lower))
+    used = (ratings.where(F.col("rating").between(RATING_MIN, RATING_MAX) & F.col("comment").isNotNull()).distinct()
+            .select("rating", words.alias("words")).where(F.size("words") > 0))
+    whole = used.agg(F.count(F.lit(1)).alias("n_all"), F.sum("rating").alias("total_all"))
+    per_word = used.select("rating", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_comments"), F.sum("rating").alias("total"))
+    n_all, total_all = whole.select("n_all").scalar(), whole.select("total_all").scalar()
+    others = n_all - F.col("n_comments")
+    return per_word.select("word", "n_comments", (F.col("total") / F.col("n_comments")).alias("avg_rating"),
+                           ((total_all - F.col("total")) / F.when(others > 0, others)).alias("avg_without"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the tests as an oracle.
 
@@ -130,3 +148,10 @@ z AS (SELECT *, (m1 - m2) / (s * sqrt(1 / n1 + 1 / n2)) AS score FROM c),
 b AS (SELECT *, max(score) OVER (PARTITION BY runner_id) AS top FROM z)
 SELECT runner_id, day AS change_day, m1 AS avg_before, m2 AS avg_after, score, score >= 4.5 AS slipped
 FROM b WHERE score >= top - 1e-9 QUALIFY row_number() OVER (PARTITION BY runner_id ORDER BY day) = 1"""
+
+COMMENT_WORDS_SQL = """
+WITH u AS (SELECT row_number() OVER () AS r, rating, regexp_extract_all(comment, '\\p{L}[\\p{L}\\p{M}]*') AS w FROM (SELECT DISTINCT * FROM ratings)
+  WHERE rating BETWEEN 1 AND 5 AND len(regexp_extract_all(comment, '\\p{L}[\\p{L}\\p{M}]*')) > 0),
+d AS (SELECT DISTINCT r, rating, lower(unnest(w)) AS word FROM u)
+SELECT word, count(*) AS n_comments, avg(rating) AS avg_rating,
+  ((SELECT sum(rating) FROM u) - sum(rating)) / nullif((SELECT count(*) FROM u) - count(*), 0) AS avg_without FROM d GROUP BY word"""

@@ -373,3 +373,8 @@ def courier_service_slips(spark: SparkSession, root: str) -> DataFrame:
 def extras_chosen_together(spark: SparkSession, root: str) -> DataFrame:
     """Sets of extra toppings that customers often add to one pizza."""
     return ingredients.extras_chosen_together(lines(spark, root), _toppings(spark, root))
+
+
+def comment_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of rating comments with the ratings they go with."""
+    return ratings.comment_words(feed(spark, root, "ratings"))

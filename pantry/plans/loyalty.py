@@ -140,3 +140,8 @@ def membership_effect(spark: SparkSession, root: str) -> DataFrame:
 def recommend_items(spark: SparkSession, root: str) -> DataFrame:
     """Up to three items for every customer of the time before December 2021 that they had not bought until then."""
     return op.recommend_items(*_pm(spark, root))
+
+
+def monthly_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, buyers and revenue per month, item and membership, with all subtotals."""
+    return op.monthly_sales_report(*_pmm(spark, root))

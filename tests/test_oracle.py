@@ -88,6 +88,8 @@ CASES = [
     (live.stream_order_volume, stream.STREAM_ORDER_VOLUME_SQL),
     (live.stream_order_status, stream.STREAM_ORDER_STATUS_SQL),
     (lj.pre_member_purchases, loyalty.PRE_MEMBER_PURCHASES_SQL),
+    (lj.monthly_sales_report, loyalty.MONTHLY_SALES_REPORT_SQL),
+    (delivery.comment_words, ratings.COMMENT_WORDS_SQL),
     (maintenance.audit_raw_feeds, audit.AUDIT_RAW_FEEDS_SQL),
     (delivery.days_to_next_order, orders.DAYS_TO_NEXT_ORDER_SQL),
     (delivery.courier_speed_trend, couriers.COURIER_SPEED_TREND_SQL),
