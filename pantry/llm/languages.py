@@ -31,12 +31,18 @@ _letter = np.zeros(256, bool)
 _letter[65:91] = _letter[97:123] = True
 
 
-def _groups(data: np.ndarray) -> np.ndarray:
-    """A 16-bit code for the three bytes that end at each place, with A-Z lower-cased and all white space alike."""
+def _groups(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 16-bit code for the three bytes that end at each place, with A-Z lower-cased and all white space alike.
+
+    Every text counts as if white space came before it, whatever text precedes it in the batch.
+    """
     low = _lower[data]
     low[low < 33] = 32
-    before = np.concatenate([np.full(2, 32, np.uint32), low])
-    code = (before[:-2] * np.uint32(65599) + before[1:-1]) * np.uint32(65599) + low
+    last = np.concatenate([[np.uint32(32)], low])[:-1]
+    last[offsets[offsets < len(data)]] = 32
+    second = np.concatenate([[np.uint32(32)], last])[:-1]
+    second[offsets[offsets < len(data)]] = 32
+    code = (second * np.uint32(65599) + last) * np.uint32(65599) + low
     return ((code * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64)
 
 
@@ -76,7 +82,7 @@ class LanguageModel:
         full = np.flatnonzero((count > 0) & lettered)
         if not many or not len(full):
             return shares, lettered
-        codes = _groups(data)
+        codes = _groups(data, offsets)
         own = np.zeros(len(count), bool)
         own[full] = True
         kept = np.repeat(own, count)
@@ -113,7 +119,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
         for batch in batches:
             for part in pieces(batch, "text"):
                 data, offsets = text_bytes(part.column("text"))
-                codes = _groups(data)
+                codes = _groups(data, offsets)
                 names = part.column("lang").to_pylist()
                 for name in set(names):
                     rows = np.repeat(np.array([n == name for n in names]), np.diff(offsets))
