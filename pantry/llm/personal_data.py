@@ -4,9 +4,9 @@ Strict rules find e-mail addresses, network addresses, payment cards and phone
 numbers. Beside them, loose generators propose overlapping spans: anything around
 an at sign, and any grouping of seven digits or more, with and without its leading
 sign. Boosted trees score the proposals by their format and surroundings. They
-learn from the corpus itself: proposals that overlap a strict find are examples of
-personal data, the others are not. The score from which a proposal is redacted is
-calibrated on proposals the trees have not seen. The trees are fitted by Spark and
+learn from all texts of the corpus itself: proposals that overlap a strict find are
+examples of personal data, the others are not. The score from which a proposal is
+redacted is calibrated on proposals the trees have not seen. The trees are fitted by Spark and
 then written out as one SQL expression, so texts never leave the JVM.
 """
 
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.llm.batches import about, unwrapped, wrapped
+from pantry.llm.batches import unwrapped, wrapped
 from pantry.llm.spans import hide, no_spans, spans_of
 from pantry.session import ensure_checkpoint_dir
 
@@ -34,8 +34,6 @@ LOOSE_NUMBER = r"(?<![A-Za-z0-9])[0-9(][0-9 ()./-]{5,40}[0-9](?![A-Za-z0-9])"
 CONTEXT = r"(?i)\b(?:tel|phone|call|fax|mobile|e-?mail|contact|card|visa|account|ip|host)\b"
 FEATURES = ("digits", "length", "separators", "brackets", "dots", "dashes", "at", "dot_after_at", "luhn", "octets",
             "context", "sign_before", "groups")
-# About this many documents, drawn at random, give the proposals that train the trees.
-MAX_DOCUMENTS = 100_000
 PRECISION = 0.98
 
 
@@ -101,42 +99,50 @@ def _tree(node, measures: Column) -> Column:
                   _tree(node.leftChild(), measures)).otherwise(_tree(node.rightChild(), measures))
 
 
-def fit_proposals(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, precision: float = PRECISION):
-    """A function from measures to whether a proposal is redacted; None where the corpus gives no examples of both kinds."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    rows = (about(documents.select("text"), max_documents).where(F.col("text").rlike("[0-9@]"))
+def examples(documents: DataFrame) -> DataFrame:
+    """The proposals of all documents: label, measures, calibrates, and in `weight` how many are equal in these.
+
+    There are far fewer kinds of measures than proposals, so that fits over all texts stay small.
+    """
+    return (documents.select("text").where(F.col("text").rlike("[0-9@]"))
             .withColumn("strict", strict_spans(F.col("text")))
             .select(F.explode(proposals(F.col("text"), F.col("strict"))).alias("p"))
             .select("p.measures", F.col("p.known").cast("double").alias("label"), F.xxhash64("p.span.value", "p.span.start").alias("pick"))
-            .select("label", "measures", (F.pmod("pick", F.lit(4)) == 0).alias("calibrates")).checkpoint())
+            .groupBy("label", "measures", (F.pmod("pick", F.lit(4)) == 0).alias("calibrates")).agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+def fit_proposals(documents: DataFrame, precision: float = PRECISION):
+    """A function from measures to whether a proposal is redacted; None where the corpus gives no examples of both kinds."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    rows = examples(documents).checkpoint()
     training = rows.where("not calibrates")
     if training.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(labelCol="label", featuresCol="vector", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(
-        training.select("label", array_to_vector("measures").alias("vector")))
+    model = GBTClassifier(labelCol="label", featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(
+        training.select("label", "weight", array_to_vector("measures").alias("vector")))
     weights = model.treeWeights
 
     def margin(measures: Column) -> Column:
         return sum((_tree(tree._call_java("rootNode"), measures) * F.lit(float(w)) for tree, w in zip(model.trees, weights)), F.lit(0.0))
 
-    scored = rows.where("calibrates").select(F.round(margin(F.col("measures")), 3).alias("score"), "label")
-    levels = scored.groupBy("score").agg(F.sum("label").alias("good"), F.count("*").alias("all")).orderBy(F.desc("score")).collect()
+    scored = rows.where("calibrates").select(F.round(margin(F.col("measures")), 3).alias("score"), "label", "weight")
+    levels = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("all")).orderBy(F.desc("score")).collect()
     good = seen = 0
     threshold = None
-    for level in levels:  # at most one level for each calibration row
+    for level in levels:  # scores have three decimals, so there are few levels however many rows
         good, seen = good + level["good"], seen + level["all"]
         if good >= precision * seen:
             threshold = level["score"]
     return None if threshold is None else lambda measures: F.round(margin(measures), 3) >= F.lit(threshold)
 
 
-def find_personal_data(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def find_personal_data(documents: DataFrame) -> DataFrame:
     """documents with `strict_spans` and `added_spans`, arrays of kind, start, end and value.
 
     Added spans overlap no strict span. Null and empty texts have neither.
     Columns of these names are replaced.
     """
-    accept = fit_proposals(documents, max_documents)
+    accept = fit_proposals(documents)
     text = F.coalesce(F.col("text"), F.lit(""))
     found = documents.withColumn("strict_spans", strict_spans(text))
     if accept is None:
