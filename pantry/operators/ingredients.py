@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pantry.functions import id_list
 from pantry.operators.cleaning import DELIVERIES_SQL, LINES_SQL, explode_modifiers, id_tokens_sql
 from pantry.operators.orders import delivered_lines
-from pantry.session import ensure_checkpoint_dir
+from pantry.session import ensure_checkpoint_dir, partitions_for
 
 LINE_ORDER = ["order_time", "order_id", "pizza_id", "customer_id", "exclusions", "extras"]
-LISTS = ["exclusions", "extras"]
 COMBO = ["pizza_id", "exclusions", "extras"]
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -28,9 +27,9 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number lines 1..n by order time, then every other column, NULLs first.
 
-    A global sort range-partitions the lines (the partitioner samples the full
-    sort key, so one busy timestamp is split across partitions by the other
-    columns). Each row gets its partition index and position from
+    The lines are partitioned by range and sorted there (the partitioner samples
+    the full sort key, so one busy timestamp is split across partitions by the
+    other columns). Each row gets its partition index and position from
     ``monotonically_increasing_id``; the sorted rows are checkpointed so that
     both stay fixed, the per-partition counts (one row per partition) are
     turned into running offsets, and offset + position is the row number. No
@@ -40,7 +39,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     # Fully identical lines are interchangeable; their position in the input is a
     # last sort key so that many copies of one line still spread over partitions.
     keyed = lines.withColumn("_src", F.monotonically_increasing_id())
-    ordered = keyed.orderBy(*[F.asc_nulls_first(c) for c in LINE_ORDER], "_src").drop("_src")
+    order = [*(F.asc_nulls_first(c) for c in LINE_ORDER), F.asc("_src")]
+    ordered = keyed.repartitionByRange(partitions_for(lines), *order).sortWithinPartitions(*order).drop("_src")
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
@@ -71,10 +71,10 @@ def _frozen(small: DataFrame) -> DataFrame:
 def _bounded(frozen: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The frozen table marked for broadcast when its row count is within `max_rows`.
 
-    Beyond the bound the join stays a shuffle join, which AQE splits when a
-    key such as the all-NULL list pair is hot.
+    Beyond the bound the join is a shuffled hash join: tasks hold their part of this
+    table and let the order lines pass, however many of them share a list.
     """
-    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen.hint("shuffle_hash")
 
 
 def recipe_ingredients(bridge: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -139,27 +139,25 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
-def list_names(numbered: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Per distinct (exclusions, extras) pair: exclusion_name and extra_name (NULL when no known id)."""
-    pairs = _frozen(numbered.select(*LISTS).distinct())
-    exc = name_lists(pairs, "exclusions", toppings).withColumnRenamed("_names", "exclusion_name")
-    ext = name_lists(pairs, "extras", toppings).withColumnRenamed("_names", "extra_name")
-    return _bounded(_frozen(pairs.join(exc, "exclusions", "left").join(ext, "extras", "left")))
+def _listed_names(lines: DataFrame, column: str, toppings: DataFrame, name: str) -> DataFrame:
+    """The lists of `column` that have a known topping, with their names in `name`."""
+    return _bounded(_frozen(name_lists(lines, column, toppings).withColumnRenamed("_names", name)))
 
 
 def _line_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame, how: str = "inner") -> DataFrame:
-    """Numbered lines with pizza_name and their exclusion and extra name lists.
+    """Numbered lines with pizza_name and their exclusion and extra name lists (NULL when no known id).
 
     With how='inner' only lines of known pizzas remain; with 'left' unknown ones keep a NULL name.
+    Each list is looked up by itself, as there are far fewer lists than pairs of them.
     """
     named = numbered.join(names.select("pizza_id", "pizza_name"), "pizza_id", how)
-    return _join_null_safe(named, list_names(numbered, toppings), LISTS, "left")
+    return (named.join(_listed_names(numbered, "exclusions", toppings, "exclusion_name"), "exclusions", "left")
+            .join(_listed_names(numbered, "extras", toppings, "extra_name"), "extras", "left"))
 
 
 def _lines_with_names(numbered: DataFrame, names: DataFrame, toppings: DataFrame, column: str, name: str) -> DataFrame:
     """Lines of known pizzas whose list in `column` has a known topping, with the names of that list alone."""
-    listed = _bounded(_frozen(name_lists(numbered, column, toppings).withColumnRenamed("_names", name)))
-    return (numbered.join(listed, column).join(names.select("pizza_id", "pizza_name"), "pizza_id")
+    return (numbered.join(_listed_names(numbered, column, toppings, name), column).join(names.select("pizza_id", "pizza_name"), "pizza_id")
             .select("row_id", "order_id", "pizza_name", name))
 
 

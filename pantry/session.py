@@ -13,9 +13,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "pantry.workspace"
+# A task that sorts or groups rows in memory is given about this many at most, and no task fewer than the second.
+MOST_ROWS, FEWEST_ROWS = 250_000, 25_000
 
 
 def build_session(app_name: str = "pantry", master: str | None = None,
@@ -84,3 +86,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the workspace for one job run."""
     return "/".join([workspace(spark), *parts, uuid.uuid4().hex[:12]])
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """In how many partitions to sort or group `rows`, so that the memory of a task does not grow with the table.
+
+    Up to ``MOST_ROWS`` in each, it is the session's number of shuffle partitions. Partitions sized by
+    their shuffled bytes would not do: these tables compress so well that 64 MB unfold to gigabytes.
+    """
+    n = rows.count()
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-n // MOST_ROWS), min(usual, n // FEWEST_ROWS))
