@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pantry.functions import is_missing
 from pantry.operators.cleaning import DELIVERIES_SQL, NORMALIZE_RECIPES_SQL, missing_sql, normalize_recipes, typed_delivery_values
 from pantry.operators.ratings import RATING_MAX, RATING_MIN
+from pantry.session import partitions_for
 
 CHECKS = ("purchase_product", "line_pizza", "delivery_order", "delivery_runner", "delivery_values", "rating_order",
           "rating_value", "recipe_topping")
@@ -22,7 +23,9 @@ CHECKS = ("purchase_product", "line_pizza", "delivery_order", "delivery_runner",
 
 def _unknown(rows: DataFrame, key: str, other: DataFrame, name: str) -> DataFrame:
     """rows with column `name`, whether `key` is an id that `other` does not have."""
-    ids = other.select(F.col(key).alias(f"{name}_id")).distinct().withColumn(f"{name}_found", F.lit(True))
+    # The join keeps this partitioning, so neither the ids nor the rows of a task grow with the feeds.
+    ids = (other.select(F.col(key).alias(f"{name}_id")).repartition(partitions_for(other), f"{name}_id").distinct()
+           .withColumn(f"{name}_found", F.lit(True)))
     joined = rows.join(ids, F.col(key) == F.col(f"{name}_id"), "left")
     return joined.withColumn(name, F.col(key).isNotNull() & F.col(f"{name}_found").isNull()).drop(f"{name}_id", f"{name}_found")
 

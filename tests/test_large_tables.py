@@ -6,7 +6,7 @@ import itertools
 import pytest
 
 from pantry import session
-from pantry.operators import ingredients
+from pantry.operators import audit, ingredients
 from pantry.sources.feeds import FEED_SCHEMAS
 
 
@@ -43,3 +43,12 @@ def test_long_tables_of_lists_do_not_sort_the_lines(spark):
     lines = order_lines(spark, [None, "1"], ["2", "3"])
     joined = lines.join(ingredients._bounded(lines.groupBy("extras").count(), max_rows=0), "extras", "left")
     assert "ShuffledHashJoin" in plan(joined) and joined.count() == 4
+
+
+def test_audit_looks_ids_up_in_small_tasks(spark, small_tasks):
+    feeds = {name: spark.createDataFrame([], schema) for name, schema in FEED_SCHEMAS.items()}
+    feeds["customer_orders"] = order_lines(spark, map(str, range(20)), map(str, range(20)))
+    feeds["ratings"] = spark.createDataFrame([(5, 3, None, None)], FEED_SCHEMAS["ratings"])
+    found = audit.failing_rows(feeds)
+    assert ", 40), REPARTITION_BY_NUM" in plan(found)
+    assert found.where("check_name = 'rating_order'").count() == 1
