@@ -181,7 +181,7 @@ def unmodified_lines(numbered: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def distinct_order_labels(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Distinct (order_id, label) pairs from three label rules, applied as one union.
+    """Distinct (order_id, label) pairs from three label rules, applied to each line in one pass.
 
     Lines with known exclusions read 'name - Exclude x[ - Extra y]'; lines with
     known extras read 'name[ - Exclude x]' without their extras; unchanged
@@ -190,12 +190,12 @@ def distinct_order_labels(numbered: DataFrame, names: DataFrame, toppings: DataF
     lines = _line_names(numbered, names, toppings)
     exclude = F.concat(F.lit(" - Exclude "), F.col("exclusion_name"))
     extra = F.concat(F.lit(" - Extra "), F.col("extra_name"))
-    from_exc = lines.where(F.col("exclusion_name").isNotNull()).select(
-        "order_id", F.concat(F.col("pizza_name"), exclude, F.coalesce(extra, F.lit(""))).alias("label"))
-    from_ext = lines.where(F.col("extra_name").isNotNull()).select(
-        "order_id", F.concat(F.col("pizza_name"), F.coalesce(exclude, F.lit(""))).alias("label"))
-    plain = unmodified_lines(numbered, names).select("order_id", F.col("pizza_name").alias("label"))
-    return from_exc.unionByName(from_ext).unionByName(plain).distinct()
+    name, unchanged = F.col("pizza_name"), F.col("exclusions").isNull() & F.col("extras").isNull()
+    labels = F.array(F.concat(name, exclude, F.coalesce(extra, F.lit(""))),
+                     F.when(extra.isNotNull(), F.concat(name, F.coalesce(exclude, F.lit("")))),
+                     F.when(unchanged, name))
+    found = lines.select("order_id", F.explode(F.array_compact(labels)).alias("label"))
+    return found.repartition(partitions_for(numbered), "order_id", "label").distinct()
 
 
 def order_labels(numbered: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:

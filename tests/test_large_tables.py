@@ -52,3 +52,13 @@ def test_audit_looks_ids_up_in_small_tasks(spark, small_tasks):
     found = audit.failing_rows(feeds)
     assert ", 40), REPARTITION_BY_NUM" in plan(found)
     assert found.where("check_name = 'rating_order'").count() == 1
+
+
+def test_distinct_labels_are_compared_in_small_tasks(spark, small_tasks):
+    toppings = spark.createDataFrame([(1, "ham"), (2, "egg")], FEED_SCHEMAS["pizza_toppings"])
+    names = spark.createDataFrame([(1, "plain")], FEED_SCHEMAS["pizza_names"])
+    lines = order_lines(spark, [None, "1"] * 10, [None, "2"] * 10)
+    found = ingredients.distinct_order_labels(lines, names, toppings)
+    assert ", 40), REPARTITION_BY_NUM" in plan(found)
+    # A line with both changes has two labels.
+    assert found.count() == 500
