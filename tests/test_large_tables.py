@@ -6,7 +6,7 @@ import itertools
 import pytest
 
 from pantry import session
-from pantry.operators import audit, ingredients
+from pantry.operators import audit, ingredients, loyalty
 from pantry.sources.feeds import FEED_SCHEMAS
 
 
@@ -26,6 +26,18 @@ def order_lines(spark, exclusions, extras):
     return spark.createDataFrame([(i, 1, 1, a, b, at) for i, (a, b) in enumerate(pairs)], FEED_SCHEMAS["customer_orders"])
 
 
+def test_monthly_report_groups_few_rows_in_a_task(spark, small_tasks):
+    sales = spark.createDataFrame([(f"C{i % 40}", dt.date(2021, 1 + i % 3, 1), i % 2) for i in range(400)], FEED_SCHEMAS["purchases"])
+    menu = spark.createDataFrame([(0, "soup", 3), (1, None, 4)], FEED_SCHEMAS["menu"])
+    members = spark.createDataFrame([("C1", dt.date(2021, 2, 1))], FEED_SCHEMAS["members"])
+    report = loyalty.monthly_sales_report(sales, menu, members)
+    assert ", 40), REPARTITION_BY_NUM" in plan(report) and "Expand" not in plan(report)
+    rows = [tuple(r) for r in report.collect()]
+    assert sum(r[3] for r in rows) == 8 * 400
+    # An item without a name is one item; it is not taken for the sum over all items.
+    assert sorted(r[3:] for r in rows if r[:3] == (None, None, None)) == [(200, 20, 800), (400, 40, 1400)]
+
+
 def test_lines_are_numbered_and_named_in_small_tasks(spark, small_tasks, monkeypatch):
     lists = [None, *(str(i) for i in range(1, 20))]
     toppings = spark.createDataFrame([(i, f"t{i}") for i in range(1, 20)], FEED_SCHEMAS["pizza_toppings"])
